@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from patronage.plans import purchases, revenue
+from patronage.plans import prices, purchases, revenue, reviews, snapshots
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -29,6 +29,26 @@ CASES = {
     "customer_returns": (revenue.customer_returns, revenue.CUSTOMER_RETURNS_SQL),
     "rfm_scores": (revenue.rfm_scores, revenue.RFM_SCORES_SQL),
     "customer_cohort_retention": (revenue.customer_cohort_retention, revenue.CUSTOMER_COHORT_RETENTION_SQL),
+    "review_stats": (reviews.review_stats, reviews.REVIEW_STATS_SQL),
+    "tokenize_reviews": (reviews.tokenize_reviews, reviews.TOKENIZE_REVIEWS_SQL),
+    "review_content_words": (reviews.review_content_words, reviews.REVIEW_CONTENT_WORDS_SQL),
+    "review_word_counts": (reviews.review_word_counts, reviews.REVIEW_WORD_COUNTS_SQL),
+    "review_dedup": (reviews.review_dedup, reviews.REVIEW_DEDUP_SQL),
+    "keyword_rating_agreement": (reviews.keyword_rating_agreement, reviews.KEYWORD_RATING_AGREEMENT_SQL),
+    "review_positive_rate_by_month": (reviews.review_positive_rate_by_month, reviews.REVIEW_POSITIVE_RATE_BY_MONTH_SQL),
+    "metric_join_coverage": (reviews.metric_join_coverage, reviews.METRIC_JOIN_COVERAGE_SQL),
+    "customer_key_variants": (reviews.customer_key_variants, reviews.CUSTOMER_KEY_VARIANTS_SQL),
+    "spend_review_relation": (reviews.spend_review_relation, reviews.SPEND_REVIEW_RELATION_SQL),
+    "metric_snapshot_dedup": (snapshots.metric_snapshot_dedup, snapshots.METRIC_SNAPSHOT_DEDUP_SQL),
+    "metric_snapshot_check": (snapshots.metric_snapshot_check, snapshots.METRIC_SNAPSHOT_CHECK_SQL),
+    "metric_snapshot_latest": (snapshots.metric_snapshot_latest, snapshots.METRIC_SNAPSHOT_LATEST_SQL),
+    "metric_snapshot_change": (snapshots.metric_snapshot_change, snapshots.METRIC_SNAPSHOT_CHANGE_SQL),
+    "product_price_stats": (prices.product_price_stats, prices.PRODUCT_PRICE_STATS_SQL),
+    "latest_price_per_store": (prices.latest_price_per_store, prices.LATEST_PRICE_PER_STORE_SQL),
+    "product_price_changes": (prices.product_price_changes, prices.PRODUCT_PRICE_CHANGES_SQL),
+    "chain_price_index": (prices.chain_price_index, prices.CHAIN_PRICE_INDEX_SQL),
+    "price_outlier_flags": (prices.price_outlier_flags, prices.PRICE_OUTLIER_FLAGS_SQL),
+    "quote_free_product_prices": (prices.quote_free_product_prices, prices.QUOTE_FREE_PRODUCT_PRICES_SQL),
 }
 
 
