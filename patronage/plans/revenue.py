@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import money
-from patronage.operators.lines import EXACT_LINES_SQL, exact_lines
+from patronage.operators.lines import EXACT_LINES_SQL, exact_lines, product_code
+from patronage.operators.sketches import heavy_hitters, quantiles
 from patronage.sources import tables
 
 # Reference date from which customer recency is counted.
@@ -346,3 +347,22 @@ FROM active a JOIN first f USING (customer_id) JOIN sizes s ON s.cohort_month =
 GROUP BY f.cohort_month, month_offset
 """
 )
+
+
+# Probabilities reported by the line-amount quantile summary.
+AMOUNT_QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
+
+
+def approx_line_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate percentiles of exact line amounts, one row per probability."""
+    amounts = _lines(spark, root).where(F.col("amount").isNotNull()).select(F.col("amount").cast("double").alias("a"))
+    qs = F.array(*[F.lit(q) for q in AMOUNT_QUANTILES])
+    return amounts.agg(quantiles(F.col("a"), AMOUNT_QUANTILES, accuracy).alias("v")).select(
+        F.inline(F.arrays_zip(qs.alias("q"), F.col("v").alias("amount")))
+    )
+
+
+def approx_heavy_stock_codes(spark: SparkSession, root: str, fraction: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Products making up at least ``fraction`` of all purchase lines, found in one pass."""
+    found = heavy_hitters(tables.purchases(spark, root), product_code("StockCode"), fraction, error)
+    return found.select(F.col("key").alias("stock_code"), F.col("estimate").cast("double").alias("lines_estimate"))
