@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import is_iso_date, parse_iso_date
 from patronage.plans import behavior
-from patronage.schemas import USER_BEHAVIOR_METRIC
+from patronage.schemas import RUN_DATE_MAX_LENGTH, USER_BEHAVIOR_METRIC
 from patronage.sources import catalog, files, tables
 
 SNAPSHOT_COLUMNS = USER_BEHAVIOR_METRIC.names
@@ -168,8 +168,8 @@ def publish_metric(
     files), read them with the result's schema, align columns to the table by
     name and append.  Returns the whole table afterwards.
     """
-    if len(run_date) > 12:
-        raise ValueError("the metric table keeps run dates of at most 12 characters")
+    if len(run_date) > RUN_DATE_MAX_LENGTH:
+        raise ValueError(f"run dates are at most {RUN_DATE_MAX_LENGTH} characters")
     ensure_metric_table(spark, table, location)
     behavior.run_metric_job(spark, purchases_csv, reviews_csv, output, run_date)
     paths = [r["path"] for r in files.list_data_files(spark, output).select("path").collect()]
