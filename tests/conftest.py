@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import duckdb
@@ -68,28 +68,36 @@ def duck(sql: str, root: str) -> list[tuple]:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, date):
-        return v
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
 def norm_rows(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in tuple(r)) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, (float, int)):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same_rows(spark_rows, duck_rows):
     a, b = norm_rows(spark_rows), norm_rows(duck_rows)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first difference: spark {x} vs duckdb {y}"
+        assert _close(x, y), f"first difference: spark {x} vs duckdb {y}"
