@@ -97,12 +97,13 @@ def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     return reason
 
 
-def conform_strict(purchases: DataFrame) -> DataFrame:
+def conform_strict(purchases: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Convert delivered purchase text (columns by position) to the strict table's types.
 
     Null, empty or ``N/A`` values become null and are not failures.  A present
     value that does not convert, overflows or is too long becomes null and
-    fails; ``reject_reason`` names the first failing target column.
+    fails; ``reject_reason`` names the first failing target column.  Columns
+    named in ``keep`` are passed through unchanged, prefixed with ``raw_``.
     """
     src = [F.col(c) for c in purchases.columns[:8]]
     names = PURCHASES_STRICT.names
@@ -134,6 +135,7 @@ def conform_strict(purchases: DataFrame) -> DataFrame:
     return purchases.select(
         *[values[n].alias(n) for n in names],
         _first_failure([(n, failed[n]) for n in names]).alias("reject_reason"),
+        *[F.col(c).alias(f"raw_{c}") for c in (keep or [])],
     )
 
 

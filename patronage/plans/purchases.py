@@ -114,7 +114,8 @@ src AS (
          CASE WHEN trim(InvoiceDate) IN ('', 'N/A') THEN NULL ELSE InvoiceDate END AS e,
          CASE WHEN trim(UnitPrice) IN ('', 'N/A') THEN NULL ELSE trim(UnitPrice) END AS f,
          CASE WHEN trim(CustomerID) IN ('', 'N/A') THEN NULL ELSE trim(CustomerID) END AS g,
-         CASE WHEN trim(Country) IN ('', 'N/A') THEN NULL ELSE Country END AS h
+         CASE WHEN trim(Country) IN ('', 'N/A') THEN NULL ELSE Country END AS h,
+         source_file, landed_at
   FROM purchase_lines
 ), conv AS (
   SELECT *,
@@ -141,11 +142,19 @@ src AS (
          WHEN f IS NOT NULL AND pv IS NULL THEN 'unit_price'
          WHEN g IS NOT NULL AND cv IS NULL THEN 'customer_id'
          WHEN h IS NOT NULL AND length(h) > 20 THEN 'country'
-    END AS reject_reason
+    END AS reject_reason,
+    source_file, landed_at
   FROM conv
 )"""
 
-CONFORM_PURCHASE_TYPES_SQL = "WITH " + STRICT_SQL + "\nSELECT * FROM strict\n"
+CONFORM_PURCHASE_TYPES_SQL = (
+    "WITH "
+    + STRICT_SQL
+    + """
+SELECT invoice_number, stock_code, detail, quantity, invoice_date, unit_price, customer_id, country, reject_reason
+FROM strict
+"""
+)
 
 
 def purchase_validation_summary(spark: SparkSession, root: str) -> DataFrame:
