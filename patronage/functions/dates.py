@@ -20,18 +20,20 @@ def _col(c: Column | str) -> Column:
 def parse_invoice_time(text: Column | str) -> Column:
     """Parse ``M/d/yyyy H:mm`` into a ``timestamp_ntz``; null unless it names a real time.
 
-    The parts are taken with a regular expression and assembled with
-    ``try_make_timestamp_ntz``, so impossible dates (``2/30/2021``) and hours
-    (``24:00``) give null instead of failing, independent of time zone.
+    The shape is checked with one regular expression, the parts are taken with
+    one split and assembled with ``try_make_timestamp_ntz``, so impossible
+    dates (``2/30/2021``) and hours (``24:00``) give null instead of failing,
+    independent of time zone.
     """
     t = _col(text)
+    parts = F.split(t, "[/ :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, INVOICE_TIME, i).cast("int")
+        return F.get(parts, i).cast("int")
 
     return F.when(
         t.rlike(INVOICE_TIME),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), F.lit(0)),
     )
 
 

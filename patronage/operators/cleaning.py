@@ -105,37 +105,50 @@ def conform_strict(purchases: DataFrame, keep: list[str] | None = None) -> DataF
     fails; ``reject_reason`` names the first failing target column.  Columns
     named in ``keep`` are passed through unchanged, prefixed with ``raw_``.
     """
-    src = [F.col(c) for c in purchases.columns[:8]]
+    src = purchases.columns[:8]
     names = PURCHASES_STRICT.names
     limits = varchar_limits(PURCHASES_STRICT)
-    values: dict[str, Column] = {}
-    failed: dict[str, Column] = {}
-    for name, raw in zip(names, src):
-        missing = _missing(raw)
+    # First projection: every conversion is evaluated once per row, into its
+    # own column; the second projection only compares those columns.
+    converted = []
+    for name, col_name in zip(names, src):
+        raw = F.col(f"`{col_name}`")
         t = F.trim(raw)
         if name in limits:
-            ok = F.length(raw) <= limits[name]
             value = raw
+            ok = F.length(raw) <= limits[name]
         elif name == "quantity":
             value = F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
-            ok = value.isNotNull()
+            ok = None
         elif name == "invoice_date":
             value = parse_invoice_time(raw)
-            ok = value.isNotNull()
+            ok = None
         elif name == "unit_price":
             value = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(8,3)"))
-            ok = value.isNotNull()
+            ok = None
         elif name == "customer_id":
             value = whole_number_int(raw)
-            ok = value.isNotNull()
+            ok = None
         else:
             raise AssertionError(name)
-        values[name] = F.when(~missing & ok, value)
-        failed[name] = ~missing & ~F.coalesce(ok, F.lit(False))
-    return purchases.select(
+        converted += [
+            _missing(raw).alias(f"__m_{name}"),
+            value.alias(f"__v_{name}"),
+            (ok if ok is not None else F.lit(True)).alias(f"__ok_{name}"),
+        ]
+    kept = [F.col(f"`{c}`").alias(f"raw_{c}") for c in (keep or [])]
+    stage = purchases.select(*converted, *kept)
+    failed = {}
+    values = {}
+    for name in names:
+        m, v, ok = F.col(f"__m_{name}"), F.col(f"__v_{name}"), F.col(f"__ok_{name}")
+        good = v.isNotNull() & ok
+        values[name] = F.when(~m & good, v)
+        failed[name] = ~m & ~good
+    return stage.select(
         *[values[n].alias(n) for n in names],
         _first_failure([(n, failed[n]) for n in names]).alias("reject_reason"),
-        *[F.col(c).alias(f"raw_{c}") for c in (keep or [])],
+        *[F.col(f"raw_{c}") for c in (keep or [])],
     )
 
 

@@ -37,19 +37,19 @@ def is_cancellation(invoice: Column | str = "InvoiceNo") -> Column:
 def exact_lines(purchases: DataFrame) -> DataFrame:
     """Add ``qty``, ``price``, ``amount``, ``customer_id``, ``invoice_time``,
     ``cancelled``, ``product`` and ``country`` to every purchase line."""
-    qty = signed_integer("Quantity")
-    price = exact_decimal("UnitPrice")
-    return purchases.select(
+    parsed = purchases.select(
         "*",
-        qty.alias("qty"),
-        price.alias("price"),
-        (qty.cast(QTY_EXACT) * price).alias("amount"),
+        signed_integer("Quantity").alias("qty"),
+        exact_decimal("UnitPrice").alias("price"),
         customer_number("CustomerID").alias("customer_id"),
         parse_invoice_time("InvoiceDate").alias("invoice_time"),
         is_cancellation("InvoiceNo").alias("cancelled"),
         product_code("StockCode").alias("product"),
         country_name("Country").alias("country_key"),
     )
+    # A separate projection, so the parsed quantity and price are reused rather
+    # than parsed again for the amount.
+    return parsed.withColumn("amount", F.col("qty").cast(QTY_EXACT) * F.col("price"))
 
 
 # The same derivation in DuckDB SQL, used as the first step of the reports'

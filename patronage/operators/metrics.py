@@ -19,16 +19,14 @@ METRIC_COLUMNS = ["customer_id", "amount_spent", "review_count", "review_score"]
 
 def line_amounts(purchases: DataFrame) -> DataFrame:
     """Per purchase line, the whole-number quantity, price and amount the metric adds up."""
-    qty = quantity_whole("Quantity")
-    price = price_whole("UnitPrice")
-    return purchases.select(
+    parsed = purchases.select(
         "InvoiceNo",
         "StockCode",
         "CustomerID",
-        qty.alias("qty"),
-        price.alias("price"),
-        (qty * price).alias("amount"),
+        quantity_whole("Quantity").alias("qty"),
+        price_whole("UnitPrice").alias("price"),
     )
+    return parsed.withColumn("amount", F.col("qty") * F.col("price"))
 
 
 def customer_spend(purchases: DataFrame, key: str = "CustomerID") -> DataFrame:
