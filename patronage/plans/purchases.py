@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import parse_invoice_time
@@ -235,39 +235,25 @@ FROM purchase_lines GROUP BY ALL
 """
 
 
-def line_key(cols: list[str]):
-    """A non-null key equal for two rows exactly when ``cols`` are equal, nulls included.
-
-    Each column contributes (is null, value or empty), so plain equi-joins on the
-    key treat null as equal to null without any special join condition.
-    """
-    return F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.coalesce(F.col(c), F.lit("")).alias("v")).alias(c) for c in cols])
-
-
 def source_file_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered file: rows, distinct rows, invoices, redelivered rows, landing window.
 
     A row is *redelivered* when its eight delivered columns also occur in another
-    file at an earlier landing time.  Per line, the earliest landing of each file
-    is reduced to the earliest file overall and the earliest among the other
-    files; each row then needs one comparison, with no pairing of deliveries.
+    file at an earlier landing time.  Rows are first reduced to distinct rows
+    with a count; then two window minimums over each line (one shuffle, one
+    sort) give the line's earliest delivery and the earliest delivery from any
+    other file, and each row needs one comparison.  No deliveries are paired.
     """
-    df = tables.purchases(spark, root).withColumn("line", line_key(PURCHASE_CSV_COLUMNS))
-    per_file = df.groupBy("line", "source_file").agg(F.min("landed_at").alias("file_first"))
-    first = per_file.groupBy("line").agg(F.min(F.struct("file_first", "source_file")).alias("m1"))
-    second = (
-        per_file.join(first, "line")
-        .where(F.col("source_file") != F.col("m1.source_file"))
-        .groupBy("line")
-        .agg(F.min("file_first").alias("m2"))
-    )
-    rows = df.groupBy("line", *PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    flagged = rows.join(first, "line").join(second, "line", "left").select(
+    rows = tables.purchases(spark, root).groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    line = Window.partitionBy(*PURCHASE_CSV_COLUMNS)
+    first = rows.withColumn("m1", F.min(F.struct("landed_at", "source_file")).over(line))
+    other = F.when(F.col("source_file") != F.col("m1.source_file"), F.col("landed_at"))
+    flagged = first.withColumn("m2", F.min(other).over(line)).select(
         "source_file",
         "InvoiceNo",
         "landed_at",
         "n",
-        F.when(F.col("source_file") != F.col("m1.source_file"), F.col("m1.file_first") < F.col("landed_at"))
+        F.when(F.col("source_file") != F.col("m1.source_file"), F.col("m1.landed_at") < F.col("landed_at"))
         .otherwise(F.coalesce(F.col("m2") < F.col("landed_at"), F.lit(False)))
         .alias("redelivered"),
     )
