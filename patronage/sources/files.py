@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,14 +93,19 @@ def resolve_first_match(spark: SparkSession, pattern: str) -> str:
 
     Only file names travel to the driver, never data.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .load(pattern)
-        .select("path")
-        .where(~F.regexp_extract("path", "([^/]*)$", 1).rlike("^[_.]"))
-        .agg(F.min("path").alias("path"))
-        .first()
-    )
+    try:
+        listing = (
+            spark.read.format("binaryFile")
+            .load(pattern)
+            .select("path")
+            .where(~F.regexp_extract("path", "([^/]*)$", 1).rlike("^[_.]"))
+            .agg(F.min("path").alias("path"))
+            .first()
+        )
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            raise FileNotFoundError(f"no file matches {pattern}") from exc
+        raise
     if listing is None or listing["path"] is None:
         raise FileNotFoundError(f"no file matches {pattern}")
     return listing["path"]

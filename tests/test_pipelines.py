@@ -1,0 +1,220 @@
+"""File pipelines and table loads: outputs, round trips and side effects."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+import pytest
+from pyspark.sql import functions as F
+
+from patronage.plans import behavior, pipelines, snapshots
+from patronage.plans.purchases import STRICT_SQL
+from patronage.sources import catalog, files, tables
+from patronage.sources.catalog import LoadRefused
+from tests.conftest import assert_same_rows, duck
+
+
+def _db(spark, tmp_path):
+    name = "t_" + uuid.uuid4().hex[:10]
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path / name}'")
+    return name
+
+
+def _reviews_csv(spark, root, tmp_path):
+    path = str(tmp_path / "reviews")
+    files.write_csv(tables.reviews(spark, root).select(*tables.REVIEW_CSV_COLUMNS), path)
+    return path
+
+
+def _purchases_csv(spark, root, tmp_path, limit_rows=None):
+    path = str(tmp_path / "purchases")
+    files.write_csv(tables.purchases(spark, root).select(*tables.PURCHASE_CSV_COLUMNS), path)
+    return path
+
+
+def test_csv_round_trip_keeps_text(spark, odd, tmp_path):
+    src = tables.reviews(spark, odd).select(*tables.REVIEW_CSV_COLUMNS)
+    back = files.read_csv(spark, _reviews_csv(spark, odd, tmp_path), multiline=True)
+    expected = src.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in src.columns])
+    assert back.count() == src.count()
+    assert expected.exceptAll(back).count() == 0 and back.exceptAll(expected).count() == 0
+
+
+def test_missing_path_raises(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        files.read_csv(spark, str(tmp_path / "nothing-*.csv")).count()
+    with pytest.raises(FileNotFoundError):
+        files.resolve_first_match(spark, str(tmp_path / "nothing"))
+
+
+def test_classify_writes_parquet_and_csv(spark, small, tmp_path):
+    pq, csv = str(tmp_path / "pq"), str(tmp_path / "csv")
+    result = pipelines.classify_reviews(spark, _reviews_csv(spark, small, tmp_path), pq, csv)
+    assert result.columns == ["cid", "review_id", "positive_review"]
+    assert result.count() == tables.reviews(spark, small).count()
+    from_csv = files.read_csv(spark, csv).select("cid", "review_id", F.col("positive_review").cast("int"))
+    assert from_csv.exceptAll(result).count() == 0
+    expected = duck(
+        "SELECT cid, review_id, CASE WHEN regexp_matches(lower(review_str), '(^|[ \\t\\n\\x0B\\f\\r])good([ \\t\\n\\x0B\\f\\r]|$)') THEN 1 ELSE 0 END FROM movie_reviews",
+        small,
+    )
+    assert_same_rows(result.collect(), expected)
+
+
+def test_land_and_stage(spark, small, tmp_path):
+    raw = pipelines.land_raw(spark, _purchases_csv(spark, small, tmp_path), str(tmp_path / "raw"))
+    assert dict(raw.dtypes)["CustomerID"] == "double"
+    assert dict(raw.dtypes)["InvoiceDate"] == "string"
+    staged = pipelines.stage(spark, str(tmp_path / "raw"), str(tmp_path / "stage"))
+    assert all(t == "string" for _, t in staged.dtypes)
+    assert staged.count() == raw.count()
+    assert staged.where(F.col("CustomerID").rlike("[^0-9]")).count() == 0
+    assert staged.where(F.col("InvoiceDate").rlike("[/ :]")).count() == 0
+
+
+def test_strict_load_stores_valid_and_quarantines_refused(spark, odd, tmp_path):
+    table = _db(spark, tmp_path) + ".user_purchase"
+    quarantine = str(tmp_path / "q")
+    src = _purchases_csv(spark, odd, tmp_path)
+    stored = pipelines.load_purchases_strict(spark, src, table, quarantine).collect()
+    refused = spark.read.parquet(quarantine)
+    n = tables.purchases(spark, odd).count()
+    assert len(stored) + refused.count() == n
+    assert refused.where(F.col("reject_reason").isNull()).count() == 0
+    expected = duck(
+        "WITH " + STRICT_SQL + " SELECT invoice_number, stock_code, detail, quantity, invoice_date, unit_price,"
+        " customer_id, country FROM strict WHERE reject_reason IS NULL",
+        odd,
+    )
+    assert_same_rows(stored, expected)
+    pipelines.load_purchases_strict(spark, src, table, str(tmp_path / "q2"))
+    assert spark.table(table).count() == 2 * len(stored)
+
+
+def test_loose_load_is_all_or_nothing(spark, small, tmp_path):
+    table = _db(spark, tmp_path) + ".user_purchase"
+    with pytest.raises(LoadRefused) as err:
+        pipelines.load_purchases_loose(spark, _purchases_csv(spark, small, tmp_path), table)
+    assert err.value.rejects.count() > 0
+    assert spark.table(table).count() == 0
+
+
+def test_loose_load_appends_valid_rows(spark, tmp_path):
+    # made-up purchase rows that all fit the loose table
+    rows = [("536365", "85123A", None, "6", "12/1/2021 8:26", "2.55", "17850.0", "United Kingdom"),
+            ("536366", "22633", "HAND WARMER", " 6 ", "12/1/2021 8:28", "1.85", None, "France")]
+    df = spark.createDataFrame(rows, tables.PURCHASE_CSV_COLUMNS)
+    src = str(tmp_path / "p")
+    files.write_csv(df, src)
+    table = _db(spark, tmp_path) + ".user_purchase"
+    got = sorted(tuple(r) for r in pipelines.load_purchases_loose(spark, src, table).collect())
+    assert got == [
+        ("536365", "85123A", "No Description", 6, "12/1/2021 8:26", 2.55, 17850, "United Kingdom"),
+        ("536366", "22633", "HAND WARMER", 6, "12/1/2021 8:28", 1.85, 10000, "France"),
+    ]
+    pipelines.load_purchases_loose(spark, src, table)
+    assert spark.table(table).count() == 4
+
+
+def test_publish_reviews_refuses_decimal_keys(spark, tmp_path):
+    # made-up reviews: one key written with a decimal point
+    df = spark.createDataFrame([("12345", "good", "r1"), (" 7 ", "bad", "r2"), (None, "good", "r3")], tables.REVIEW_CSV_COLUMNS)
+    src = str(tmp_path / "r")
+    files.write_csv(df, src)
+    table = _db(spark, tmp_path) + ".movie_review"
+    got = sorted(pipelines.publish_reviews(spark, src, str(tmp_path / "c"), table).collect(), key=repr)
+    assert sorted(tuple(r) for r in got if r[0] is not None) == [(7, 0), (12345, 1)]
+    bad = spark.createDataFrame([("12345.0", "good", "r4")], tables.REVIEW_CSV_COLUMNS)
+    files.write_csv(bad, str(tmp_path / "bad"))
+    with pytest.raises(LoadRefused, match="12345.0"):
+        pipelines.publish_reviews(spark, str(tmp_path / "bad"), str(tmp_path / "c2"), table)
+    assert spark.table(table).count() == 3
+
+
+def test_lenient_utf8_drops_invalid_bytes(spark, tmp_path):
+    # made-up file bytes: invalid sequences inside a quoted, multi-line field
+    path = tmp_path / "bad.csv"
+    path.write_bytes(b'cid,review_str,review_id\n"1","ab\x80c\xc3 d\xff\nline, \xe2\x82 ok \xef\xbf\xbd",r1\n,"",r2\n')
+    rows = files.read_csv_lenient_utf8(spark, str(path)).collect()
+    assert [tuple(r) for r in rows] == [("1", "abc d\nline,  ok �", "r1"), (None, None, "r2")]
+
+
+def test_tagged_read_and_first_match(spark, tmp_path):
+    for day in ("20210301", "20210302", "20210401"):
+        df = spark.createDataFrame([(day, "x")], ["InvoiceNo", "StockCode"])
+        df.coalesce(1).write.csv(str(tmp_path / f"d{day}"), header=True)
+        part = next(p for p in os.listdir(tmp_path / f"d{day}") if p.startswith("part-"))
+        os.rename(tmp_path / f"d{day}" / part, tmp_path / f"user_purchase_{day}.csv")
+    got = files.read_csv_tagged(spark, str(tmp_path / "user_purchase_202103*.csv")).collect()
+    assert sorted((r.InvoiceNo, r.source_file) for r in got) == [
+        ("20210301", "user_purchase_20210301.csv"),
+        ("20210302", "user_purchase_20210302.csv"),
+    ]
+    assert files.resolve_first_match(spark, str(tmp_path / "user_purchase_*.csv")).endswith("user_purchase_20210301.csv")
+
+
+def test_manifest_lists_every_data_file(spark, small, tmp_path):
+    out = str(tmp_path / "m")
+    df = spark.range(100).repartition(4)
+    df.write.csv(out)
+    listed = files.list_data_files(spark, out).collect()
+    assert len(listed) == 4
+    assert all(not os.path.basename(r.path).startswith(("_", ".")) for r in listed)
+    assert all(r.length > 0 for r in listed)
+    assert files.read_csv(spark, [r.path for r in listed], header=False).count() == 100
+
+
+def test_publish_metric_aligns_by_name_and_appends(spark, small, tmp_path):
+    table = _db(spark, tmp_path) + ".user_behavior_metric"
+    snapshots.ensure_metric_table(spark, table)
+    catalog.append_by_name(tables.snapshots(spark, small), table)
+    before = spark.table(table).count()
+    p = _purchases_csv(spark, small, tmp_path)
+    r = str(tmp_path / "r")
+    files.write_csv(tables.reviews(spark, small).select("cid", "review_str"), r)
+    after = snapshots.publish_metric(spark, p, r, str(tmp_path / "o"), table, "2021-11-30")
+    metric = behavior.run_metric_job(spark, p, r, str(tmp_path / "o2"), "2021-11-30")
+    new = after.where(F.col("insert_date") == "2021-11-30")
+    assert after.count() == before + metric.count()
+    assert new.where(F.col("review_score") > F.col("review_count")).count() == 0
+    snapshots.publish_metric(spark, p, r, str(tmp_path / "o"), table, "2021-11-30")
+    assert spark.table(table).count() == before + 2 * metric.count()
+
+
+def test_replace_snapshot_is_idempotent(spark, small, tmp_path):
+    table = _db(spark, tmp_path) + ".user_behavior_metric"
+    snapshots.ensure_metric_table(spark, table)
+    catalog.append_by_name(tables.snapshots(spark, small), table)
+    others = spark.table(table).where(F.col("insert_date") != "2021-11-29").collect()
+    p = _purchases_csv(spark, small, tmp_path)
+    r = str(tmp_path / "r")
+    files.write_csv(tables.reviews(spark, small).select("cid", "review_str"), r)
+    once = snapshots.replace_snapshot(spark, p, r, str(tmp_path / "o"), table, "2021-11-29").collect()
+    twice = snapshots.replace_snapshot(spark, p, r, str(tmp_path / "o"), table, "2021-11-29").collect()
+    assert sorted(map(tuple, once), key=repr) == sorted(map(tuple, twice), key=repr)
+    kept = [row for row in twice if row.insert_date != "2021-11-29"]
+    assert sorted(map(tuple, kept), key=repr) == sorted(map(tuple, others), key=repr)
+
+
+def test_database_round_trip(spark, small):
+    url = pipelines.embedded_database_url()
+    first = pipelines.database_append_prices(spark, small, url, "P")
+    src = tables.prices(spark, small)
+    assert first.count() == src.count()
+    assert first.exceptAll(src).count() == 0 and src.exceptAll(first).count() == 0
+    second = pipelines.database_append_prices(spark, small, url, "P", batch_size=7)
+    assert second.count() == 2 * src.count()
+
+
+def test_transfer_replaces_quotes_and_fails_on_bad_values(spark, small, tmp_path):
+    src = tables.prices(spark, small).withColumn("fecharegistro", F.date_format("fecharegistro", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    folder = str(tmp_path / "prices")
+    files.write_csv(src.coalesce(1), folder)
+    got = pipelines.transfer_product_prices(spark, folder + "/part-*.csv", pipelines.embedded_database_url(), "T")
+    assert got.count() == src.count()
+    assert got.where(F.col("presentacion").contains('"') | F.col("direccion").contains('"')).count() == 0
+    bad = src.limit(3).withColumn("precio", F.lit("abc"))
+    files.write_csv(bad.coalesce(1), str(tmp_path / "bad"))
+    with pytest.raises(ValueError, match="precio"):
+        pipelines.transfer_product_prices(spark, str(tmp_path / "bad") + "/part-*.csv", pipelines.embedded_database_url(), "T")
