@@ -62,6 +62,17 @@ def format_customer_spend(spark: SparkSession, root: str) -> DataFrame:
     return spend.select("CustomerID", text.alias("amount_text"), parse_amount(text).alias("amount_parsed"))
 
 
+FORMAT_CUSTOMER_SPEND_SQL = (
+    "WITH "
+    + WHOLE_LINES_SQL
+    + """, spend AS (
+  SELECT CustomerID, CAST(sum(qty * price) AS BIGINT) AS amount_spent FROM whole GROUP BY CustomerID
+)
+SELECT CustomerID, format('{:,}', amount_spent) || '.00' AS amount_text, amount_spent AS amount_parsed FROM spend
+"""
+)
+
+
 def fill_purchase_defaults(spark: SparkSession, root: str) -> DataFrame:
     """Purchase lines with the loader's defaults filled in."""
     return cleaning.fill_defaults(tables.purchases(spark, root).select(*PURCHASE_CSV_COLUMNS))
@@ -84,6 +95,15 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
     return profiling.column_profile(tables.purchases(spark, root))
 
 
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS position, '{t}' AS data_type, "
+    f"count({c}) AS non_null, count(*) AS row_count FROM purchase_lines"
+    for i, (c, t) in enumerate(
+        [(c, "string") for c in PURCHASE_COLUMNS[:-1]] + [("landed_at", "timestamp")], start=1
+    )
+)
+
+
 def preview_purchases(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` purchase lines in order of all ten columns."""
     return profiling.preview(tables.purchases(spark, root), n)

@@ -10,6 +10,8 @@ from tests.conftest import assert_same_rows, duck
 CASES = {
     "purchase_line_amounts": (purchases.purchase_line_amounts, purchases.PURCHASE_LINE_AMOUNTS_SQL),
     "customer_spend": (purchases.customer_spend, purchases.CUSTOMER_SPEND_SQL),
+    "column_profile": (purchases.column_profile, purchases.COLUMN_PROFILE_SQL),
+    "format_customer_spend": (purchases.format_customer_spend, purchases.FORMAT_CUSTOMER_SPEND_SQL),
     "fill_purchase_defaults": (purchases.fill_purchase_defaults, purchases.FILL_PURCHASE_DEFAULTS_SQL),
     "preview_purchases": (purchases.preview_purchases, purchases.PREVIEW_PURCHASES_SQL),
     "conform_purchase_types": (purchases.conform_purchase_types, purchases.CONFORM_PURCHASE_TYPES_SQL),
