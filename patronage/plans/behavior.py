@@ -16,9 +16,13 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from patronage.functions.numbers import customer_number, money
+from patronage.functions.text import positive_flag
+from patronage.operators.lines import EXACT_LINES_SQL, exact_lines
 from patronage.operators.metrics import METRIC_COLUMNS, user_behavior, with_run_date
-from patronage.sources import files
+from patronage.sources import files, tables
 
 DEFAULT_RUN_DATE = "2021-11-00"
 
@@ -99,3 +103,45 @@ def main(argv: list[str] | None = None) -> int:
 if __name__ == "__main__":
     sys.exit(main())
 
+
+
+def user_behavior_metric_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """The customer metric over normalised customer numbers and exact signed spend.
+
+    Purchase and review keys are trimmed and read as numbers (``12345.0`` and
+    ``' 12345'`` are customer 12345), so spellings the exact-text metric keeps
+    apart are joined; spend is the exact sum of signed quantity times decimal
+    price, rounded to cents, so returns subtract.  One row per customer number
+    present in both inputs.
+    """
+    spend = (
+        exact_lines(tables.purchases(spark, root))
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(money(F.sum("amount")).alias("spend"), F.count(F.lit(1)).alias("lines"))
+    )
+    stats = (
+        tables.reviews(spark, root)
+        .select(customer_number("cid").alias("customer_id"), positive_flag("review_str").alias("flag"))
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("review_count"), F.sum("flag").cast("bigint").alias("review_score"))
+    )
+    return spend.join(stats, "customer_id").select("customer_id", "spend", "lines", "review_count", "review_score")
+
+
+USER_BEHAVIOR_METRIC_NORMALIZED_SQL = (
+    "WITH "
+    + EXACT_LINES_SQL
+    + r""", spend AS (
+  SELECT customer_id, CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS spend, count(*) AS lines
+  FROM exact_lines WHERE customer_id IS NOT NULL GROUP BY customer_id
+), stats AS (
+  SELECT TRY_CAST(regexp_extract(trim(cid), '^([0-9]+)', 1) AS BIGINT) AS customer_id, count(*) AS review_count,
+         CAST(sum(CASE WHEN regexp_matches(lower(review_str), '(^|[ \t\n\x0B\f\r])good([ \t\n\x0B\f\r]|$)')
+                       THEN 1 ELSE 0 END) AS BIGINT) AS review_score
+  FROM movie_reviews WHERE regexp_full_match(trim(cid), '[0-9]+([.]0+)?') GROUP BY 1
+)
+SELECT customer_id, spend, lines, review_count, review_score FROM spend JOIN stats USING (customer_id)
+"""
+)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from patronage.plans import prices, purchases, revenue, reviews, snapshots
+from patronage.plans import behavior, prices, purchases, revenue, reviews, snapshots
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
     "purchase_line_amounts": (purchases.purchase_line_amounts, purchases.PURCHASE_LINE_AMOUNTS_SQL),
     "customer_spend": (purchases.customer_spend, purchases.CUSTOMER_SPEND_SQL),
+    "user_behavior_metric_normalized": (behavior.user_behavior_metric_normalized, behavior.USER_BEHAVIOR_METRIC_NORMALIZED_SQL),
     "column_profile": (purchases.column_profile, purchases.COLUMN_PROFILE_SQL),
     "format_customer_spend": (purchases.format_customer_spend, purchases.FORMAT_CUSTOMER_SPEND_SQL),
     "fill_purchase_defaults": (purchases.fill_purchase_defaults, purchases.FILL_PURCHASE_DEFAULTS_SQL),
