@@ -52,12 +52,16 @@ def read_csv(
     fail_fast: bool = False,
     null_value: str | None = None,
     keep_dates_as_text: bool = True,
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read delivered CSV files.
 
     * Without ``schema`` or ``infer`` every column is text, named from the header.
     * ``infer=True`` infers int, bigint, double or string per column from the
       values; date and time columns stay text when ``keep_dates_as_text``.
+      Inference is a separate pass over the files; ``sampling_ratio`` below 1
+      looks at that share of the rows only, at the risk of missing a rare value
+      that would widen a type.
     * ``schema`` gives the types explicitly; with ``fail_fast`` a value that does
       not fit its type fails the read.
     * ``multiline`` must be set when quoted fields may contain line breaks; such
@@ -76,7 +80,7 @@ def read_csv(
         return reader.schema(schema).csv(path)
     if not infer:
         return reader.csv(path)
-    inferred = reader.option("inferSchema", True).csv(path).schema
+    inferred = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio).csv(path).schema
     if keep_dates_as_text:
         fields = [
             T.StructField(f.name, T.StringType(), True)
