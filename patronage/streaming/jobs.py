@@ -190,6 +190,7 @@ def start_daily_revenue(
     late: str,
     checkpoint: str,
     *,
+    finished: str | None = None,
     on_time_hours: int = ON_TIME_HOURS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
@@ -200,6 +201,12 @@ def start_daily_revenue(
     time; that is decided per line, so it does not depend on how lines are
     grouped into batches.  Lines without a readable time, or landing later,
     go to ``late`` with the reason.
+
+    With ``finished``, every batch also records how far landing has progressed
+    and writes the totals of each day that can no longer receive on-time lines
+    (its end plus the allowance lies before the latest landing) into
+    ``finished``, one partition per day.  Partitions are overwritten, so a
+    replayed batch writes the same days again rather than adding to them.
     """
     stream = landed_stream(spark, source, PURCHASE_SCHEMA, max_files_per_trigger)
     invoice_time = parse_invoice_time("InvoiceDate")
@@ -223,15 +230,90 @@ def start_daily_revenue(
                 batch_id,
             )
             write_batch(batch.where(F.col("reason").isNotNull()).drop("invoice_date"), late, batch_id)
+            if finished:
+                write_batch(batch.agg(F.max("landed_at").alias("landed_at")), _progress(finished), batch_id)
         finally:
             batch.unpersist()
+        if finished:
+            _finish_days(spark, on_time, finished, on_time_hours, batch_id)
 
     writer = tagged.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
+PROGRESS_SCHEMA = T.StructType([T.StructField("landed_at", T.TimestampNTZType())])
+FINISHED_SCHEMA = T.StructType(
+    [
+        T.StructField("lines", T.LongType()),
+        T.StructField("invoices", T.LongType()),
+        T.StructField("revenue", T.DecimalType(38, 2)),
+        T.StructField("invoice_date", T.DateType()),
+    ]
+)
+
+
+def _progress(finished: str) -> str:
+    return finished.rstrip("/") + "-progress"
+
+
+def _day_totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("invoice_date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("InvoiceNo").alias("invoices"),
+        money(F.sum("amount")).alias("revenue"),
+    )
+
+
+def _finish_days(spark: SparkSession, on_time: str, finished: str, on_time_hours: int, batch_id: int) -> None:
+    """Write the totals of days that closed, and correct finished days this batch touched.
+
+    A day closes once landing has passed its end plus the allowance.  Should a
+    file land out of order and still bring on-time lines for a finished day,
+    that day's totals are written again, so the finished days always equal the
+    exact totals of their on-time lines.
+    """
+    horizon = read_batches(spark, _progress(finished), PROGRESS_SCHEMA).agg(F.max("landed_at")).first()[0]
+    if horizon is None:
+        return
+    allowance = F.expr(f"INTERVAL {24 + on_time_hours} HOURS")
+    lines = read_batches(spark, on_time, DAY_LINE_SCHEMA)
+    done = read_finished_days(spark, finished).select("invoice_date")
+    closed = (
+        lines.where(F.col("invoice_date").cast("timestamp_ntz") + allowance < F.lit(horizon))
+        .select("invoice_date")
+        .distinct()
+        .join(done, "invoice_date", "left_anti")
+    )
+    touched = (
+        spark.read.schema(DAY_LINE_SCHEMA)
+        .parquet(f"{on_time.rstrip('/')}/batch_id={batch_id}")
+        .select("invoice_date")
+        .distinct()
+        .join(done, "invoice_date", "left_semi")
+    )
+    days = closed.unionByName(touched).distinct()
+    totals = _day_totals(lines.join(days, "invoice_date", "left_semi"))
+    (
+        totals.select("lines", "invoices", "revenue", "invoice_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("invoice_date")
+        .parquet(finished)
+    )
+
+
+def read_finished_days(spark: SparkSession, finished: str) -> DataFrame:
+    """Days whose totals were finalised, one row per day."""
+    try:
+        return spark.read.schema(FINISHED_SCHEMA).parquet(finished).select("invoice_date", "lines", "invoices", "revenue")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], FINISHED_SCHEMA).select("invoice_date", "lines", "invoices", "revenue")
+        raise
+
+
 def read_daily_revenue(spark: SparkSession, on_time: str, *, on_time_hours: int = ON_TIME_HOURS) -> DataFrame:
-    """Lines, invoices and exact revenue per invoice day over the on-time lines.
+    """Lines, invoices and exact revenue per invoice day over all on-time lines.
 
     ``final`` is true for days that can no longer change: lines have landed
     later than the day's end plus the on-time allowance.
@@ -239,11 +321,7 @@ def read_daily_revenue(spark: SparkSession, on_time: str, *, on_time_hours: int
     lines = read_batches(spark, on_time, DAY_LINE_SCHEMA)
     horizon = lines.select(F.max("landed_at")).scalar()
     day_end = F.col("invoice_date").cast("timestamp_ntz") + F.expr(f"INTERVAL {24 + on_time_hours} HOURS")
-    return lines.groupBy("invoice_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("InvoiceNo").alias("invoices"),
-        money(F.sum("amount")).alias("revenue"),
-    ).withColumn("final", F.coalesce(day_end < horizon, F.lit(False)))
+    return _day_totals(lines).withColumn("final", F.coalesce(day_end < horizon, F.lit(False)))
 
 
 def read_late_lines(spark: SparkSession, late: str) -> DataFrame:
@@ -310,6 +388,7 @@ __all__ = [
     "read_customer_spend",
     "start_daily_revenue",
     "read_daily_revenue",
+    "read_finished_days",
     "read_late_lines",
     "start_user_behavior_metric",
     "read_user_behavior_metric",

@@ -76,12 +76,22 @@ def test_running_spend_equals_batch(spark, odd, tmp_path):
 
 
 def test_daily_revenue_sets_late_lines_aside(spark, small, tmp_path):
-    landing, on_time, late, ckpt = (str(tmp_path / x) for x in ("in", "ok", "late", "c"))
-    _run(spark, tables.purchases(spark, small), landing, lambda: [jobs.start_daily_revenue(spark, landing, on_time, late, ckpt, max_files_per_trigger=1)])
+    landing, on_time, late, ckpt, done = (str(tmp_path / x) for x in ("in", "ok", "late", "c", "done"))
+    _run(
+        spark,
+        tables.purchases(spark, small),
+        landing,
+        lambda: [jobs.start_daily_revenue(spark, landing, on_time, late, ckpt, finished=done, max_files_per_trigger=1)],
+    )
     daily = jobs.read_daily_revenue(spark, on_time)
-    assert_same_rows(daily.select("invoice_date", "lines", "invoices", "revenue").collect(), duck(jobs.STREAMING_DAILY_REVENUE_SQL, small))
+    expected = duck(jobs.STREAMING_DAILY_REVENUE_SQL, small)
+    assert_same_rows(daily.select("invoice_date", "lines", "invoices", "revenue").collect(), expected)
     assert daily.agg(F.sum("lines")).first()[0] + jobs.read_late_lines(spark, late).count() == tables.purchases(spark, small).count()
-    assert daily.where("final").count() > 0
+    finished = jobs.read_finished_days(spark, done).collect()
+    assert 0 < len(finished) <= len(expected)
+    exact = {r[0]: tuple(r) for r in daily.select("invoice_date", "lines", "invoices", "revenue").collect()}
+    for row in finished:
+        assert tuple(row) == exact[row.invoice_date]
 
 
 def test_streamed_metric_equals_batch_metric(spark, small, tmp_path):
