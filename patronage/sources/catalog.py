@@ -100,23 +100,6 @@ def load(
     return rejects
 
 
-def replace_partition_rows(df: DataFrame, name: str, column: str, value: str) -> None:
-    """Replace every row of ``name`` whose ``column`` equals ``value`` with ``df``.
-
-    The table must be partitioned by ``column``: the write overwrites that one
-    partition in a single commit (dynamic partition overwrite), so other
-    partitions are untouched and a rerun gives the same table.
-    """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        target = spark.table(name).columns
-        df.where(F.col(column) == F.lit(value)).select(*target).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a whole catalog table back."""
     return spark.table(name)
