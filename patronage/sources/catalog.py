@@ -111,14 +111,18 @@ def jdbc_append(
     table: str,
     *,
     batch_size: int = 1000,
+    max_connections: int | None = None,
     properties: dict[str, str] | None = None,
 ) -> None:
     """Append rows into the named columns of a database table, creating it if absent.
 
     Rows are sent ``batch_size`` at a time from every partition in parallel; each
-    partition commits on its own.
+    partition commits on its own.  ``max_connections`` caps how many partitions
+    write at once (Spark coalesces down to it), protecting the database.
     """
     props = {"batchsize": str(batch_size)}
+    if max_connections:
+        props["numPartitions"] = str(max_connections)
     props.update(properties or {})
     df.write.jdbc(url, table, mode="append", properties=props)
 
@@ -130,11 +134,31 @@ def jdbc_read(
     *,
     properties: dict[str, str] | None = None,
     schema: T.StructType | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
 ) -> DataFrame:
-    """Read a database table back; with ``schema`` the columns are cast to its types."""
+    """Read a database table back; with ``schema`` the columns are cast to its types.
+
+    With ``partition_column`` (a numeric, date or timestamp column) and its
+    bounds, the read is split into ``num_partitions`` range queries run in
+    parallel instead of one query in one task.
+    """
     props = {"preferTimestampNTZ": "true"}
     props.update(properties or {})
-    df = spark.read.jdbc(url, table, properties=props)
+    if partition_column is not None:
+        df = spark.read.jdbc(
+            url,
+            table,
+            column=partition_column,
+            lowerBound=lower_bound,
+            upperBound=upper_bound,
+            numPartitions=num_partitions or 1,
+            properties=props,
+        )
+    else:
+        df = spark.read.jdbc(url, table, properties=props)
     if schema is not None:
         lookup = {c.upper(): c for c in df.columns}
         df = df.select(*[F.col(lookup.get(f.name.upper(), f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])

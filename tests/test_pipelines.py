@@ -218,3 +218,12 @@ def test_transfer_replaces_quotes_and_fails_on_bad_values(spark, small, tmp_path
     files.write_csv(bad.coalesce(1), str(tmp_path / "bad"))
     with pytest.raises(ValueError, match="precio"):
         pipelines.transfer_product_prices(spark, str(tmp_path / "bad") + "/part-*.csv", pipelines.embedded_database_url(), "T")
+
+
+def test_partitioned_database_read(spark, small):
+    url = pipelines.embedded_database_url()
+    src = tables.prices(spark, small)
+    catalog.jdbc_append(src, url, "Q", max_connections=2)
+    back = catalog.jdbc_read(spark, url, "Q", partition_column="LATITUD", lower_bound=0, upper_bound=40, num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.count() == src.count()
