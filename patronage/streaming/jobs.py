@@ -27,6 +27,7 @@ from patronage.schemas import PURCHASES_STRICT, struct_type
 from patronage.streaming.landing import (
     PURCHASE_SCHEMA,
     REVIEW_SCHEMA,
+    compact_changes,
     landed_stream,
     latest_per_key,
     read_batches,
@@ -165,9 +166,14 @@ def start_customer_spend(
     return _trigger(writer, available_now).start()
 
 
-def read_customer_spend(spark: SparkSession, changes: str) -> DataFrame:
+def read_customer_spend(spark: SparkSession, changes: str, snapshots: str | None = None) -> DataFrame:
     """Current spend per raw customer key; the null key is one row."""
-    return latest_per_key(spark, changes, SPEND_SCHEMA, ["CustomerID"])
+    return latest_per_key(spark, changes, SPEND_SCHEMA, ["CustomerID"], snapshots)
+
+
+def compact_customer_spend(spark: SparkSession, changes: str, snapshots: str) -> int | None:
+    """Snapshot the running spend so later reads skip the batches it covers."""
+    return compact_changes(spark, changes, SPEND_SCHEMA, ["CustomerID"], snapshots)
 
 
 # --- daily revenue with late lines set aside ----------------------------------
@@ -386,6 +392,7 @@ __all__ = [
     "read_classified",
     "start_customer_spend",
     "read_customer_spend",
+    "compact_customer_spend",
     "start_daily_revenue",
     "read_daily_revenue",
     "read_finished_days",

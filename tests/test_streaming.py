@@ -114,3 +114,21 @@ def test_restart_without_new_files_adds_nothing(spark, small, tmp_path):
         run_until_caught_up(jobs.start_customer_spend(spark, landing, changes, ckpt))
     total = jobs.read_customer_spend(spark, changes).agg(F.sum("lines")).first()[0]
     assert total == tables.purchases(spark, small).count()
+
+
+def test_compacted_changes_read_the_same(spark, odd, tmp_path):
+    landing, changes, ckpt, snaps = (str(tmp_path / x) for x in ("in", "ch", "c", "snap"))
+    drops = _drops(_land(tables.purchases(spark, odd)))
+    for i, drop in enumerate(drops):
+        drop.repartition(2).write.mode("append").parquet(landing)
+        run_until_caught_up(jobs.start_customer_spend(spark, landing, changes, ckpt, max_files_per_trigger=1))
+        if i == 1:
+            assert jobs.compact_customer_spend(spark, changes, snaps) is not None
+    full = jobs.read_customer_spend(spark, changes)
+    compacted = jobs.read_customer_spend(spark, changes, snaps)
+    assert full.exceptAll(compacted).count() == 0 and compacted.exceptAll(full).count() == 0
+    expected = duck(
+        "WITH " + purchases.WHOLE_LINES_SQL + " SELECT CustomerID, CAST(sum(qty * price) AS BIGINT), count(*) FROM whole GROUP BY 1",
+        odd,
+    )
+    assert_same_rows(compacted.collect(), expected)
