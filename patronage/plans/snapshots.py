@@ -205,3 +205,44 @@ def replace_snapshot(
     )
     spark.catalog.dropTempView(view)
     return spark.table(table)
+
+
+def metric_snapshot_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per real run date: customers, total spend, reviews and positive share.
+
+    Rows appended twice count once.  A row whose score exceeds its count was
+    stored with the two swapped, so it is read with them swapped back.  Run dates
+    that are not real ``yyyy-MM-dd`` dates are left out.
+    """
+    distinct = (
+        tables.snapshots(spark, root)
+        .withColumn("run_date", parse_iso_date("insert_date"))
+        .where(F.col("run_date").isNotNull())
+        .distinct()
+    )
+    score, count = F.col("review_score"), F.col("review_count")
+    return (
+        distinct.groupBy("run_date")
+        .agg(
+            F.countDistinct("costumerid").alias("customers"),
+            F.sum("amount_spent").alias("total_spend"),
+            F.sum(F.greatest(score, count)).alias("reviews"),
+            F.sum(F.least(score, count)).alias("positive"),
+        )
+        .withColumn("positive_share", F.col("positive") / F.col("reviews"))
+    )
+
+
+METRIC_SNAPSHOT_TREND_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT costumerid, amount_spent, review_score, review_count, insert_date,
+         CAST(try_strptime(insert_date, '%Y-%m-%d') AS DATE) AS run_date
+  FROM metric_snapshots
+  WHERE regexp_full_match(insert_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(insert_date, '%Y-%m-%d') IS NOT NULL
+)
+SELECT run_date, count(DISTINCT costumerid) AS customers, CAST(sum(amount_spent) AS BIGINT) AS total_spend,
+       CAST(sum(greatest(review_score, review_count)) AS BIGINT) AS reviews,
+       CAST(sum(least(review_score, review_count)) AS BIGINT) AS positive,
+       sum(least(review_score, review_count)) / sum(greatest(review_score, review_count)) AS positive_share
+FROM d GROUP BY run_date
+"""

@@ -46,6 +46,7 @@ CASES = {
     "metric_snapshot_check": (snapshots.metric_snapshot_check, snapshots.METRIC_SNAPSHOT_CHECK_SQL),
     "metric_snapshot_latest": (snapshots.metric_snapshot_latest, snapshots.METRIC_SNAPSHOT_LATEST_SQL),
     "metric_snapshot_change": (snapshots.metric_snapshot_change, snapshots.METRIC_SNAPSHOT_CHANGE_SQL),
+    "metric_snapshot_trend": (snapshots.metric_snapshot_trend, snapshots.METRIC_SNAPSHOT_TREND_SQL),
     "product_price_stats": (prices.product_price_stats, prices.PRODUCT_PRICE_STATS_SQL),
     "latest_price_per_store": (prices.latest_price_per_store, prices.LATEST_PRICE_PER_STORE_SQL),
     "product_price_changes": (prices.product_price_changes, prices.PRODUCT_PRICE_CHANGES_SQL),
