@@ -8,7 +8,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
-from pyspark.sql import functions as F
 
 from patronage.functions.dates import is_iso_date, parse_invoice_time
 from patronage.functions.numbers import (
