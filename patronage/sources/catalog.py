@@ -86,10 +86,14 @@ def load(
 
     ``conformed`` holds the table's columns in order plus ``reason_column``, which
     is null for rows the table accepts.  With ``on_error="abort"`` any refused
-    row raises :class:`LoadRefused` before a single row is written.
+    row raises :class:`LoadRefused` before a single row is written; the
+    conformed rows are checkpointed first, so the check and the append read one
+    saved copy instead of converting the input twice.
     """
     if on_error not in ("skip", "abort"):
         raise ValueError("on_error must be 'skip' or 'abort'")
+    if on_error == "abort":
+        conformed = conformed.checkpoint(eager=True)
     target = [c for c in conformed.columns if c != reason_column]
     rejects = conformed.where(F.col(reason_column).isNotNull())
     if on_error == "abort":

@@ -225,19 +225,25 @@ def start_daily_revenue(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            on_time_lines = batch.where(F.col("reason").isNull())
             write_batch(
-                batch.where(F.col("reason").isNull()).select(
-                    "invoice_date",
+                on_time_lines.select(
                     "InvoiceNo",
                     exact_amount("Quantity", "UnitPrice").cast("decimal(38,6)").alias("amount"),
                     "landed_at",
+                    "invoice_date",
                 ),
                 on_time,
                 batch_id,
+                partition_by=["invoice_date"],
             )
             write_batch(batch.where(F.col("reason").isNotNull()).drop("invoice_date"), late, batch_id)
             if finished:
-                write_batch(batch.agg(F.max("landed_at").alias("landed_at")), _progress(finished), batch_id)
+                progress = on_time_lines.groupBy("invoice_date").agg(F.max("landed_at").alias("landed_at"))
+                horizon = batch.agg(F.max("landed_at").alias("landed_at")).select(
+                    F.lit(None).cast("date").alias("invoice_date"), "landed_at"
+                )
+                write_batch(progress.unionByName(horizon), _progress(finished), batch_id)
         finally:
             batch.unpersist()
         if finished:
@@ -247,7 +253,11 @@ def start_daily_revenue(
     return _trigger(writer, available_now).start()
 
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("landed_at", T.TimestampNTZType())])
+# Per batch: the invoice days it brought on-time lines for, and (with a null
+# day) the latest landing time it saw.
+PROGRESS_SCHEMA = T.StructType(
+    [T.StructField("invoice_date", T.DateType()), T.StructField("landed_at", T.TimestampNTZType())]
+)
 FINISHED_SCHEMA = T.StructType(
     [
         T.StructField("lines", T.LongType()),
@@ -276,31 +286,33 @@ def _finish_days(spark: SparkSession, on_time: str, finished: str, on_time_hours
     A day closes once landing has passed its end plus the allowance.  Should a
     file land out of order and still bring on-time lines for a finished day,
     that day's totals are written again, so the finished days always equal the
-    exact totals of their on-time lines.
+    exact totals of their on-time lines.  The days to write come from the small
+    per-batch progress records, and only their folders of the day-partitioned
+    on-time lines are read.
     """
-    horizon = read_batches(spark, _progress(finished), PROGRESS_SCHEMA).agg(F.max("landed_at")).first()[0]
+    progress = read_batches(spark, _progress(finished), PROGRESS_SCHEMA)
+    horizon = progress.agg(F.max("landed_at")).first()[0]
     if horizon is None:
         return
     allowance = F.expr(f"INTERVAL {24 + on_time_hours} HOURS")
-    lines = read_batches(spark, on_time, DAY_LINE_SCHEMA)
     done = read_finished_days(spark, finished).select("invoice_date")
-    closed = (
-        lines.where(F.col("invoice_date").cast("timestamp_ntz") + allowance < F.lit(horizon))
-        .select("invoice_date")
-        .distinct()
-        .join(done, "invoice_date", "left_anti")
+    seen = progress.where(F.col("invoice_date").isNotNull()).select("invoice_date").distinct()
+    closed = seen.where(F.col("invoice_date").cast("timestamp_ntz") + allowance < F.lit(horizon)).join(
+        done, "invoice_date", "left_anti"
     )
     touched = (
-        spark.read.schema(DAY_LINE_SCHEMA)
-        .parquet(f"{on_time.rstrip('/')}/batch_id={batch_id}")
+        read_batches(spark, _progress(finished), PROGRESS_SCHEMA, batch_id=batch_id)
+        .where(F.col("invoice_date").isNotNull())
         .select("invoice_date")
-        .distinct()
         .join(done, "invoice_date", "left_semi")
     )
-    days = closed.unionByName(touched).distinct()
-    totals = _day_totals(lines.join(days, "invoice_date", "left_semi"))
+    days = [r[0] for r in closed.unionByName(touched).distinct().collect()]
+    if not days:
+        return
+    lines = read_batches(spark, on_time, DAY_LINE_SCHEMA).where(F.col("invoice_date").isin(days))
     (
-        totals.select("lines", "invoices", "revenue", "invoice_date")
+        _day_totals(lines)
+        .select("lines", "invoices", "revenue", "invoice_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("invoice_date")

@@ -42,13 +42,19 @@ def landed_stream(
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch into its own folder of ``table``, replacing any earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All committed batches of a batch-folder table (without the batch id column)."""
+def read_batches(spark: SparkSession, table: str, schema: T.StructType, batch_id: int | None = None) -> DataFrame:
+    """All committed batches of a batch-folder table, or one of them (without the batch id column).
+
+    Columns the batches were partitioned by are read from the folder names.
+    """
     path = table.rstrip("/")
     try:
         df = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
@@ -56,7 +62,9 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
         raise
-    return df.drop("batch_id")
+    if batch_id is not None:
+        df = df.where(F.col("batch_id") == batch_id)
+    return df.drop("batch_id").select(*[f.name for f in schema.fields])
 
 
 def _read_changes(spark: SparkSession, changes: str, schema: T.StructType, after: int | None) -> DataFrame:
