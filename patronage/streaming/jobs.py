@@ -210,9 +210,8 @@ def start_daily_revenue(
 
     With ``finished``, every batch also records how far landing has progressed
     and writes the totals of each day that can no longer receive on-time lines
-    (its end plus the allowance lies before the latest landing) into
-    ``finished``, one partition per day.  Partitions are overwritten, so a
-    replayed batch writes the same days again rather than adding to them.
+    (its end plus the allowance lies before the latest landing) to
+    ``finished``, a per-batch log read as the latest row per day.
     """
     stream = landed_stream(spark, source, PURCHASE_SCHEMA, max_files_per_trigger)
     invoice_time = parse_invoice_time("InvoiceDate")
@@ -226,16 +225,17 @@ def start_daily_revenue(
         batch = batch.persist()
         try:
             on_time_lines = batch.where(F.col("reason").isNull())
+            # Sorted by day inside each file, so the Parquet statistics let a
+            # read of a few days skip the row groups of all other days.
             write_batch(
                 on_time_lines.select(
+                    "invoice_date",
                     "InvoiceNo",
                     exact_amount("Quantity", "UnitPrice").cast("decimal(38,6)").alias("amount"),
                     "landed_at",
-                    "invoice_date",
-                ),
+                ).sortWithinPartitions("invoice_date"),
                 on_time,
                 batch_id,
-                partition_by=["invoice_date"],
             )
             write_batch(batch.where(F.col("reason").isNotNull()).drop("invoice_date"), late, batch_id)
             if finished:
@@ -260,10 +260,10 @@ PROGRESS_SCHEMA = T.StructType(
 )
 FINISHED_SCHEMA = T.StructType(
     [
+        T.StructField("invoice_date", T.DateType()),
         T.StructField("lines", T.LongType()),
         T.StructField("invoices", T.LongType()),
         T.StructField("revenue", T.DecimalType(38, 2)),
-        T.StructField("invoice_date", T.DateType()),
     ]
 )
 
@@ -287,17 +287,15 @@ def _finish_days(spark: SparkSession, on_time: str, finished: str, on_time_hours
     file land out of order and still bring on-time lines for a finished day,
     that day's totals are written again, so the finished days always equal the
     exact totals of their on-time lines.  The days to write come from the small
-    per-batch progress records, and only their folders of the day-partitioned
-    on-time lines are read.
+    per-batch progress records, and the on-time lines are read filtered to
+    those days, which the per-file day order lets Parquet skip to.
     """
     progress = read_batches(spark, _progress(finished), PROGRESS_SCHEMA)
-    horizon = progress.agg(F.max("landed_at")).first()[0]
-    if horizon is None:
-        return
+    horizon = progress.select(F.max("landed_at")).scalar()
     allowance = F.expr(f"INTERVAL {24 + on_time_hours} HOURS")
     done = read_finished_days(spark, finished).select("invoice_date")
     seen = progress.where(F.col("invoice_date").isNotNull()).select("invoice_date").distinct()
-    closed = seen.where(F.col("invoice_date").cast("timestamp_ntz") + allowance < F.lit(horizon)).join(
+    closed = seen.where(F.col("invoice_date").cast("timestamp_ntz") + allowance < horizon).join(
         done, "invoice_date", "left_anti"
     )
     touched = (
@@ -310,24 +308,12 @@ def _finish_days(spark: SparkSession, on_time: str, finished: str, on_time_hours
     if not days:
         return
     lines = read_batches(spark, on_time, DAY_LINE_SCHEMA).where(F.col("invoice_date").isin(days))
-    (
-        _day_totals(lines)
-        .select("lines", "invoices", "revenue", "invoice_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("invoice_date")
-        .parquet(finished)
-    )
+    write_batch(_day_totals(lines).coalesce(1), finished, batch_id)
 
 
 def read_finished_days(spark: SparkSession, finished: str) -> DataFrame:
-    """Days whose totals were finalised, one row per day."""
-    try:
-        return spark.read.schema(FINISHED_SCHEMA).parquet(finished).select("invoice_date", "lines", "invoices", "revenue")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], FINISHED_SCHEMA).select("invoice_date", "lines", "invoices", "revenue")
-        raise
+    """Days whose totals were finalised (latest totals per day), one row per day."""
+    return latest_per_key(spark, finished, FINISHED_SCHEMA, ["invoice_date"])
 
 
 def read_daily_revenue(spark: SparkSession, on_time: str, *, on_time_hours: int = ON_TIME_HOURS) -> DataFrame:
