@@ -187,10 +187,12 @@ def write_csv(df: DataFrame, path: str, *, header: bool = True, single_file: boo
 
 
 def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The data files directly under ``folder`` with their sizes in bytes.
+    """The data files of the dataset written under ``folder``, with their sizes in bytes.
 
     Success markers, checksums and other hidden files (names starting with ``_``
-    or ``.``) are skipped; sub-folders are not entered.
+    or ``.``) are skipped.  Files in ``key=value`` partition folders belong to
+    the dataset and are listed too.  The listing is Spark's own file index, so
+    folders with many files are listed in parallel.
     """
     prefix = folder.rstrip("/")
     return (
