@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from patronage.plans import behavior, pipelines, snapshots
+from patronage.plans import behavior, etl, snapshots
 from patronage.sources.catalog import LoadRefused
 
 
@@ -77,25 +77,25 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
         if args.command == "metric":
             behavior.run_metric_job(spark, args.purchases, args.reviews, args.output, args.date)
         elif args.command == "classify-reviews":
-            pipelines.classify_reviews(spark, args.reviews, args.parquet_out, args.csv_out, args.keyword)
+            etl.classify_reviews(spark, args.reviews, args.parquet_out, args.csv_out, args.keyword)
         elif args.command == "land-raw":
-            pipelines.land_raw(spark, args.src, args.dst)
+            etl.land_raw(spark, args.src, args.dst)
         elif args.command == "stage":
-            pipelines.stage(spark, args.src, args.dst)
+            etl.stage(spark, args.src, args.dst)
         elif args.command == "load-purchases":
             if args.strict:
                 if not args.quarantine:
                     raise SystemExit("--quarantine is required with --strict")
-                pipelines.load_purchases_strict(spark, args.src, args.table, args.quarantine, location=args.location)
+                etl.load_purchases_strict(spark, args.src, args.table, args.quarantine, location=args.location)
             else:
-                pipelines.load_purchases_loose(spark, args.src, args.table, location=args.location)
+                etl.load_purchases_loose(spark, args.src, args.table, location=args.location)
         elif args.command == "publish-reviews":
-            pipelines.publish_reviews(spark, args.reviews, args.classified_csv, args.table, location=args.location)
+            etl.publish_reviews(spark, args.reviews, args.classified_csv, args.table, location=args.location)
         elif args.command == "publish-metric":
             publish = snapshots.replace_snapshot if args.replace else snapshots.publish_metric
             publish(spark, args.purchases, args.reviews, args.output, args.table, args.date, location=args.location)
         elif args.command == "transfer-prices":
-            pipelines.transfer_product_prices(spark, args.pattern, args.url, args.table, batch_size=args.batch_size)
+            etl.transfer_product_prices(spark, args.pattern, args.url, args.table, batch_size=args.batch_size)
     except LoadRefused as refused:
         print(str(refused), file=sys.stderr)
         return 2

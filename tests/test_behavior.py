@@ -40,6 +40,7 @@ def test_rerun_replaces_output(spark, small, tmp_path):
 
 
 def test_hand_made_metric(spark, tmp_path):
+    # made-up purchase and review rows covering signs, fractions, null keys and 4.0 vs 4
     purchases = spark.createDataFrame(
         [
             ("1", "1", "a", "6", "1/1/2021 1:00", "2.55", "1", "X"),

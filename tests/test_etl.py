@@ -1,4 +1,4 @@
-"""File pipelines and table loads: outputs, round trips and side effects."""
+"""File jobs and table loads: outputs, round trips and side effects."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.plans import behavior, pipelines, snapshots
+from patronage.plans import behavior, etl, snapshots
 from patronage.plans.purchases import STRICT_SQL
 from patronage.sources import catalog, files, tables
 from patronage.sources.catalog import LoadRefused
@@ -50,7 +50,7 @@ def test_missing_path_raises(spark, tmp_path):
 
 def test_classify_writes_parquet_and_csv(spark, small, tmp_path):
     pq, csv = str(tmp_path / "pq"), str(tmp_path / "csv")
-    result = pipelines.classify_reviews(spark, _reviews_csv(spark, small, tmp_path), pq, csv)
+    result = etl.classify_reviews(spark, _reviews_csv(spark, small, tmp_path), pq, csv)
     assert result.columns == ["cid", "review_id", "positive_review"]
     assert result.count() == tables.reviews(spark, small).count()
     from_csv = files.read_csv(spark, csv).select("cid", "review_id", F.col("positive_review").cast("int"))
@@ -63,10 +63,10 @@ def test_classify_writes_parquet_and_csv(spark, small, tmp_path):
 
 
 def test_land_and_stage(spark, small, tmp_path):
-    raw = pipelines.land_raw(spark, _purchases_csv(spark, small, tmp_path), str(tmp_path / "raw"))
+    raw = etl.land_raw(spark, _purchases_csv(spark, small, tmp_path), str(tmp_path / "raw"))
     assert dict(raw.dtypes)["CustomerID"] == "double"
     assert dict(raw.dtypes)["InvoiceDate"] == "string"
-    staged = pipelines.stage(spark, str(tmp_path / "raw"), str(tmp_path / "stage"))
+    staged = etl.stage(spark, str(tmp_path / "raw"), str(tmp_path / "stage"))
     assert all(t == "string" for _, t in staged.dtypes)
     assert staged.count() == raw.count()
     assert staged.where(F.col("CustomerID").rlike("[^0-9]")).count() == 0
@@ -77,7 +77,7 @@ def test_strict_load_stores_valid_and_quarantines_refused(spark, odd, tmp_path):
     table = _db(spark, tmp_path) + ".user_purchase"
     quarantine = str(tmp_path / "q")
     src = _purchases_csv(spark, odd, tmp_path)
-    stored = pipelines.load_purchases_strict(spark, src, table, quarantine).collect()
+    stored = etl.load_purchases_strict(spark, src, table, quarantine).collect()
     refused = spark.read.parquet(quarantine)
     n = tables.purchases(spark, odd).count()
     assert len(stored) + refused.count() == n
@@ -88,14 +88,14 @@ def test_strict_load_stores_valid_and_quarantines_refused(spark, odd, tmp_path):
         odd,
     )
     assert_same_rows(stored, expected)
-    pipelines.load_purchases_strict(spark, src, table, str(tmp_path / "q2"))
+    etl.load_purchases_strict(spark, src, table, str(tmp_path / "q2"))
     assert spark.table(table).count() == 2 * len(stored)
 
 
 def test_loose_load_is_all_or_nothing(spark, small, tmp_path):
     table = _db(spark, tmp_path) + ".user_purchase"
     with pytest.raises(LoadRefused) as err:
-        pipelines.load_purchases_loose(spark, _purchases_csv(spark, small, tmp_path), table)
+        etl.load_purchases_loose(spark, _purchases_csv(spark, small, tmp_path), table)
     assert err.value.rejects.count() > 0
     assert spark.table(table).count() == 0
 
@@ -108,12 +108,12 @@ def test_loose_load_appends_valid_rows(spark, tmp_path):
     src = str(tmp_path / "p")
     files.write_csv(df, src)
     table = _db(spark, tmp_path) + ".user_purchase"
-    got = sorted(tuple(r) for r in pipelines.load_purchases_loose(spark, src, table).collect())
+    got = sorted(tuple(r) for r in etl.load_purchases_loose(spark, src, table).collect())
     assert got == [
         ("536365", "85123A", "No Description", 6, "12/1/2021 8:26", 2.55, 17850, "United Kingdom"),
         ("536366", "22633", "HAND WARMER", 6, "12/1/2021 8:28", 1.85, 10000, "France"),
     ]
-    pipelines.load_purchases_loose(spark, src, table)
+    etl.load_purchases_loose(spark, src, table)
     assert spark.table(table).count() == 4
 
 
@@ -123,12 +123,12 @@ def test_publish_reviews_refuses_decimal_keys(spark, tmp_path):
     src = str(tmp_path / "r")
     files.write_csv(df, src)
     table = _db(spark, tmp_path) + ".movie_review"
-    got = sorted(pipelines.publish_reviews(spark, src, str(tmp_path / "c"), table).collect(), key=repr)
+    got = sorted(etl.publish_reviews(spark, src, str(tmp_path / "c"), table).collect(), key=repr)
     assert sorted(tuple(r) for r in got if r[0] is not None) == [(7, 0), (12345, 1)]
     bad = spark.createDataFrame([("12345.0", "good", "r4")], tables.REVIEW_CSV_COLUMNS)
     files.write_csv(bad, str(tmp_path / "bad"))
     with pytest.raises(LoadRefused, match="12345.0"):
-        pipelines.publish_reviews(spark, str(tmp_path / "bad"), str(tmp_path / "c2"), table)
+        etl.publish_reviews(spark, str(tmp_path / "bad"), str(tmp_path / "c2"), table)
     assert spark.table(table).count() == 3
 
 
@@ -198,12 +198,12 @@ def test_replace_snapshot_is_idempotent(spark, small, tmp_path):
 
 
 def test_database_round_trip(spark, small):
-    url = pipelines.embedded_database_url()
-    first = pipelines.database_append_prices(spark, small, url, "P")
+    url = etl.embedded_database_url()
+    first = etl.database_append_prices(spark, small, url, "P")
     src = tables.prices(spark, small)
     assert first.count() == src.count()
     assert first.exceptAll(src).count() == 0 and src.exceptAll(first).count() == 0
-    second = pipelines.database_append_prices(spark, small, url, "P", batch_size=7)
+    second = etl.database_append_prices(spark, small, url, "P", batch_size=7)
     assert second.count() == 2 * src.count()
 
 
@@ -211,17 +211,17 @@ def test_transfer_replaces_quotes_and_fails_on_bad_values(spark, small, tmp_path
     src = tables.prices(spark, small).withColumn("fecharegistro", F.date_format("fecharegistro", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
     folder = str(tmp_path / "prices")
     files.write_csv(src.coalesce(1), folder)
-    got = pipelines.transfer_product_prices(spark, folder + "/part-*.csv", pipelines.embedded_database_url(), "T")
+    got = etl.transfer_product_prices(spark, folder + "/part-*.csv", etl.embedded_database_url(), "T")
     assert got.count() == src.count()
     assert got.where(F.col("presentacion").contains('"') | F.col("direccion").contains('"')).count() == 0
     bad = src.limit(3).withColumn("precio", F.lit("abc"))
     files.write_csv(bad.coalesce(1), str(tmp_path / "bad"))
     with pytest.raises(ValueError, match="precio"):
-        pipelines.transfer_product_prices(spark, str(tmp_path / "bad") + "/part-*.csv", pipelines.embedded_database_url(), "T")
+        etl.transfer_product_prices(spark, str(tmp_path / "bad") + "/part-*.csv", etl.embedded_database_url(), "T")
 
 
 def test_partitioned_database_read(spark, small):
-    url = pipelines.embedded_database_url()
+    url = etl.embedded_database_url()
     src = tables.prices(spark, small)
     catalog.jdbc_append(src, url, "Q", max_connections=2)
     back = catalog.jdbc_read(spark, url, "Q", partition_column="LATITUD", lower_bound=0, upper_bound=40, num_partitions=4)
