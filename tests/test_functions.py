@@ -136,3 +136,18 @@ def test_flag_plan_has_no_python(spark):
     df = spark.createDataFrame([("good",)], "t string").select(positive_flag("t"), tokenize("t"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_fill_numeric_leaves_text_alone(spark):
+    from patronage.operators.cleaning import fill_numeric
+
+    df = spark.createDataFrame([(None, None, None), ("a", 2, 1.5)], "t string, i int, d double")
+    assert [tuple(r) for r in fill_numeric(df).collect()] == [(None, 0, 0.0), ("a", 2, 1.5)]
+
+
+def test_stringify_prints_doubles_like_python(spark):
+    from patronage.operators.cleaning import stringify
+
+    df = spark.createDataFrame([(12345.0, 3, None), (0.5, None, "x"), (-7.0, 1, "")], "d double, i int, t string")
+    assert [tuple(r) for r in stringify(df).collect()] == [("12345.0", "3", None), ("0.5", None, "x"), ("-7.0", "1", "")]
+    assert [tuple(r) for r in stringify(df, null_as="nan").collect()][1] == ("0.5", "nan", "x")
