@@ -37,6 +37,14 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--src", required=True)
     p.add_argument("--dst", required=True)
 
+    p = sub.add_parser("land-bucketed", help="land delivered CSV as a table bucketed by its customer key")
+    p.add_argument("--src", required=True)
+    p.add_argument("--table", required=True)
+    p.add_argument("--key", required=True)
+    p.add_argument("--buckets", type=int, required=True)
+    p.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
+    p.add_argument("--location")
+
     p = sub.add_parser("stage", help="all-text staging copy with non-word characters removed")
     p.add_argument("--src", required=True)
     p.add_argument("--dst", required=True)
@@ -80,6 +88,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
             etl.classify_reviews(spark, args.reviews, args.parquet_out, args.csv_out, args.keyword)
         elif args.command == "land-raw":
             etl.land_raw(spark, args.src, args.dst)
+        elif args.command == "land-bucketed":
+            etl.land_bucketed(
+                spark, args.src, args.table, args.key, args.buckets, multiline=args.multiline, location=args.location
+            )
         elif args.command == "stage":
             etl.stage(spark, args.src, args.dst)
         elif args.command == "load-purchases":

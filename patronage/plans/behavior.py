@@ -74,6 +74,18 @@ def compute_metric(
     return metric if run_date is None else with_run_date(metric, run_date)
 
 
+def compute_metric_from_tables(
+    spark: SparkSession, purchases_table: str, reviews_table: str, run_date: str | None = None
+) -> DataFrame:
+    """The metric over landed catalog tables of the delivered files.
+
+    When both tables are bucketed by their customer key with the same bucket
+    count, Spark plans the aggregations and the join without a shuffle.
+    """
+    metric = user_behavior(spark.table(purchases_table), spark.table(reviews_table)).select(*METRIC_COLUMNS)
+    return metric if run_date is None else with_run_date(metric, run_date)
+
+
 def run_metric_job(
     spark: SparkSession,
     purchases_csv: str,

@@ -227,3 +227,26 @@ def test_partitioned_database_read(spark, small):
     back = catalog.jdbc_read(spark, url, "Q", partition_column="LATITUD", lower_bound=0, upper_bound=40, num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert back.count() == src.count()
+
+
+def test_bucketed_landing_removes_every_shuffle_from_the_metric(spark, small, tmp_path):
+    from tests.conftest import norm_rows
+
+    db = _db(spark, tmp_path)
+    p = _purchases_csv(spark, small, tmp_path)
+    r = str(tmp_path / "rm")
+    files.write_csv(tables.reviews(spark, small).select("cid", "review_str"), r)
+    etl.land_bucketed(spark, p, f"{db}.purchases", "CustomerID", 8)
+    etl.land_bucketed(spark, r, f"{db}.reviews", "cid", 8, multiline=True)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        metric = behavior.compute_metric_from_tables(spark, f"{db}.purchases", f"{db}.reviews", "2021-11-30")
+        plan = metric._jdf.queryExecution().executedPlan().toString()
+        rows = metric.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Exchange" not in plan
+    assert "SortMergeJoin" in plan
+    expected = behavior.run_metric_job(spark, p, r, str(tmp_path / "o"), "2021-11-30").collect()
+    assert norm_rows(rows) == norm_rows(expected)
