@@ -1,6 +1,6 @@
 """Command line for the file jobs, one sub-command per job.
 
-    spark-submit --py-files patronage.zip -m patronage.cli <command> [options]
+    spark-submit --py-files patronage.zip patronage/cli.py <command> [options]
 
 Every command builds (or reuses) the application's SparkSession and runs the
 job with the paths and table names given.
