@@ -123,3 +123,38 @@ def test_itemsets_closed_under_subsets(spark, folder):
         for k in range(1, len(s)):
             for sub in itertools.combinations(s, k):
                 assert sub in sets
+
+
+def _brute_force_itemsets(baskets_list, min_count):
+    """Level-wise exact counting: every frequent set of size k+1 extends a frequent set of size k."""
+    found = {}
+    level = {}
+    for b in baskets_list:
+        for item in b:
+            level[(item,)] = level.get((item,), 0) + 1
+    level = {k: v for k, v in level.items() if v >= min_count}
+    while level:
+        found.update(level)
+        items = sorted({i for s in level for i in s})
+        candidates = {tuple(sorted(set(s) | {i})) for s in level for i in items if i not in s}
+        counts = dict.fromkeys(candidates, 0)
+        sets = [set(b) for b in baskets_list]
+        for c in candidates:
+            cs = set(c)
+            counts[c] = sum(1 for b in sets if cs <= b)
+        level = {k: v for k, v in counts.items() if v >= min_count}
+    return found
+
+
+def test_itemsets_equal_brute_force_on_odd_tables(spark, odd):
+    rows = duck(
+        "SELECT InvoiceNo, list(DISTINCT upper(trim(StockCode))) FROM purchase_lines "
+        "WHERE NOT coalesce(starts_with(InvoiceNo, 'C'), false) GROUP BY InvoiceNo",
+        odd,
+    )
+    baskets_list = [r[1] for r in rows]
+    n = len(baskets_list)
+    min_count = math.ceil(0.01 * n - 1e-9)
+    expected = _brute_force_itemsets(baskets_list, min_count)
+    got = {tuple(r["items"]): r["baskets"] for r in baskets.frequent_stock_itemsets(spark, odd).collect()}
+    assert got == expected
