@@ -176,6 +176,11 @@ def compact_customer_spend(spark: SparkSession, changes: str, snapshots: str) ->
     return compact_changes(spark, changes, SPEND_SCHEMA, ["CustomerID"], snapshots)
 
 
+def compact_review_stats(spark: SparkSession, changes: str, snapshots: str) -> int | None:
+    """Snapshot the running review stats so later reads skip the batches it covers."""
+    return compact_changes(spark, changes, STATS_SCHEMA, ["cid"], snapshots)
+
+
 # --- daily revenue with late lines set aside ----------------------------------
 
 DAY_LINE_SCHEMA = T.StructType(
@@ -375,10 +380,18 @@ def start_user_behavior_metric(
     return [spend_q, _trigger(writer, available_now).start()]
 
 
-def read_user_behavior_metric(spark: SparkSession, spend_changes: str, stats_changes: str, run_date: str) -> DataFrame:
+def read_user_behavior_metric(
+    spark: SparkSession,
+    spend_changes: str,
+    stats_changes: str,
+    run_date: str,
+    *,
+    spend_snapshots: str | None = None,
+    stats_snapshots: str | None = None,
+) -> DataFrame:
     """The dated metric from the current running totals: keys present in both, exact text match."""
-    spend = read_customer_spend(spark, spend_changes).drop("lines")
-    stats = latest_per_key(spark, stats_changes, STATS_SCHEMA, ["cid"])
+    spend = read_customer_spend(spark, spend_changes, spend_snapshots).drop("lines")
+    stats = latest_per_key(spark, stats_changes, STATS_SCHEMA, ["cid"], stats_snapshots)
     return with_run_date(join_metrics(spend, stats).select(*METRIC_COLUMNS), run_date)
 
 
@@ -391,6 +404,7 @@ __all__ = [
     "start_customer_spend",
     "read_customer_spend",
     "compact_customer_spend",
+    "compact_review_stats",
     "start_daily_revenue",
     "read_daily_revenue",
     "read_finished_days",

@@ -105,6 +105,12 @@ def test_streamed_metric_equals_batch_metric(spark, small, tmp_path):
             run_until_caught_up(q)
     got = jobs.read_user_behavior_metric(spark, spend, stats, "2021-11-00")
     assert_same_rows(got.collect(), duck(behavior.USER_BEHAVIOR_METRIC_DATED_SQL, small))
+    jobs.compact_customer_spend(spark, spend, str(tmp_path / "ss"))
+    jobs.compact_review_stats(spark, stats, str(tmp_path / "rs"))
+    compacted = jobs.read_user_behavior_metric(
+        spark, spend, stats, "2021-11-00", spend_snapshots=str(tmp_path / "ss"), stats_snapshots=str(tmp_path / "rs")
+    )
+    assert_same_rows(compacted.collect(), duck(behavior.USER_BEHAVIOR_METRIC_DATED_SQL, small))
 
 
 def test_restart_without_new_files_adds_nothing(spark, small, tmp_path):
