@@ -196,8 +196,17 @@ def replace_snapshot(
     """
     ensure_metric_table(spark, table, location)
     fresh = behavior.run_metric_job(spark, purchases_csv, reviews_csv, output, run_date)
+    return replace_run(spark, fresh, table, run_date)
+
+
+def replace_run(spark: SparkSession, metric: DataFrame, table: str, run_date: str) -> DataFrame:
+    """Replace the run date's partition of the metric table with ``metric`` (a dated metric).
+
+    ``INSERT OVERWRITE ... PARTITION`` swaps exactly that partition in one
+    commit; other runs are untouched and repeating it leaves the same table.
+    """
     view = f"patronage_snapshot_{abs(hash((table, run_date))) % 10**9}"
-    as_snapshot(fresh).drop("insert_date").createOrReplaceTempView(view)
+    as_snapshot(metric.withColumn("insert_date", F.lit(run_date))).drop("insert_date").createOrReplaceTempView(view)
     escaped = run_date.replace("'", "\\'")
     spark.sql(
         f"INSERT OVERWRITE TABLE {table} PARTITION (insert_date = '{escaped}') "

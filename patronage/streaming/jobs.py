@@ -22,6 +22,7 @@ from patronage.operators.lines import EXACT_LINES_SQL
 from patronage.operators.metrics import METRIC_COLUMNS, join_metrics, with_run_date
 from patronage.plans.behavior import USER_BEHAVIOR_METRIC_DATED_SQL
 from patronage.plans.purchases import STRICT_SQL, WHOLE_LINES_SQL
+from patronage.plans import snapshots
 from patronage.plans.reviews import FLAG_SQL
 from patronage.schemas import PURCHASES_STRICT, struct_type
 from patronage.streaming.landing import (
@@ -411,6 +412,7 @@ __all__ = [
     "read_late_lines",
     "start_user_behavior_metric",
     "read_user_behavior_metric",
+    "publish_streamed_metric",
 ]
 
 
@@ -451,3 +453,22 @@ GROUP BY 1
 )
 
 STREAMING_USER_BEHAVIOR_METRIC_SQL = USER_BEHAVIOR_METRIC_DATED_SQL
+
+
+def publish_streamed_metric(
+    spark: SparkSession,
+    spend_changes: str,
+    stats_changes: str,
+    table: str,
+    run_date: str,
+    *,
+    location: str | None = None,
+) -> DataFrame:
+    """Replace the run date's partition of the metric table with the streamed metric.
+
+    Run it after a streaming run; the table then holds the current metric for
+    that date without recomputing it from the delivered files.
+    """
+    snapshots.ensure_metric_table(spark, table, location)
+    metric = read_user_behavior_metric(spark, spend_changes, stats_changes, run_date)
+    return snapshots.replace_run(spark, metric, table, run_date)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -111,6 +112,16 @@ def test_streamed_metric_equals_batch_metric(spark, small, tmp_path):
         spark, spend, stats, "2021-11-00", spend_snapshots=str(tmp_path / "ss"), stats_snapshots=str(tmp_path / "rs")
     )
     assert_same_rows(compacted.collect(), duck(behavior.USER_BEHAVIOR_METRIC_DATED_SQL, small))
+    db = "s_" + uuid.uuid4().hex[:10]
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path / db}'")
+    once = jobs.publish_streamed_metric(spark, spend, stats, f"{db}.metric", "2021-11-00").collect()
+    twice = jobs.publish_streamed_metric(spark, spend, stats, f"{db}.metric", "2021-11-00").collect()
+    assert sorted(map(tuple, once), key=repr) == sorted(map(tuple, twice), key=repr)
+    assert_same_rows(
+        twice,
+        duck("SELECT customer_id, amount_spent, review_score, review_count, insert_date FROM ("
+             + behavior.USER_BEHAVIOR_METRIC_DATED_SQL + ")", small),
+    )
 
 
 def test_restart_without_new_files_adds_nothing(spark, small, tmp_path):
