@@ -124,17 +124,29 @@ def read_csv_tagged(spark: SparkSession, pattern: str, *, tag: str = "source_fil
     return df.withColumn(tag, F.regexp_extract(F.input_file_name(), "([^/]*)$", 1))
 
 
-def _csv_rows_from_bytes(content: bytes, n_columns: int, sep: str) -> list[list[str | None]]:
+def _csv_batches_from_bytes(
+    content: bytes, columns: list[str], sep: str, batch_rows: int = 10_000
+) -> Iterator[pd.DataFrame]:
+    """Decode one file dropping invalid UTF-8 and yield its data rows in batches.
+
+    The first record is the header; empty fields become None; short records are
+    padded and long ones cut to the header's width.
+    """
     text = content.decode("utf-8", errors="ignore")
-    rows = list(csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True))
-    body = rows[1:]
-    out = []
-    for r in body:
-        if not r:
+    reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True)
+    next(reader, None)
+    width = len(columns)
+    rows: list[list[str | None]] = []
+    for record in reader:
+        if not record:
             continue
-        r = (r + [""] * n_columns)[:n_columns]
-        out.append([v if v != "" else None for v in r])
-    return out
+        record = (record + [""] * width)[:width]
+        rows.append([v if v != "" else None for v in record])
+        if len(rows) >= batch_rows:
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
+            rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=columns, dtype=object)
 
 
 def read_csv_lenient_utf8(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
@@ -143,8 +155,9 @@ def read_csv_lenient_utf8(spark: SparkSession, path: str, *, sep: str = ",") ->
     The JVM decoders turn invalid bytes into U+FFFD, which cannot then be told
     apart from a genuine U+FFFD.  So each file is read as bytes and decoded in its
     own task with invalid sequences removed; files are spread over the cluster,
-    one task per file, exactly like a multi-line CSV read.  Every column is text;
-    empty fields read as null.
+    one task per file, exactly like a multi-line CSV read, and rows leave the
+    task in Arrow batches as they are parsed.  A file must fit in one binary
+    value (2 GB).  Every column is text; empty fields read as null.
     """
     columns = read_csv(spark, path, multiline=True, sep=sep).columns
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
@@ -153,9 +166,7 @@ def read_csv_lenient_utf8(spark: SparkSession, path: str, *, sep: str = ",") ->
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                rows = _csv_rows_from_bytes(bytes(content), len(columns), sep)
-                if rows:
-                    yield pd.DataFrame(rows, columns=columns, dtype=object)
+                yield from _csv_batches_from_bytes(bytes(content), columns, sep)
 
     return files.mapInPandas(parse, schema)
 
