@@ -82,3 +82,10 @@ def test_no_cartesian_products(spark, small, fn):
 def test_top_k_is_distributed(spark, small):
     plan = _plan(revenue.top_customers_by_spend(spark, small))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_run_date_filter_reaches_the_scan(spark, small):
+    from patronage.plans import snapshots
+
+    plan = snapshots.metric_snapshot_change(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: \[[^\]]*In\(insert_date", plan)
