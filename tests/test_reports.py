@@ -65,3 +65,15 @@ def test_report_matches_sql(spark, name, folder):
     fn, sql = CASES[name]
     got = fn(spark, root)
     assert_same_rows(got.collect(), duck(sql, root))
+
+
+@pytest.mark.parametrize("name", ["late_purchase_lines", "daily_revenue", "invoice_totals", "metric_snapshot_latest", "review_positive_rate_by_month"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, small, name):
+    fn, sql = CASES[name]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = fn(spark, small).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert_same_rows(rows, duck(sql, small))
