@@ -77,3 +77,15 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert_same_rows(rows, duck(sql, small))
+
+
+@pytest.mark.parametrize("name", ["purchase_line_amounts", "conform_purchase_types", "customer_spend_exact", "tokenize_reviews", "fill_purchase_defaults"])
+def test_results_do_not_depend_on_ansi_mode(spark, odd, name):
+    fn, sql = CASES[name]
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        rows = fn(spark, odd).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert_same_rows(rows, duck(sql, odd))
