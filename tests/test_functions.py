@@ -151,3 +151,17 @@ def test_stringify_prints_doubles_like_python(spark):
     df = spark.createDataFrame([(12345.0, 3, None), (0.5, None, "x"), (-7.0, 1, "")], "d double, i int, t string")
     assert [tuple(r) for r in stringify(df).collect()] == [("12345.0", "3", None), ("0.5", None, "x"), ("-7.0", "1", "")]
     assert [tuple(r) for r in stringify(df, null_as="nan").collect()][1] == ("0.5", "nan", "x")
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("0123456789.+- e,")), max_size=8), min_size=1, max_size=30))
+def test_truncating_long_matches_lenient_cast(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    ours = [r[0] for r in df.select(to_long_truncating("t")).collect()]
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        theirs = [r[0] for r in df.selectExpr("CAST(t AS BIGINT)").collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert ours == theirs
