@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
+from pyspark.sql import functions as F
 
 from patronage.functions.dates import is_iso_date, parse_invoice_time
 from patronage.functions.numbers import (
@@ -165,3 +166,17 @@ def test_truncating_long_matches_lenient_cast(spark, texts):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert ours == theirs
+
+
+@pytest.mark.parametrize("keyword", ["c++", "a.b", "x\\Ey", "(good)", "ok?"])
+def test_keyword_is_matched_literally(spark, keyword):
+    texts = [f"I say {keyword} here", f"{keyword}", f"{keyword}s", f"x{keyword}", "nothing", None, f"\t{keyword}\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(has_token("t", keyword)).collect()]
+    expected = [r[0] for r in df.select(F.coalesce(F.array_contains(tokenize("t"), keyword), F.lit(False))).collect()]
+    assert got == expected
+    if keyword == keyword.lower():
+        assert got[0] and got[1] and not got[2] and not got[3]
+    else:
+        # tokens are lower-cased, so a keyword with capitals never matches
+        assert not any(got)
