@@ -32,7 +32,10 @@ def _misra_gries(k: int):
         n = 0
         for batch in batches:
             n += len(batch)
-            keys = batch["key"].astype(object).where(batch["key"].notna(), "\x00null")
+            raw = batch["key"].astype(object)
+            # Every real key gets a "v" prefix and null becomes "n", so no key can
+            # collide with the null marker.
+            keys = ("v" + raw.where(raw.notna(), "")).where(raw.notna(), "n")
             merged = counters.add(keys.value_counts(), fill_value=0).astype("int64")
             if len(merged) > k:
                 cut = merged.nlargest(k + 1).iloc[-1]
@@ -41,7 +44,7 @@ def _misra_gries(k: int):
             counters = merged
         out = pd.DataFrame(
             {
-                "key": [None if v == "\x00null" else v for v in counters.index],
+                "key": [None if v == "n" else v[1:] for v in counters.index],
                 "count": counters.values.astype("int64"),
                 "is_total": False,
             }

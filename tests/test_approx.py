@@ -158,3 +158,13 @@ def test_itemsets_equal_brute_force_on_odd_tables(spark, odd):
     expected = _brute_force_itemsets(baskets_list, min_count)
     got = {tuple(r["items"]): r["baskets"] for r in baskets.frequent_stock_itemsets(spark, odd).collect()}
     assert got == expected
+
+
+def test_heavy_hitters_keep_null_and_marker_like_keys_apart(spark):
+    # made-up keys: nulls, and texts that look like internal markers
+    rows = [(None,)] * 300 + [("n",)] * 200 + [("v",)] * 150 + [("\x00null",)] * 120 + [(f"k{i}",) for i in range(230)]
+    df = spark.createDataFrame(rows, "k string").repartition(3)
+    got = {r.key: r.estimate for r in heavy_hitters(df, F.col("k"), 0.1, 0.01).collect()}
+    truth = {None: 300, "n": 200, "v": 150, "\x00null": 120}
+    assert set(got) == set(truth)
+    assert all(abs(got[k] - truth[k]) <= 0.01 * len(rows) for k in truth)
