@@ -72,8 +72,10 @@ def frequent_pairs(baskets_df: DataFrame, min_support: float) -> DataFrame:
         .where(F.size("f") >= 2)
     )
     idx = F.sequence(F.lit(0), F.size("f") - 2)
+    # explode_outer (no row is empty here) keeps Spark from inferring a
+    # non-empty filter that would build every basket's pair list twice.
     pairs = kept.select(
-        F.explode(
+        F.explode_outer(
             F.flatten(
                 F.transform(
                     idx,

@@ -62,9 +62,13 @@ def review_word_counts(spark: SparkSession, root: str) -> DataFrame:
     stop = stop_word_list(spark, root)
     words = F.filter(remove_stop_words(tokenize("review_str"), stop), lambda w: w != "")
     per_review = tables.reviews(spark, root).select(words.alias("w"))
-    occurrences = per_review.select(F.explode("w").alias("word"), F.lit(1).alias("o"), F.lit(0).alias("r"))
-    reviews = per_review.select(F.explode(F.array_distinct("w")).alias("word"), F.lit(0).alias("o"), F.lit(1).alias("r"))
-    return occurrences.unionByName(reviews).groupBy("word").agg(
+    # explode_outer, then dropping the null word, keeps Spark from inferring a
+    # non-empty-array filter that would tokenize every review a second time.
+    occurrences = per_review.select(F.explode_outer("w").alias("word"), F.lit(1).alias("o"), F.lit(0).alias("r"))
+    reviews = per_review.select(
+        F.explode_outer(F.array_distinct("w")).alias("word"), F.lit(0).alias("o"), F.lit(1).alias("r")
+    )
+    return occurrences.unionByName(reviews).where(F.col("word").isNotNull()).groupBy("word").agg(
         F.sum("o").cast("bigint").alias("occurrences"), F.sum("r").cast("bigint").alias("reviews")
     )
 
