@@ -30,14 +30,13 @@ def tokenize(text: Column | str) -> Column:
     stays null.  This is the token list a whitespace tokenizer produces.
     """
     c = _col(text)
-    lowered = F.lower(c)
     # \z anchors at the very end; $ would also match before a final line terminator.
-    body = F.regexp_replace(lowered, ASCII_WHITESPACE + "+\\z", "")
-    return (
-        F.when(c.isNull(), F.lit(None).cast("array<string>"))
-        .when((F.length(body) == 0) & (F.length(c) > 0), F.array().cast("array<string>"))
-        .otherwise(F.split(body, ASCII_WHITESPACE))
-    )
+    body = F.regexp_replace(F.lower(c), ASCII_WHITESPACE + "+\\z", "")
+    pieces = F.split(body, ASCII_WHITESPACE)
+    # Text that is only whitespace leaves [""] after the split; drop that one
+    # piece.  Written without CASE branches, so Spark computes the split once.
+    only_whitespace = ((F.length(c) > 0) & (F.length(body) == 0)).cast("int")
+    return F.slice(pieces, 1, F.size(pieces) - only_whitespace)
 
 
 def remove_stop_words(tokens: Column | str, words: Iterable[str]) -> Column:
