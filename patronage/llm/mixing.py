@@ -119,13 +119,13 @@ def mix_sources(
     plan = spark.createDataFrame(
         entries or [(0, 0, 0, 0, 1, [0])], "lane int, first long, end long, start long, length int, slots array<int>"
     )
-    lane = spark.createDataFrame(list(lanes.items()) or [("", 0)], "name string, lane int")
+    lane = spark.createDataFrame(list(lanes.items()) or [("", 0)], "__own string, __lane int")
 
     cell = F.pmod(F.xxhash64(doc_id, name), F.lit(max(1, total // _CELL_ROWS)))
     # both tables have at most SOURCES times PERIOD numbers for each source that runs out
-    own = docs.withColumn("__name", name).join(F.broadcast(lane), F.col("__name") == F.col("name"), "left")
-    own = own.withColumn("__lane", F.coalesce("lane", F.lit(len(lanes)))).withColumn("__cell", cell)
-    own = own.drop("__name").drop(lane["name"]).drop(lane["lane"])
+    own = docs.withColumn("__name", name).join(F.broadcast(lane), F.col("__name") == F.col("__own"), "left")
+    own = own.withColumn("__lane", F.coalesce("__lane", F.lit(len(lanes)))).withColumn("__cell", cell)
+    own = own.drop("__name", "__own")
     counts = own.groupBy("__lane", "__cell").agg(F.count("*").alias("rows"))
     earlier = Window.partitionBy("__lane").orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("__lane", "__cell", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("__before"))

@@ -115,16 +115,17 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     by_key = keyed.repartition("key").sortWithinPartitions("key")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, prints = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # unsigned, as the bits of a negative number aren't counted as they stand
+        keys, prints = np.zeros(0, np.int64), np.zeros(0, np.uint64)
 
         def linked(keys, prints):
             a, b = _links(keys, prints, max_bits)
-            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0).view(np.int64)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
         for batch in batches:
             keys = np.concatenate((keys, batch.column("key").to_numpy()))
-            prints = np.concatenate((prints, batch.column("print").to_numpy()))
+            prints = np.concatenate((prints, batch.column("print").to_numpy().view(np.uint64)))
             whole = np.searchsorted(keys, keys[-1]) if len(keys) else 0  # the last key may go on in the next batch
             if whole:
                 yield linked(keys[:whole], prints[:whole])

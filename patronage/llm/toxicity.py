@@ -149,12 +149,12 @@ def learn_toxicity(
     teach nothing.  Without toxic examples every text scores the same.
     """
     spark = docs.sparkSession
-    labels = labels.select(F.col(doc_id).alias("__id"), F.col(label).cast("int").alias("label")).dropna()
+    labels = labels.select(F.col(doc_id).alias("__id"), F.col(label).cast("int").alias("__label")).dropna()
     total = labels.count()
     share = F.pmod(F.xxhash64("__id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, SAMPLE_DOCS / max(total, 1))
     # the sample is bounded, so its ids fit every executor and no text is moved
     sample = docs.join(F.broadcast(labels.where(share)), F.col(doc_id) == F.col("__id"))
-    sample = sample.select("label", utf8(text).alias("body")).checkpoint()
+    sample = sample.select(F.col("__label").alias("label"), utf8(text).alias("body")).checkpoint()
     rows, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not toxic or toxic == rows:
         return ToxicityModel(leak=toxic / max(rows, 1))
