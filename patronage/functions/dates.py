@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # Invoice time as delivered: M/d/yyyy H:mm, with one or two digits for month,
 # day and hour and exactly two for minutes.
-INVOICE_TIME = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+INVOICE_TIME = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\\z"
 
 # A calendar date written exactly as yyyy-MM-dd.
-ISO_DATE = "^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+ISO_DATE = "^([0-9]{4})-([0-9]{2})-([0-9]{2})\\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -16,19 +16,21 @@ from pyspark.sql import functions as F
 
 from patronage.functions.text import strip_non_word
 
+# Patterns end in \\z, as $ would also match before a final line break.
+
 # Text accepted by the truncating long conversion: optional sign, then digits
 # with an optional point and optional digits, or a point and optional digits.
-TRUNCATABLE_NUMBER = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]*)$"
+TRUNCATABLE_NUMBER = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]*)\\z"
 
 # An optionally signed integer.
-SIGNED_INTEGER = "^[+-]?[0-9]+$"
+SIGNED_INTEGER = "^[+-]?[0-9]+\\z"
 
 # An optionally signed decimal: digits with an optional point and digits, or a
 # point and digits.
-SIGNED_DECIMAL = "^[+-]?([0-9]+([.][0-9]+)?|[.][0-9]+)$"
+SIGNED_DECIMAL = "^[+-]?([0-9]+([.][0-9]+)?|[.][0-9]+)\\z"
 
 # A customer number: digits, optionally followed by a point and zeros.
-CUSTOMER_NUMBER = "^([0-9]+)([.]0+)?$"
+CUSTOMER_NUMBER = "^([0-9]+)([.]0+)?\\z"
 
 # Exact prices are held with six decimal places; exact quantities are whole.
 PRICE_TYPE = "decimal(24,6)"
@@ -67,8 +69,8 @@ def quantity_whole(quantity: Column | str) -> Column:
 
 
 def price_whole(price: Column | str) -> Column:
-    """Unit price under the whole-number rules: truncated toward zero."""
-    return to_long_truncating(price)
+    """Unit price under the whole-number rules: truncated toward zero, null without any digit."""
+    return F.when(_col(price).rlike("[0-9]"), to_long_truncating(price))
 
 
 def signed_integer(text: Column | str) -> Column:
@@ -102,7 +104,7 @@ def customer_number(text: Column | str) -> Column:
 
 def customer_key_normal_form(text: Column | str) -> Column:
     """Trim spaces and drop a trailing point followed only by zeros (``' 12345.0'`` -> ``12345``)."""
-    return F.regexp_replace(F.trim(_col(text)), "[.]0+$", "")
+    return F.regexp_replace(F.trim(_col(text)), "[.]0+\\z", "")
 
 
 def format_amount(value: Column | str, places: int = 2) -> Column:

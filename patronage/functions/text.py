@@ -22,6 +22,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def lower_each(text: Column | str) -> Column:
+    """Lower-case character by character: a capital sigma gives the same letter wherever it stands."""
+    return F.lower(F.translate(_col(text), "Σ", "σ"))
+
+
 def tokenize(text: Column | str) -> Column:
     """Lower-case ``text`` and split it at every single ASCII whitespace character.
 
@@ -31,7 +36,7 @@ def tokenize(text: Column | str) -> Column:
     """
     c = _col(text)
     # \z anchors at the very end; $ would also match before a final line terminator.
-    body = F.regexp_replace(F.lower(c), ASCII_WHITESPACE + "+\\z", "")
+    body = F.regexp_replace(lower_each(c), ASCII_WHITESPACE + "+\\z", "")
     pieces = F.split(body, ASCII_WHITESPACE)
     # Text that is only whitespace leaves [""] after the split; drop that one
     # piece.  Written without CASE branches, so Spark computes the split once.
@@ -64,7 +69,7 @@ def has_token(text: Column | str, keyword: str = "good") -> Column:
         return F.coalesce(F.array_contains(tokenize(text), keyword), F.lit(False))
     quoted = "\\Q" + keyword.replace("\\E", "\\E\\\\E\\Q") + "\\E"
     pattern = "(?:^|" + ASCII_WHITESPACE + ")" + quoted + "(?:" + ASCII_WHITESPACE + "|\\z)"
-    return F.coalesce(F.lower(_col(text)).rlike(pattern), F.lit(False))
+    return F.coalesce(lower_each(text).rlike(pattern), F.lit(False))
 
 
 def as_flag(condition: Column) -> Column:

@@ -22,39 +22,44 @@ DEFAULT_CUSTOMER_ID = 10000
 DEFAULT_DESCRIPTION = "No Description"
 
 # Whole numbers, optionally written with a point and zeros (12345.0).
-WHOLE_NUMBER = "^[+-]?[0-9]+([.]0*)?$"
-INTEGER_TEXT = "^[+-]?[0-9]+$"
-DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-FLOAT_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE_NUMBER = "^[+-]?[0-9]+([.]0*)?\\z"
+INTEGER_TEXT = "^[+-]?[0-9]+\\z"
+DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
+FLOAT_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
+
+# Columns of the strict table whose text may have spaces around it.
+NUMBER_COLUMNS = ("quantity", "unit_price", "customer_id")
 
 # Text the strict loader treats as a missing value.
 MISSING_MARKERS = ("", "N/A")
 
 
-def _missing(c: Column) -> Column:
-    return c.isNull() | F.trim(c).isin(*MISSING_MARKERS)
+def _missing(c: Column, is_text: bool) -> Column:
+    """Null, empty or ``N/A``; spaces around it count in text columns only."""
+    return c.isNull() | (c if is_text else F.trim(c)).isin(*MISSING_MARKERS)
 
 
-def whole_number_int(text: Column) -> Column:
-    """Trimmed whole-number text (``12345`` or ``12345.0``) as an int; null otherwise."""
+def whole_number(text: Column, type_: str = "int") -> Column:
+    """Trimmed whole-number text (``12345`` or ``12345.0``) as a number; null otherwise."""
     t = F.trim(text)
-    return F.when(t.rlike(WHOLE_NUMBER), F.regexp_extract(t, "^([+-]?[0-9]+)", 1).try_cast("int"))
+    return F.when(t.rlike(WHOLE_NUMBER), F.regexp_extract(t, "^([+-]?[0-9]+)", 1).try_cast(type_))
 
 
-def fill_defaults(purchases: DataFrame) -> DataFrame:
+def fill_defaults(purchases: DataFrame, customer_type: str = "int") -> DataFrame:
     """Fill the loader's defaults: customer 10000, description ``No Description``.
 
     The customer id becomes its whole number (``12345.0`` gives 12345); other
-    text becomes null.  Empty text counts as missing.
+    text becomes null.  Empty text counts as missing.  A wider ``customer_type``
+    keeps numbers beyond the int range, for loads that refuse them.
     """
     cust = F.col("CustomerID")
     desc = F.col("Description")
-    filled_cust = F.when(cust.isNull() | (cust == ""), F.lit(DEFAULT_CUSTOMER_ID)).otherwise(whole_number_int(cust))
+    filled_cust = F.when(cust.isNull() | (cust == ""), F.lit(DEFAULT_CUSTOMER_ID)).otherwise(whole_number(cust, customer_type))
     filled_desc = F.when(desc.isNull() | (desc == ""), F.lit(DEFAULT_DESCRIPTION)).otherwise(desc)
     out = []
     for c in PURCHASE_CSV_COLUMNS:
         if c == "CustomerID":
-            out.append(filled_cust.cast("int").alias(c))
+            out.append(filled_cust.cast(customer_type).alias(c))
         elif c == "Description":
             out.append(filled_desc.alias(c))
         else:
@@ -68,9 +73,16 @@ def fill_numeric(df: DataFrame, value: int | float = 0) -> DataFrame:
 
 
 def double_text(c: Column) -> Column:
-    """A double as text: whole values print with ``.0`` (12345 gives ``12345.0``)."""
-    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
-    return F.when(whole, F.concat(c.cast("bigint").cast("string"), F.lit(".0"))).otherwise(c.cast("string"))
+    """A double as its shortest decimal, whole values with ``.0`` and never with an exponent."""
+    text = c.cast("string")
+    part = lambda i: F.regexp_extract(text, "^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)$", i)
+    sign, digits, power = part(1), F.concat(part(2), part(3)), part(4).try_cast("int")
+    # the first digit stands before the point, so the point moves right by the power
+    whole = F.rpad(F.left(digits, power + 1), power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), F.regexp_replace(digits, "0+$", ""))
+    return F.when(~text.contains("E"), text).when(power >= 0, large).otherwise(small)
 
 
 def stringify(df: DataFrame, null_as: str | None = None) -> DataFrame:
@@ -127,12 +139,12 @@ def conform_strict(purchases: DataFrame, keep: list[str] | None = None) -> DataF
             value = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(8,3)"))
             ok = None
         elif name == "customer_id":
-            value = whole_number_int(raw)
+            value = whole_number(raw)
             ok = None
         else:
             raise AssertionError(name)
         converted += [
-            _missing(raw).alias(f"__m_{name}"),
+            _missing(raw, name not in NUMBER_COLUMNS).alias(f"__m_{name}"),
             value.alias(f"__v_{name}"),
             (ok if ok is not None else F.lit(True)).alias(f"__ok_{name}"),
         ]
@@ -173,10 +185,10 @@ def conform_loose(filled: DataFrame) -> DataFrame:
             ok = value.isNotNull()
         elif name == "UnitPrice":
             value = F.when(t.rlike(FLOAT_TEXT), t.try_cast("double"))
-            ok = value.isNotNull()
+            ok = F.abs(value) < float("inf")
         elif name == "CustomerID":
-            value = raw.cast("int")
-            ok = F.lit(True)
+            value = raw.try_cast("int")
+            ok = value.isNotNull()
         else:
             raise AssertionError(name)
         values[name] = F.when(raw.isNotNull() & ok, value)

@@ -26,7 +26,7 @@ def line_amounts(purchases: DataFrame) -> DataFrame:
         quantity_whole("Quantity").alias("qty"),
         price_whole("UnitPrice").alias("price"),
     )
-    return parsed.withColumn("amount", F.col("qty") * F.col("price"))
+    return parsed.withColumn("amount", F.try_multiply("qty", "price"))
 
 
 def customer_spend(purchases: DataFrame, key: str = "CustomerID") -> DataFrame:
@@ -35,7 +35,7 @@ def customer_spend(purchases: DataFrame, key: str = "CustomerID") -> DataFrame:
     Null keys form one group; the spend is null when no line of the key has an
     amount.
     """
-    amount = quantity_whole("Quantity") * price_whole("UnitPrice")
+    amount = F.try_multiply(quantity_whole("Quantity"), price_whole("UnitPrice"))
     return purchases.groupBy(key).agg(F.sum(amount).alias("amount_spent"))
 
 

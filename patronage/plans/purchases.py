@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import parse_invoice_time
-from patronage.functions.numbers import format_amount, parse_amount
+from patronage.functions.numbers import format_amount, parse_amount, signed_integer
 from patronage.operators import cleaning, metrics, profiling
+from patronage.operators.lines import product_code
 from patronage.sources import tables
 from patronage.sources.tables import PURCHASE_COLUMNS, PURCHASE_CSV_COLUMNS
 
@@ -26,7 +27,7 @@ whole AS (
   SELECT *,
     CASE WHEN regexp_full_match(regexp_replace(Quantity, '[^A-Za-z0-9_]', '', 'g'), '[0-9]+')
          THEN TRY_CAST(regexp_replace(Quantity, '[^A-Za-z0-9_]', '', 'g') AS BIGINT) END AS qty,
-    CASE WHEN regexp_full_match(trim(UnitPrice), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]*)')
+    CASE WHEN regexp_full_match(trim(UnitPrice), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
          THEN CASE WHEN split_part(trim(UnitPrice), '.', 1) IN ('', '+', '-') THEN 0
                    ELSE TRY_CAST(split_part(trim(UnitPrice), '.', 1) AS BIGINT) END END AS price
   FROM purchase_lines
@@ -127,14 +128,14 @@ def conform_purchase_types(spark: SparkSession, root: str) -> DataFrame:
 # The strict conversion in DuckDB SQL.
 STRICT_SQL = r"""
 src AS (
-  SELECT CASE WHEN trim(InvoiceNo) IN ('', 'N/A') THEN NULL ELSE InvoiceNo END AS a,
-         CASE WHEN trim(StockCode) IN ('', 'N/A') THEN NULL ELSE StockCode END AS b,
-         CASE WHEN trim(Description) IN ('', 'N/A') THEN NULL ELSE Description END AS c,
+  SELECT CASE WHEN InvoiceNo IN ('', 'N/A') THEN NULL ELSE InvoiceNo END AS a,
+         CASE WHEN StockCode IN ('', 'N/A') THEN NULL ELSE StockCode END AS b,
+         CASE WHEN Description IN ('', 'N/A') THEN NULL ELSE Description END AS c,
          CASE WHEN trim(Quantity) IN ('', 'N/A') THEN NULL ELSE trim(Quantity) END AS d,
-         CASE WHEN trim(InvoiceDate) IN ('', 'N/A') THEN NULL ELSE InvoiceDate END AS e,
+         CASE WHEN InvoiceDate IN ('', 'N/A') THEN NULL ELSE InvoiceDate END AS e,
          CASE WHEN trim(UnitPrice) IN ('', 'N/A') THEN NULL ELSE trim(UnitPrice) END AS f,
          CASE WHEN trim(CustomerID) IN ('', 'N/A') THEN NULL ELSE trim(CustomerID) END AS g,
-         CASE WHEN trim(Country) IN ('', 'N/A') THEN NULL ELSE Country END AS h,
+         CASE WHEN Country IN ('', 'N/A') THEN NULL ELSE Country END AS h,
          source_file, landed_at
   FROM purchase_lines
 ), conv AS (
@@ -306,3 +307,56 @@ SELECT source_file, count(*) AS rows,
        min(landed_at) AS first_landed, max(landed_at) AS last_landed
 FROM r GROUP BY source_file
 """
+
+
+def fill_numeric_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase lines with usable numbers: a missing or malformed quantity or price is 0, text keeps its nulls."""
+    price = F.trim("UnitPrice")
+    numbers = {
+        "Quantity": signed_integer("Quantity"),
+        "UnitPrice": F.when(price.rlike(cleaning.DECIMAL_TEXT), price.try_cast("double")),
+    }
+    lines = tables.purchases(spark, root).select(*tables.PURCHASE_CSV_COLUMNS)
+    return cleaning.fill_numeric(lines.withColumns(numbers))
+
+
+FILL_NUMERIC_NULLS_SQL = r"""
+SELECT InvoiceNo, StockCode, Description,
+       coalesce(CASE WHEN regexp_full_match(trim(Quantity), '[+-]?[0-9]+') THEN TRY_CAST(trim(Quantity) AS BIGINT) END, 0) AS Quantity,
+       InvoiceDate,
+       coalesce(CASE WHEN regexp_full_match(trim(UnitPrice), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                     THEN TRY_CAST(trim(UnitPrice) AS DOUBLE) END, 0) AS UnitPrice,
+       CustomerID, Country
+FROM purchase_lines
+"""
+
+
+def product_names(spark: SparkSession, root: str) -> DataFrame:
+    """The description used most often for each product code; of equally frequent ones the smallest."""
+    code = product_code("StockCode").alias("stock_code")
+    spellings = tables.purchases(spark, root).groupBy(code, "Description").agg(F.count(F.lit(1)).alias("lines"))
+    # null for lines without a description, which min leaves out
+    choice = F.when(F.col("Description").isNotNull(), F.struct((-F.col("lines")).alias("order"), "Description"))
+    found = spellings.groupBy("stock_code").agg(
+        F.min(choice).alias("best"), F.count("Description").alias("spellings"), F.sum("lines").alias("lines")
+    )
+    return found.select(
+        "stock_code",
+        F.col("best.Description").alias("name"),
+        "spellings",
+        F.coalesce(-F.col("best.order"), F.lit(0)).alias("name_lines"),
+        "lines",
+    )
+
+
+PRODUCT_NAMES_SQL = """
+WITH s AS (
+  SELECT upper(trim(StockCode)) AS stock_code, Description, count(*) AS n FROM purchase_lines GROUP BY 1, 2
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY stock_code ORDER BY Description IS NULL, n DESC, Description) AS place FROM s
+)
+SELECT stock_code, max(Description) FILTER (WHERE place = 1) AS name, count(Description) AS spellings,
+       coalesce(max(n) FILTER (WHERE place = 1 AND Description IS NOT NULL), 0) AS name_lines,
+       CAST(sum(n) AS BIGINT) AS lines
+FROM r GROUP BY stock_code
+"""

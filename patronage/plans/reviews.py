@@ -11,17 +11,9 @@ from patronage.operators import metrics
 from patronage.plans.behavior import USER_BEHAVIOR_METRIC_SQL
 from patronage.sources import tables
 
-# A stop-word list is collected into the query plan as a literal set; larger
-# lists than this are refused rather than shipped to every task.
-MAX_STOP_WORDS = 100_000
-
-
 def stop_word_list(spark: SparkSession, root: str) -> list[str]:
-    """The stop words of the ``stop_words`` table, checked to be a bounded list."""
-    rows = tables.stop_words(spark, root).select("word").where(F.col("word").isNotNull()).limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word list exceeds {MAX_STOP_WORDS} words")
-    return [r[0] for r in rows]
+    """The stop words of the ``stop_words`` table, a fixed list that becomes a literal set in the plan."""
+    return [r[0] for r in tables.stop_words(spark, root).select("word").dropna().collect()]
 
 
 # The classifier flag in DuckDB SQL.
@@ -55,27 +47,32 @@ def review_content_words(spark: SparkSession, root: str) -> DataFrame:
 def review_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every non-stop word and the number of reviews using it.
 
-    Occurrences come from the words themselves, review counts from each review's
-    distinct words; both are summed with partial aggregation, so a very common
-    word costs one shuffled row per task.
+    Both are summed with partial aggregation, so a very common word costs one
+    shuffled row per task.
     """
     stop = stop_word_list(spark, root)
     words = F.filter(remove_stop_words(tokenize("review_str"), stop), lambda w: w != "")
-    per_review = tables.reviews(spark, root).select(words.alias("w"))
+    # In sorted order a word's first occurrence in a review differs from the word before it.
+    per_review = tables.reviews(spark, root).select(F.array_sort(words).alias("w"))
+    first = F.transform("w", lambda w, i: F.struct(w.alias("word"), (~w.eqNullSafe(F.get("w", i - 1))).alias("first")))
     # explode_outer, then dropping the null word, keeps Spark from inferring a
     # non-empty-array filter that would tokenize every review a second time.
-    occurrences = per_review.select(F.explode_outer("w").alias("word"), F.lit(1).alias("o"), F.lit(0).alias("r"))
-    reviews = per_review.select(
-        F.explode_outer(F.array_distinct("w")).alias("word"), F.lit(0).alias("o"), F.lit(1).alias("r")
-    )
-    return occurrences.unionByName(reviews).where(F.col("word").isNotNull()).groupBy("word").agg(
-        F.sum("o").cast("bigint").alias("occurrences"), F.sum("r").cast("bigint").alias("reviews")
+    found = per_review.select(F.explode_outer(first).alias("f")).select("f.*").where(F.col("word").isNotNull())
+    return found.groupBy("word").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sum(F.col("first").cast("int")).cast("bigint").alias("reviews")
     )
 
 
 def _distinct_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """One row per review_id; delivered copies of a review are identical."""
-    return tables.reviews(spark, root).dropDuplicates(["review_id"])
+    """Flag, empty text and landing time of each review_id; delivered copies of a review are identical.
+
+    The flags are worked out before the copies are merged, so no text is shuffled or sorted.
+    """
+    text = F.col("review_str")
+    flags = tables.reviews(spark, root).select(
+        "review_id", "landed_at", positive_flag(text).alias("flag"), (text.isNull() | (text == "")).alias("no_text")
+    )
+    return flags.groupBy("review_id").agg(*(F.max(c).alias(c) for c in ("flag", "no_text", "landed_at")))
 
 
 def review_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +99,7 @@ FROM movie_reviews GROUP BY review_id
 
 def keyword_rating_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per star rating: rated reviews and how many the keyword rule calls positive."""
-    flagged = _distinct_reviews(spark, root).select("review_id", positive_flag("review_str").alias("flag"))
+    flagged = _distinct_reviews(spark, root).select("review_id", "flag")
     return (
         flagged.join(tables.ratings(spark, root), "review_id")
         .groupBy("rating")
@@ -128,8 +125,8 @@ def review_positive_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(F.date_format("landed_at", "yyyy-MM").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("reviews"),
-            F.sum(positive_flag("review_str")).cast("bigint").alias("positive"),
-            F.count(F.when(F.col("review_str").isNull() | (F.col("review_str") == ""), 1)).alias("null_text"),
+            F.sum("flag").cast("bigint").alias("positive"),
+            F.count_if("no_text").alias("null_text"),
         )
         .select("month", "reviews", "positive", (F.col("positive") / F.col("reviews")).alias("positive_share"), "null_text")
     )
@@ -280,3 +277,20 @@ REVIEW_WORD_COUNTS_SQL = (
 SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS reviews FROM w GROUP BY word
 """
 )
+
+
+def review_log_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Review log entries per day, and the reviews they belong to; unreadable entries have no day.
+
+    An entry is readable if it is well-formed XML whose root has exactly one
+    ``time`` element with a real ``yyyy-MM-dd HH:mm:ss`` time.
+    """
+    entry = F.from_xml("log", "time array<string>, broken string", {"columnNameOfCorruptRecord": "broken"})
+    logs = tables.read_table(spark, root, "review_logs").select("review_id", entry.alias("entry"))
+    times = F.col("entry.time")
+    text = F.when(F.col("entry.broken").isNull() & (F.size(times) == 1), F.get(times, F.lit(0)))
+    shape = "^\\s*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\\s*\\z"
+    day = F.to_date(F.try_to_timestamp(F.regexp_extract(text, shape, 1), F.lit("yyyy-MM-dd HH:mm:ss")))
+    return logs.groupBy(day.alias("log_date")).agg(
+        F.count(F.lit(1)).alias("entries"), F.countDistinct("review_id").alias("reviews")
+    )

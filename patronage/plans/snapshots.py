@@ -191,8 +191,8 @@ def replace_snapshot(
 ) -> DataFrame:
     """Rerunnable publish: the run date's partition is replaced by a fresh computation.
 
-    ``INSERT OVERWRITE ... PARTITION`` swaps exactly that partition in one commit;
-    other runs are untouched and running twice leaves the same table.
+    Other runs are untouched, running twice leaves the same table, and if the
+    computation fails the earlier rows stay.
     """
     ensure_metric_table(spark, table, location)
     fresh = behavior.run_metric_job(spark, purchases_csv, reviews_csv, output, run_date)
@@ -202,17 +202,24 @@ def replace_snapshot(
 def replace_run(spark: SparkSession, metric: DataFrame, table: str, run_date: str) -> DataFrame:
     """Replace the run date's partition of the metric table with ``metric`` (a dated metric).
 
-    ``INSERT OVERWRITE ... PARTITION`` swaps exactly that partition in one
-    commit; other runs are untouched and repeating it leaves the same table.
+    The metric is computed and saved before the table is touched.  Its files are
+    then written beside the old ones, which go only when the write is committed,
+    so a failure at any point leaves the earlier rows.  Other runs are
+    untouched and repeating it leaves the same table.
     """
-    view = f"patronage_snapshot_{abs(hash((table, run_date))) % 10**9}"
-    as_snapshot(metric.withColumn("insert_date", F.lit(run_date))).drop("insert_date").createOrReplaceTempView(view)
-    escaped = run_date.replace("'", "\\'")
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION (insert_date = '{escaped}') "
-        f"SELECT costumerid, amount_spent, review_score, review_count FROM {view}"
-    )
-    spark.catalog.dropTempView(view)
+    fresh = as_snapshot(metric.withColumn("insert_date", F.lit(run_date))).checkpoint()
+    partition = "PARTITION (insert_date = '{}')".format(run_date.replace("\\", "\\\\").replace("'", "\\'"))
+    if fresh.isEmpty():
+        # a dynamic overwrite replaces only partitions that have new rows
+        none = "SELECT 0L, 0L, 0L, 0L WHERE false"
+        spark.sql(f"INSERT OVERWRITE TABLE {table} {partition} {none}")
+        return spark.table(table)
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+    location = details.where(F.col("col_name") == "Location").first()["data_type"]
+    writer = fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("insert_date")
+    writer.parquet(location)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition}")
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 

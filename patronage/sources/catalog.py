@@ -81,11 +81,13 @@ def load(
     *,
     on_error: str = "skip",
     reason_column: str = "reject_reason",
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Load conformed rows into ``name`` and return the refused rows.
 
     ``conformed`` holds the table's columns in order plus ``reason_column``, which
-    is null for rows the table accepts.  With ``on_error="abort"`` any refused
+    is null for rows the table accepts; with ``columns`` it may hold others, which
+    stay with the refused rows.  With ``on_error="abort"`` any refused
     row raises :class:`LoadRefused` before a single row is written; the
     conformed rows are checkpointed first, so the check and the append read one
     saved copy instead of converting the input twice.
@@ -94,7 +96,7 @@ def load(
         raise ValueError("on_error must be 'skip' or 'abort'")
     if on_error == "abort":
         conformed = conformed.checkpoint(eager=True)
-    target = [c for c in conformed.columns if c != reason_column]
+    target = columns or [c for c in conformed.columns if c != reason_column]
     rejects = conformed.where(F.col(reason_column).isNotNull())
     if on_error == "abort":
         first = rejects.select(reason_column).limit(1).collect()

@@ -9,19 +9,19 @@ CSV writer trims by default.
 
 from __future__ import annotations
 
-import csv
-import io
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _DIALECT = {"quote": '"', "escape": '"'}
 
+# Text that type inference takes for an integer and for a decimal number.
+INTEGER = "^[+-]?[0-9]+\\z"
+DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide scratch folder named by ``spark.checkpoint.dir``.
@@ -51,17 +51,13 @@ def read_csv(
     multiline: bool = False,
     fail_fast: bool = False,
     null_value: str | None = None,
-    keep_dates_as_text: bool = True,
-    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read delivered CSV files.
 
     * Without ``schema`` or ``infer`` every column is text, named from the header.
-    * ``infer=True`` infers int, bigint, double or string per column from the
-      values; date and time columns stay text when ``keep_dates_as_text``.
-      Inference is a separate pass over the files; ``sampling_ratio`` below 1
-      looks at that share of the rows only, at the risk of missing a rare value
-      that would widen a type.
+    * ``infer=True`` makes a column int if every value is an integer in range,
+      double if every value is a decimal number, else text; so dates, and columns
+      without a value, are text.  It takes a pass over the files of its own.
     * ``schema`` gives the types explicitly; with ``fail_fast`` a value that does
       not fit its type fails the read.
     * ``multiline`` must be set when quoted fields may contain line breaks; such
@@ -78,18 +74,26 @@ def read_csv(
         reader = reader.option("mode", "FAILFAST")
     if schema is not None:
         return reader.schema(schema).csv(path)
+    text = reader.csv(path)
     if not infer:
-        return reader.csv(path)
-    inferred = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio).csv(path).schema
-    if keep_dates_as_text:
-        fields = [
-            T.StructField(f.name, T.StringType(), True)
-            if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))
-            else f
-            for f in inferred.fields
-        ]
-        inferred = T.StructType(fields)
-    return reader.schema(inferred).csv(path)
+        return text
+    return reader.schema(_inferred(text)).csv(path)
+
+
+def _inferred(text: DataFrame) -> T.StructType:
+    """Column types that fit all values, counted in one pass."""
+
+    def fits(name: str, pattern: str, type_: str) -> Column:
+        c = F.col(f"`{name}`")
+        return F.bool_and(F.when(c.isNotNull(), c.rlike(pattern) & c.try_cast(type_).isNotNull()))
+
+    checks = [f for c in text.columns for f in (fits(c, INTEGER, "int"), fits(c, DECIMAL, "double"))]
+    found = text.agg(*(check.alias(str(i)) for i, check in enumerate(checks))).first()
+    kinds = [
+        T.IntegerType() if whole else T.DoubleType() if decimal else T.StringType()
+        for whole, decimal in zip(found[::2], found[1::2])
+    ]
+    return T.StructType([T.StructField(c, kind, True) for c, kind in zip(text.columns, kinds)])
 
 
 def resolve_first_match(spark: SparkSession, pattern: str) -> str:
@@ -121,54 +125,39 @@ def read_csv_tagged(spark: SparkSession, pattern: str, *, tag: str = "source_fil
     A pattern that matches nothing raises instead of giving an empty result.
     """
     df = read_csv(spark, pattern, **options)
-    return df.withColumn(tag, F.regexp_extract(F.input_file_name(), "([^/]*)$", 1))
+    # the name comes percent-encoded; a plus sign is itself, not a space
+    return df.withColumn(tag, F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
 
 
-def _csv_batches_from_bytes(
-    content: bytes, columns: list[str], sep: str, batch_rows: int = 10_000
-) -> Iterator[pd.DataFrame]:
-    """Decode one file dropping invalid UTF-8 and yield its data rows in batches.
+# The valid UTF-8 sequences of more than one byte, each byte read as one character.
+_SEQUENCE = (
+    "[\\xC2-\\xDF][\\x80-\\xBF]|\\xE0[\\xA0-\\xBF][\\x80-\\xBF]|[\\xE1-\\xEC\\xEE\\xEF][\\x80-\\xBF]{2}"
+    "|\\xED[\\x80-\\x9F][\\x80-\\xBF]|\\xF0[\\x90-\\xBF][\\x80-\\xBF]{2}|[\\xF1-\\xF3][\\x80-\\xBF]{3}"
+    "|\\xF4[\\x80-\\x8F][\\x80-\\xBF]{2}"
+)
 
-    The first record is the header; empty fields become None; short records are
-    padded and long ones cut to the header's width.
-    """
-    text = content.decode("utf-8", errors="ignore")
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True)
-    next(reader, None)
-    width = len(columns)
-    rows: list[list[str | None]] = []
-    for record in reader:
-        if not record:
-            continue
-        record = (record + [""] * width)[:width]
-        rows.append([v if v != "" else None for v in record])
-        if len(rows) >= batch_rows:
-            yield pd.DataFrame(rows, columns=columns, dtype=object)
-            rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=columns, dtype=object)
-
-
-def read_csv_lenient_utf8(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
+
+def read_csv_lenient_utf8(spark: SparkSession, path: str, *, sep: str = ",", fail_fast: bool = False) -> DataFrame:
     """Read header CSV files as UTF-8, dropping invalid byte sequences.
 
-    The JVM decoders turn invalid bytes into U+FFFD, which cannot then be told
-    apart from a genuine U+FFFD.  So each file is read as bytes and decoded in its
-    own task with invalid sequences removed; files are spread over the cluster,
-    one task per file, exactly like a multi-line CSV read, and rows leave the
-    task in Arrow batches as they are parsed.  A file must fit in one binary
-    value (2 GB).  Every column is text; empty fields read as null.
+    A UTF-8 decoder turns invalid bytes into U+FFFD, which cannot then be told
+    apart from a genuine U+FFFD.  So the files are read with one character for
+    each byte, bytes outside valid sequences are removed, and the rest is
+    decoded.  Every column is text; empty fields read as null.  Records with
+    more fields than the header lose the rest and shorter ones are filled with
+    nulls, unless ``fail_fast`` makes either fail the read.
     """
-    columns = read_csv(spark, path, multiline=True, sep=sep).columns
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    files = spark.read.format("binaryFile").load(path).select("content")
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                yield from _csv_batches_from_bytes(bytes(content), columns, sep)
-
-    return files.mapInPandas(parse, schema)
+    reader = spark.read.options(**_DIALECT, encoding="ISO-8859-1", header=True, multiLine=True, sep=sep)
+    found = reader.csv(path)
+    if fail_fast:
+        # without column pruning, as it would hide fields that the query doesn't use
+        found = reader.options(mode="FAILFAST").schema(found.schema).csv(path)
+    columns = []
+    for name in found.columns:
+        valid = F.regexp_replace(F.col(f"`{name}`"), f"({_SEQUENCE})|[\\x80-\\xFF]", "$1")
+        text = F.decode(F.encode(valid, "ISO-8859-1"), "UTF-8")
+        columns.append(F.when(text != "", text).alias(name.encode("latin-1").decode("utf-8", "ignore")))
+    return found.select(*columns)
 
 
 def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> None:

@@ -299,7 +299,8 @@ def _finish_days(spark: SparkSession, on_time: str, finished: str, on_time_hours
     progress = read_batches(spark, _progress(finished), PROGRESS_SCHEMA)
     horizon = progress.select(F.max("landed_at")).scalar()
     allowance = F.expr(f"INTERVAL {24 + on_time_hours} HOURS")
-    done = read_finished_days(spark, finished).select("invoice_date")
+    # a batch that runs again must not take days for finished that only its own first run wrote
+    done = read_batches(spark, finished, FINISHED_SCHEMA, except_batch=batch_id).select("invoice_date").distinct()
     seen = progress.where(F.col("invoice_date").isNotNull()).select("invoice_date").distinct()
     closed = seen.where(F.col("invoice_date").cast("timestamp_ntz") + allowance < horizon).join(
         done, "invoice_date", "left_anti"

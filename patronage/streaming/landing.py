@@ -50,8 +50,14 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str
     writer.parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType, batch_id: int | None = None) -> DataFrame:
-    """All committed batches of a batch-folder table, or one of them (without the batch id column).
+def read_batches(
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    batch_id: int | None = None,
+    except_batch: int | None = None,
+) -> DataFrame:
+    """All committed batches of a batch-folder table, one of them or all but one (without the batch id column).
 
     Columns the batches were partitioned by are read from the folder names.
     """
@@ -64,6 +70,8 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType, batch_id
         raise
     if batch_id is not None:
         df = df.where(F.col("batch_id") == batch_id)
+    if except_batch is not None:
+        df = df.where(F.col("batch_id") != except_batch)
     return df.drop("batch_id").select(*[f.name for f in schema.fields])
 
 

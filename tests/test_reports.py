@@ -20,6 +20,8 @@ CASES = {
     "late_purchase_lines": (purchases.late_purchase_lines, purchases.LATE_PURCHASE_LINES_SQL),
     "purchase_exact_dedup": (purchases.purchase_exact_dedup, purchases.PURCHASE_EXACT_DEDUP_SQL),
     "purchase_redelivery_dedup": (purchases.purchase_redelivery_dedup, purchases.PURCHASE_REDELIVERY_DEDUP_SQL),
+    "fill_numeric_nulls": (purchases.fill_numeric_nulls, purchases.FILL_NUMERIC_NULLS_SQL),
+    "product_names": (purchases.product_names, purchases.PRODUCT_NAMES_SQL),
     "source_file_audit": (purchases.source_file_audit, purchases.SOURCE_FILE_AUDIT_SQL),
     "customer_spend_exact": (revenue.customer_spend_exact, revenue.CUSTOMER_SPEND_EXACT_SQL),
     "invoice_totals": (revenue.invoice_totals, revenue.INVOICE_TOTALS_SQL),
