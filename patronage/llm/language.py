@@ -98,7 +98,8 @@ def learn_languages(docs: DataFrame, *, text: str = "text", language: str = "lan
     ).where(F.col("language").isNotNull())
     sizes = named.groupBy("language").count()
     drawn = F.pmod("draw", F.lit(1_000_000)) < F.lit(1_000_000 * SAMPLE_DOCS) / F.col("count")
-    counted = named.join(sizes, "language").where(drawn).select("language", "body")
+    # one row for each language, so that no text is moved to draw the sample
+    counted = named.join(F.broadcast(sizes), "language").where(drawn).select("language", "body")
     counted = counted.mapInArrow(_count_sequences, "language string, code int, count long")
     counted = counted.groupBy("language", "code").agg(F.sum("count").alias("count"))
     order = Window.partitionBy("language").orderBy(F.desc("count"), "code")
