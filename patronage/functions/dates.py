@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # day and hour and exactly two for minutes.
 INVOICE_TIME = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\\z"
 
+# A date and time written exactly as yyyy-MM-dd HH:mm:ss.
+ISO_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\\z"
+
 # A calendar date written exactly as yyyy-MM-dd.
 ISO_DATE = "^([0-9]{4})-([0-9]{2})-([0-9]{2})\\z"
 
@@ -37,6 +40,13 @@ def parse_invoice_time(text: Column | str) -> Column:
     )
 
 
+def parse_iso_time(text: Column | str) -> Column:
+    """Text exactly ``yyyy-MM-dd HH:mm:ss`` naming a real time, as a ``timestamp_ntz``; else null."""
+    t = _col(text)
+    parts = F.split(t, "[- :]")
+    return F.when(t.rlike(ISO_TIME), F.try_make_timestamp_ntz(*(F.get(parts, i).cast("int") for i in range(6))))
+
+
 def parse_iso_date(text: Column | str) -> Column:
     """Text exactly ``yyyy-MM-dd`` naming a real calendar date, as a date; else null."""
     t = _col(text)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.dates import parse_iso_time
 from patronage.functions.numbers import customer_key_normal_form
 from patronage.functions.text import positive_flag, remove_stop_words, tokenize
 from patronage.operators import metrics
 from patronage.plans.behavior import USER_BEHAVIOR_METRIC_SQL
 from patronage.sources import tables
 
+
 def stop_word_list(spark: SparkSession, root: str) -> list[str]:
     """The stop words of the ``stop_words`` table, a fixed list that becomes a literal set in the plan."""
     return [r[0] for r in tables.stop_words(spark, root).select("word").dropna().collect()]
@@ -279,18 +281,56 @@ SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS reviews FROM w GROU
 )
 
 
+LOG_FIELDS = ["time", "device", "os", "region", "ip"]
+
+
+def log_entry(log: str) -> Column:
+    """The fields of a review log entry, an XML document, as a struct of texts without space around them.
+
+    A field is null if its element is missing, empty or repeated, and all are
+    null if the document isn't well-formed.
+    """
+    schema = ", ".join(f"{name} array<string>" for name in LOG_FIELDS)
+    entry = F.from_xml(log, f"{schema}, broken string", {"columnNameOfCorruptRecord": "broken"})
+
+    def text(found: Column, name: str) -> Column:
+        once = found["broken"].isNull() & (F.size(found[name]) == 1)
+        value = F.regexp_replace(F.get(found[name], F.lit(0)), "^\\s+|\\s+\\z", "")
+        return F.when(once & (value != ""), value).alias(name)
+
+    # through a one-element array, so the document is read once for all fields
+    return F.transform(F.array(entry), lambda found: F.struct(*(text(found, name) for name in LOG_FIELDS)))[0]
+
+
 def review_log_summary(spark: SparkSession, root: str) -> DataFrame:
     """Review log entries per day, and the reviews they belong to; unreadable entries have no day.
 
     An entry is readable if it is well-formed XML whose root has exactly one
     ``time`` element with a real ``yyyy-MM-dd HH:mm:ss`` time.
     """
-    entry = F.from_xml("log", "time array<string>, broken string", {"columnNameOfCorruptRecord": "broken"})
-    logs = tables.read_table(spark, root, "review_logs").select("review_id", entry.alias("entry"))
-    times = F.col("entry.time")
-    text = F.when(F.col("entry.broken").isNull() & (F.size(times) == 1), F.get(times, F.lit(0)))
-    shape = "^\\s*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\\s*\\z"
-    day = F.to_date(F.try_to_timestamp(F.regexp_extract(text, shape, 1), F.lit("yyyy-MM-dd HH:mm:ss")))
-    return logs.groupBy(day.alias("log_date")).agg(
+    logs = tables.read_table(spark, root, "review_logs").select("review_id", log_entry("log").alias("entry"))
+    return logs.groupBy(F.to_date(parse_iso_time("entry.time")).alias("log_date")).agg(
         F.count(F.lit(1)).alias("entries"), F.countDistinct("review_id").alias("reviews")
     )
+
+
+def classify_logged_reviews(spark: SparkSession, root: str, run_date: str = "2021-11-30") -> DataFrame:
+    """Every review log entry with its review's author and 0/1 flag, stamped with the run date.
+
+    Log entries keep their copies; delivered copies of a review don't multiply
+    them.  Entries of reviews that were never delivered have no author and flag.
+    """
+    flagged = tables.reviews(spark, root).select("review_id", "cid", positive_flag("review_str").alias("positive_review"))
+    review = flagged.groupBy("review_id").agg(F.max(F.struct("cid", "positive_review")).alias("review"))
+    logs = tables.read_table(spark, root, "review_logs").select("review_id", log_entry("log").alias("entry"))
+    return logs.join(review, "review_id", "left").select(
+        "review_id",
+        "review.cid",
+        "review.positive_review",
+        parse_iso_time("entry.time").alias("logged_at"),
+        "entry.device",
+        "entry.os",
+        "entry.region",
+        "entry.ip",
+        F.lit(run_date).alias("insert_date"),
+    )

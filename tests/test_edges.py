@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import Counter
+from datetime import datetime
 from xml.etree import ElementTree
 
 import pytest
@@ -131,14 +133,45 @@ def test_review_log_days_equal_an_xml_parser(spark, small):
 
 
 def one_day(value):
-    from datetime import datetime
+    time = one_time(value)
+    return time and time.date()
 
+
+def one_time(value):
     try:
-        return datetime.strptime(value, "%Y-%m-%d %H:%M:%S").date() if len(value) == 19 else None
+        return datetime.strptime(value or "", "%Y-%m-%d %H:%M:%S") if len(value or "") == 19 else None
     except ValueError:
         return None
 
 
+def test_logged_reviews_equal_an_xml_parser(spark, small):
+    known = {r.review_id: r for r in tables.reviews(spark, small).collect()}
+    expected = Counter()
+    for r in tables.read_table(spark, small, "review_logs").collect():
+        fields = dict.fromkeys(reviews.LOG_FIELDS)
+        try:
+            root = ElementTree.fromstring(r.log or "")
+            for name in fields:
+                found = root.findall(name)
+                fields[name] = ((found[0].text or "").strip() or None) if len(found) == 1 else None
+        except ElementTree.ParseError:
+            pass
+        review = known.get(r.review_id)
+        flag = review and int("good" in re.split("[ \t\n\v\f\r]", (review.review_str or "").lower()))
+        author = review and review.cid
+        place = (fields[name] for name in ("device", "os", "region", "ip"))
+        expected[(r.review_id, author, flag, one_time(fields["time"]), *place, "2021-11-30")] += 1
+    assert Counter(map(tuple, reviews.classify_logged_reviews(spark, small).collect())) == expected
+
+
+def test_log_fields(spark):
+    # log entries made up for the test
+    read = lambda log: tuple(one(spark, log, reviews.log_entry("x")))
+    assert read("<l><os> A &amp; B </os><time/><ip>1</ip><ip>2</ip></l>") == (None, None, "A & B", None, None)
+    assert read("<l><device/><device>x</device><os>y</os><extra><ip>1</ip></extra></l>") == (None, None, "y", None, None)
+    assert read("<l><os>A & B</os></l>") == read("<l><os>A") == read("") == read(None) == (None,) * 5
+
+
 def test_finished_days_survive_a_repeated_batch(spark, tmp_path):
     finished, on_time = str(tmp_path / "finished"), str(tmp_path / "lines")
     lines = "select date'2021-01-01' invoice_date, '1' InvoiceNo, cast(2 as decimal(38,6)) amount, timestamp_ntz'{}' landed_at"

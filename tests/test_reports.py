@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from patronage.plans import behavior, prices, purchases, revenue, reviews, snapshots
+from patronage.plans import behavior, history, prices, purchases, returns, revenue, reviews, snapshots
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -32,6 +32,8 @@ CASES = {
     "top_customers_by_spend": (revenue.top_customers_by_spend, revenue.TOP_CUSTOMERS_BY_SPEND_SQL),
     "top_stock_codes_by_quantity": (revenue.top_stock_codes_by_quantity, revenue.TOP_STOCK_CODES_BY_QUANTITY_SQL),
     "customer_returns": (revenue.customer_returns, revenue.CUSTOMER_RETURNS_SQL),
+    "match_returns_to_purchases": (returns.match_returns_to_purchases, returns.MATCH_RETURNS_TO_PURCHASES_SQL),
+    "metric_backfill": (history.metric_backfill, history.METRIC_BACKFILL_SQL),
     "rfm_scores": (revenue.rfm_scores, revenue.RFM_SCORES_SQL),
     "customer_cohort_retention": (revenue.customer_cohort_retention, revenue.CUSTOMER_COHORT_RETENTION_SQL),
     "review_stats": (reviews.review_stats, reviews.REVIEW_STATS_SQL),
