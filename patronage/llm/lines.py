@@ -3,7 +3,8 @@
 Every long line is hashed to 128 bits and counted once for each document that
 has it.  The repeated lines become an index of compact arrays behind a minimal
 perfect hash, built shard by shard in tasks.  Documents then look their own
-lines up in the arrays, so no line is joined with any document.
+lines up in the arrays, so no line is joined with any document.  Tasks hold a
+small index whole; the digests of the lines travel to the shards of a large one.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from patronage.sources import tables
 
 #: Lines in one shard of the index, which takes about 25 bytes for each.
 SHARD_LINES = 1_000_000
-#: Shards that tasks hold at once.  A larger index is applied in several passes over the documents.
+#: Shards up to which every task holds the whole index.
 SHARDS_AT_ONCE = 8
+#: Lines that one task looks up in a shard, about; shards with more are copied to several tasks.
+LOOKED_UP = 4_000_000
 
 _BLANK = b" \t\n\r\x0b\x0c"
 _NO_ID = -(2**63)
@@ -96,16 +99,16 @@ def _build(lines: pd.DataFrame) -> pd.DataFrame:
 
 
 def _marker(shared: Broadcast[dict[int, list[LineIndex]]], shards: int, min_chars: int):
-    """Numbers of the lines to drop, added to those found by earlier passes."""
+    """Numbers of the lines to drop from each text."""
 
     @F.arrow_udf("array<int>")
-    def mark(ids: pa.Array, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    def mark(ids: pa.Array, texts: pa.Array) -> pa.Array:
         places, digests = [], []
         for row, body in enumerate(texts.to_pylist()):
             for number, digest in _long_keys(body, min_chars)[1].items():
                 places.append((row, number))
                 digests.append(digest)
-        drops = [list(old or ()) for old in earlier.to_pylist()]
+        drops: list[list[int]] = [[] for _ in texts]
         if places:
             at, halves = np.array(places), _halves(digests)
             owner = ids.to_numpy(zero_copy_only=False)[at[:, 0]]
@@ -121,6 +124,47 @@ def _marker(shared: Broadcast[dict[int, list[LineIndex]]], shards: int, min_char
     return mark.asNondeterministic()
 
 
+def _look_up(asked: pa.Table, index: pa.Table) -> pa.Table:
+    """Those of the asked lines that are in the shard's index and stay in another document."""
+    digests = np.column_stack([asked[half].to_numpy() for half in ("high", "low")]).view(np.uint64)
+    owner, drop = asked["owner"].to_numpy(), np.zeros(len(asked), dtype=bool)
+    for packed in index["index"].to_pylist():
+        for part in pickle.loads(packed):
+            known, last_id = part.last_ids(digests)
+            drop |= known & (last_id != owner)
+    return asked.select(["owner", "body", "line"]).filter(pa.array(drop))
+
+
+def _drops_from_shards(docs: DataFrame, indexes: DataFrame, shards: int, text: str, min_chars: int) -> DataFrame:
+    """Numbers of the lines to drop (``drops``) for each document (``owner``, ``body``) that loses any.
+
+    ``docs`` has its id in ``owner`` and a hash of its text in ``body``.
+    """
+
+    @F.arrow_udf("array<struct<line:int,high:long,low:long>>")
+    def digests(texts: pa.Array) -> pa.Array:
+        found = [_long_keys(t, min_chars)[1] for t in texts.to_pylist()]
+        halves = _halves([d for ds in found for d in ds.values()]).view(np.int64)
+        lines = pa.array([number for ds in found for number in ds], pa.int32())
+        rows = pa.StructArray.from_arrays([lines, *map(pa.array, halves.T)], ["line", "high", "low"])
+        offsets = np.concatenate(([0], np.cumsum([len(ds) for ds in found], dtype=np.int64))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), rows)
+
+    line = F.explode(digests.asNondeterministic()(utf8(text))).alias("asked")
+    asked = docs.select("owner", "body", line).select("owner", "body", "asked.*")
+    asked = asked.withColumn("shard", F.pmod("low", F.lit(shards)).cast("int")).checkpoint()
+    copies = asked.groupBy("shard").agg(F.ceil(F.count("*") / LOOKED_UP).cast("int").alias("copies"))
+    # one row for each shard
+    copies = F.broadcast(copies.checkpoint())
+    asked = asked.join(copies, "shard").withColumn("copy", F.pmod(F.xxhash64("owner", "body", "line"), "copies").cast("int"))
+    held = indexes.join(copies, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    by = ["shard", "copy"]
+    dropped = asked.drop("copies").groupBy(*by).cogroup(held.drop("copies").groupBy(*by)).applyInArrow(
+        _look_up, "owner long, body long, line int"
+    )
+    return dropped.groupBy("owner", "body").agg(F.collect_set("line").alias("drops"))
+
+
 def _remover():
     @F.arrow_udf("string")
     def remove(texts: pa.Array, drops: pa.Array) -> pa.Array:
@@ -157,16 +201,17 @@ def drop_repeated_lines(
     shards = max(1, math.ceil(lines.count() / SHARD_LINES))
     sharded = lines.withColumn("shard", F.pmod("low", F.lit(shards)).cast("int"))
     indexes = sharded.groupBy("shard").applyInPandas(_build, "shard int, index binary").checkpoint()
-    drops = F.lit(None).cast("array<int>")
-    marked = docs
-    for first in range(0, shards, SHARDS_AT_ONCE):
-        some = indexes.where(F.col("shard").between(first, first + SHARDS_AT_ONCE - 1)).toLocalIterator()
-        shared = spark.sparkContext.broadcast({r.shard: pickle.loads(r["index"]) for r in some})
-        owner = F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID))
-        marked = marked.withColumn("__drops", _marker(shared, shards, min_chars)(owner, utf8(text), drops))
-        drops = F.col("__drops")
-        if first + SHARDS_AT_ONCE < shards:
-            marked = marked.checkpoint()
+    owner = F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID))
+    if shards <= SHARDS_AT_ONCE:
+        shared = spark.sparkContext.broadcast({r.shard: pickle.loads(r["index"]) for r in indexes.toLocalIterator()})
+        marked = docs.withColumn("__drops", _marker(shared, shards, min_chars)(owner, utf8(text)))
+    else:
+        body = F.xxhash64(text)
+        asking = docs.select(owner.alias("owner"), body.alias("body"), text)
+        drops = _drops_from_shards(asking, indexes, shards, text, min_chars)
+        drops = drops.select(F.struct("owner", "body").alias("__key"), F.col("drops").alias("__found"))
+        marked = docs.join(drops, F.struct(owner.alias("owner"), body.alias("body")) == F.col("__key"), "left")
+        marked = marked.withColumn("__drops", F.coalesce("__found", F.array().cast("array<int>"))).drop("__key", "__found")
     breaks = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
     return (
         marked.withColumn(

@@ -129,6 +129,7 @@ def expected_lines(rows, min_chars, min_docs):
 def test_repeated_lines_equal_brute_force(spark, monkeypatch, shard_lines):
     monkeypatch.setattr(lines, "SHARD_LINES", shard_lines)
     monkeypatch.setattr(lines, "SHARDS_AT_ONCE", 2)
+    monkeypatch.setattr(lines, "LOOKED_UP", 3)
     texts = ["Shared Line é\nown %d\n  shared line é\t\nshort" % i for i in range(4)]
     texts += [None, "", "\n", "short\nShared line É", "another one shared\nshared line é", "another one shared"] * 2
     found = lines.drop_repeated_lines(numbered(spark, texts, extra="lines"), min_chars=8, min_docs=2).collect()
