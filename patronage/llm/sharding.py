@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from patronage.sources import tables
 
 #: Bits of the key told apart by the first count, and by each further one.
-_FIRST_BITS, _MORE_BITS = 13, 8
+_FIRST_BITS, _MORE_BITS = 16, 8
 _GROUP_BITS = 32
 
 
