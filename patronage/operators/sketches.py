@@ -1,58 +1,11 @@
-"""One-pass summaries: frequent keys and quantiles.
-
-``heavy_hitters`` is the Misra-Gries frequent-items summary, built inside each
-task over Arrow batches and merged across tasks by adding counters.  With ``k``
-counters per task the merged count of any key is at most ``n / (k + 1)`` below
-its true count and never above it, so keys holding at least ``fraction`` of all
-rows are always found while the shuffle carries at most ``k`` rows per task.
-"""
+"""One-pass summaries: frequent keys and quantiles."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_SUMMARY = T.StructType(
-    [
-        T.StructField("key", T.StringType(), True),
-        T.StructField("count", T.LongType(), False),
-        T.StructField("is_total", T.BooleanType(), False),
-    ]
-)
-
-
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        n = 0
-        for batch in batches:
-            n += len(batch)
-            raw = batch["key"].astype(object)
-            # Every real key gets a "v" prefix and null becomes "n", so no key can
-            # collide with the null marker.
-            keys = ("v" + raw.where(raw.notna(), "")).where(raw.notna(), "n")
-            merged = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(merged) > k:
-                cut = merged.nlargest(k + 1).iloc[-1]
-                merged = merged - cut
-                merged = merged[merged > 0]
-            counters = merged
-        out = pd.DataFrame(
-            {
-                "key": [None if v == "n" else v[1:] for v in counters.index],
-                "count": counters.values.astype("int64"),
-                "is_total": False,
-            }
-        )
-        total = pd.DataFrame({"key": [None], "count": [n], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarise
 
 
 def heavy_hitters(df: DataFrame, key: Column, fraction: float = 0.01, error: float = 0.001) -> DataFrame:
@@ -60,20 +13,16 @@ def heavy_hitters(df: DataFrame, key: Column, fraction: float = 0.01, error: flo
 
     Every key with at least ``fraction * n`` rows is returned; no key with fewer
     than ``(fraction - error) * n`` rows is; every estimate lies within
-    ``error * n`` below the true count.  One pass over the data.
+    ``error * n`` above the true count.  Null is a key like any other.  One pass
+    over the data, in which every task sends one summary of bounded size.
     """
-    k = math.ceil(1.0 / error)
-    summaries = df.select(key.cast("string").alias("key")).mapInPandas(_misra_gries(k), _SUMMARY)
-    # The summaries (at most k + 1 rows per task) are saved once to the shared
-    # checkpoint folder, so the data is read in a single pass although both the
-    # row total and the per-key counts are taken from them.
-    summaries = summaries.checkpoint(eager=True)
-    n = summaries.where("is_total").select(F.sum("count")).scalar()
-    return (
-        summaries.where(~F.col("is_total"))
-        .groupBy("key")
-        .agg(F.sum("count").alias("estimate"))
-        .where(F.col("estimate") >= (fraction - error) * n)
+    keys = math.ceil(1 / (fraction - error))
+    # the summary's counts are off by at most 3.5 / tracked
+    tracked = math.ceil(4 / error)
+    top = F.call_function("approx_top_k", key.cast("string"), F.lit(keys), F.lit(tracked))
+    found = df.agg(top.alias("top"), F.count("*").alias("n")).select("n", F.inline("top"))
+    return found.where(F.col("count") >= fraction * F.col("n")).select(
+        F.col("item").alias("key"), F.col("count").alias("estimate")
     )
 
 
