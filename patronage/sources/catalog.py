@@ -144,12 +144,14 @@ def jdbc_read(
     lower_bound: int | None = None,
     upper_bound: int | None = None,
     num_partitions: int | None = None,
+    predicates: list[str] | None = None,
 ) -> DataFrame:
     """Read a database table back; with ``schema`` the columns are cast to its types.
 
     With ``partition_column`` (a numeric, date or timestamp column) and its
     bounds, the read is split into ``num_partitions`` range queries run in
-    parallel instead of one query in one task.
+    parallel instead of one query in one task.  ``predicates`` are conditions in
+    the database's SQL, each read in a task of its own; every row must meet one.
     """
     props = {"preferTimestampNTZ": "true"}
     props.update(properties or {})
@@ -164,7 +166,7 @@ def jdbc_read(
             properties=props,
         )
     else:
-        df = spark.read.jdbc(url, table, properties=props)
+        df = spark.read.jdbc(url, table, predicates=predicates, properties=props)
     if schema is not None:
         lookup = {c.upper(): c for c in df.columns}
         df = df.select(*[F.col(lookup.get(f.name.upper(), f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -229,6 +229,14 @@ def test_partitioned_database_read(spark, small):
     assert back.count() == src.count()
 
 
+def test_prices_are_read_back_in_parallel(spark, odd, monkeypatch):
+    monkeypatch.setattr(etl, "ROWS_READ_AT_ONCE", 500)
+    src = tables.prices(spark, odd)
+    back = etl.database_append_prices(spark, odd)
+    assert back.rdd.getNumPartitions() > 2
+    assert back.exceptAll(src).isEmpty() and src.exceptAll(back).isEmpty()
+
+
 def test_bucketed_landing_removes_every_shuffle_from_the_metric(spark, small, tmp_path):
     from tests.conftest import norm_rows
 
