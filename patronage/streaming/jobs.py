@@ -26,6 +26,7 @@ from patronage.plans import snapshots
 from patronage.plans.reviews import FLAG_SQL
 from patronage.schemas import PURCHASES_STRICT, struct_type
 from patronage.streaming.landing import (
+    BATCH_ID,
     PURCHASE_SCHEMA,
     REVIEW_SCHEMA,
     compact_changes,
@@ -293,10 +294,10 @@ def _finish_days(spark: SparkSession, on_time: str, finished: str, on_time_hours
     file land out of order and still bring on-time lines for a finished day,
     that day's totals are written again, so the finished days always equal the
     exact totals of their on-time lines.  The days to write come from the small
-    per-batch progress records, and the on-time lines are read filtered to
-    those days, which the per-file day order lets Parquet skip to.
+    per-batch progress records, which also tell the batches that brought lines
+    for them; only those are read, filtered to the days.
     """
-    progress = read_batches(spark, _progress(finished), PROGRESS_SCHEMA)
+    progress = read_batches(spark, _progress(finished), T.StructType(PROGRESS_SCHEMA.fields + [BATCH_ID]))
     horizon = progress.select(F.max("landed_at")).scalar()
     allowance = F.expr(f"INTERVAL {24 + on_time_hours} HOURS")
     # a batch that runs again must not take days for finished that only its own first run wrote
@@ -306,7 +307,7 @@ def _finish_days(spark: SparkSession, on_time: str, finished: str, on_time_hours
         done, "invoice_date", "left_anti"
     )
     touched = (
-        read_batches(spark, _progress(finished), PROGRESS_SCHEMA, batch_id=batch_id)
+        read_batches(spark, _progress(finished), PROGRESS_SCHEMA, batches=[batch_id])
         .where(F.col("invoice_date").isNotNull())
         .select("invoice_date")
         .join(done, "invoice_date", "left_semi")
@@ -314,7 +315,9 @@ def _finish_days(spark: SparkSession, on_time: str, finished: str, on_time_hours
     days = [r[0] for r in closed.unionByName(touched).distinct().collect()]
     if not days:
         return
-    lines = read_batches(spark, on_time, DAY_LINE_SCHEMA).where(F.col("invoice_date").isin(days))
+    of_days = F.col("invoice_date").isin(days)
+    batches = [r[0] for r in progress.where(of_days).select("batch_id").distinct().collect()]
+    lines = read_batches(spark, on_time, DAY_LINE_SCHEMA, batches=batches).where(of_days)
     write_batch(_day_totals(lines).coalesce(1), finished, batch_id)
 
 

@@ -13,6 +13,8 @@ root gives every batch exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,9 @@ REVIEW_SCHEMA = T.StructType(
     + [T.StructField("landed_at", T.TimestampNTZType(), True)]
 )
 
+# The batch that a stored row came with, read from its folder's name.
+BATCH_ID = T.StructField("batch_id", T.LongType())
+
 
 def landed_stream(
     spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None
@@ -54,25 +59,27 @@ def read_batches(
     spark: SparkSession,
     table: str,
     schema: T.StructType,
-    batch_id: int | None = None,
+    batches: Iterable[int] | None = None,
     except_batch: int | None = None,
 ) -> DataFrame:
-    """All committed batches of a batch-folder table, one of them or all but one (without the batch id column).
+    """All committed batches of a batch-folder table, some of them or all but one.
+
+    The batch id is among the columns if ``schema`` names it.  Folders of other batches than ``batches`` aren't listed.
 
     Columns the batches were partitioned by are read from the folder names.
     """
     path = table.rstrip("/")
     try:
-        df = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
+        stored = [f for f in schema.fields if f.name != BATCH_ID.name] + [BATCH_ID]
+        folders = [path] if batches is None else [f"{path}/batch_id={b}" for b in batches]
+        df = spark.read.schema(T.StructType(stored)).option("basePath", path).parquet(*folders)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
         raise
-    if batch_id is not None:
-        df = df.where(F.col("batch_id") == batch_id)
     if except_batch is not None:
         df = df.where(F.col("batch_id") != except_batch)
-    return df.drop("batch_id").select(*[f.name for f in schema.fields])
+    return df.select(*[f.name for f in schema.fields])
 
 
 def _read_changes(spark: SparkSession, changes: str, schema: T.StructType, after: int | None) -> DataFrame:

@@ -185,3 +185,19 @@ def test_finished_days_survive_a_repeated_batch(spark, tmp_path):
     assert len(before) == 1
     jobs._finish_days(spark, on_time, finished, 72, 1)
     assert jobs.read_finished_days(spark, finished).collect() == before
+
+
+def test_closing_a_day_reads_only_batches_with_its_lines(spark, tmp_path):
+    finished, on_time = str(tmp_path / "finished"), tmp_path / "lines"
+    for batch, day in enumerate(("2021-01-01", "2021-02-01", "2021-03-01")):
+        line = f"select date'{day}' invoice_date, '1' InvoiceNo, cast(2 as decimal(38,6)) amount, timestamp_ntz'{day} 10:00:00' landed_at"
+        write_batch(spark.sql(line), str(on_time), batch)
+        write_batch(spark.sql(line).select("invoice_date", "landed_at"), jobs._progress(finished), batch)
+        jobs._finish_days(spark, str(on_time), finished, 72, batch)
+        # no table: reading this folder again would fail
+        if batch == 1:
+            (on_time / "batch_id=0" / "part-broken.parquet").write_text("not a table")
+    assert [str(r.invoice_date) for r in jobs.read_finished_days(spark, finished).orderBy("invoice_date").collect()] == [
+        "2021-01-01",
+        "2021-02-01",
+    ]
