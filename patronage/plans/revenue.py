@@ -302,23 +302,23 @@ FROM exact_lines WHERE customer_id IS NOT NULL AND invoice_time IS NOT NULL GROU
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Customers first buying in a month, and how many of them buy again each later month.
 
-    Lines are first reduced to distinct (customer, month) pairs, so later steps
+    Lines are first reduced to the set of months of each customer, so later steps
     work on at most one row per customer and month whatever the line volume.
     """
     active = (
         _lines(spark, root)
         .where(F.col("customer_id").isNotNull() & F.col("invoice_time").isNotNull() & ~F.col("cancelled"))
-        .select("customer_id", F.trunc(F.to_date("invoice_time"), "month").alias("month"))
-        .distinct()
-    )
-    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    counts = (
-        active.join(first, "customer_id")
-        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset"))
-        .agg(F.count(F.lit(1)).alias("active"))
+        .groupBy("customer_id")
+        .agg(F.collect_set(F.trunc(F.to_date("invoice_time"), "month")).alias("months"))
+        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     )
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return counts.join(sizes, "cohort_month").select(
+    counts = active.groupBy(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset")
+    ).agg(F.count(F.lit(1)).alias("active"))
+    # everyone is active in the first month of their cohort
+    cohort = Window.partitionBy("cohort_month")
+    sizes = counts.withColumn("cohort_size", F.max(F.when(F.col("month_offset") == 0, F.col("active"))).over(cohort))
+    return sizes.select(
         F.date_format("cohort_month", "yyyy-MM").alias("cohort"),
         "month_offset",
         "active",
