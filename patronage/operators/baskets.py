@@ -35,8 +35,10 @@ def frequent_itemsets(baskets_df: DataFrame, min_support: float, partitions: int
     Returns ``items`` (sorted), ``size``, ``baskets`` and ``support``.  The
     threshold is applied exactly (``baskets >= min_support * N``); FP-Growth is
     run with a hair lower support so floating-point rounding never drops a set
-    that sits exactly on the threshold.
+    that sits exactly on the threshold.  The baskets are saved once, as
+    FP-Growth reads them several times.
     """
+    baskets_df = baskets_df.checkpoint()
     n = baskets_df.select(F.count(F.lit(1))).scalar()
     fp = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - 1e-9), 0.0), minConfidence=1.0)
     if partitions:
@@ -59,8 +61,9 @@ def frequent_pairs(baskets_df: DataFrame, min_support: float) -> DataFrame:
     total product occurrences / (min_support * N) of them).  The second pass
     pairs, inside each basket, only its frequent products, and counts the pairs
     with partial aggregation.  Returns ``code_a`` < ``code_b``, ``invoices`` and
-    ``support``.
+    ``support``.  The baskets are saved once and read by both passes.
     """
+    baskets_df = baskets_df.checkpoint()
     n = baskets_df.select(F.count(F.lit(1))).scalar()
     threshold = F.lit(min_support) * n
     member = baskets_df.select("InvoiceNo", F.explode("items").alias("item"))

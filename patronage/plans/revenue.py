@@ -78,17 +78,22 @@ FROM exact_lines GROUP BY InvoiceNo
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue, lines, invoices and customers per invoice day; cancellations net off."""
-    return (
+    """Revenue, lines, invoices and customers per invoice day; cancellations net off.
+
+    Lines are added up per invoice and customer first, so that counting distinct
+    ones works on a row for each invoice instead of each line.
+    """
+    invoices = (
         _lines(spark, root)
         .where(F.col("invoice_time").isNotNull())
-        .groupBy(F.to_date("invoice_time").alias("invoice_date"))
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.countDistinct("InvoiceNo").alias("invoices"),
-            money(F.sum("amount")).alias("revenue"),
-            F.countDistinct("customer_id").alias("customers"),
-        )
+        .groupBy(F.to_date("invoice_time").alias("invoice_date"), "InvoiceNo", "customer_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
+    )
+    return invoices.groupBy("invoice_date").agg(
+        F.sum("lines").alias("lines"),
+        F.countDistinct("InvoiceNo").alias("invoices"),
+        money(F.sum("amount")).alias("revenue"),
+        F.countDistinct("customer_id").alias("customers"),
     )
 
 
