@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.components import component_roots
@@ -136,47 +136,65 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return by_key.mapInArrow(link, "a long, b long").distinct()
 
 
+def _fingerprints(text: str, shingle: int) -> Column:
+    @F.arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array([simhash(t, shingle) for t in texts.to_pylist()], pa.int64())
+
+    return fingerprint(utf8(text))
+
+
 def near_duplicates(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, max_bits: int = 4
 ) -> DataFrame:
     """Group documents whose fingerprints are linked through near ones.
 
-    Returns one row for each document: its id, ``fingerprint`` (long) and
-    ``component_id``, the smallest id in its group.  Null, empty and blank
-    texts have fingerprint 0 and are linked like any other.  Repeated ids give
-    repeated rows.  Null ids take part, and a group without any id has a null
-    ``component_id``.
+    Returns one row for each document: its id, ``fingerprint`` (long),
+    ``component_id``, the smallest id in its group, and ``component_print``,
+    the smallest fingerprint in it, which no other group has.  Null, empty and
+    blank texts have fingerprint 0 and are linked like any other.  Repeated ids
+    give repeated rows.  Null ids take part, and a group without any id has a
+    null ``component_id``.
     """
-
-    @F.arrow_udf("long")
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array([simhash(t, shingle) for t in texts.to_pylist()], pa.int64())
-
-    marked = docs.select(F.col(doc_id).alias("id"), fingerprint(utf8(text)).alias("print")).checkpoint()
+    marked = docs.select(F.col(doc_id).alias("id"), _fingerprints(text, shingle).alias("print")).checkpoint()
     firsts = marked.groupBy("print").agg(F.min("id").alias("first"))
     roots = component_roots(near_fingerprints(firsts.select("print"), max_bits))
     firsts = firsts.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "root", F.coalesce("root", "print")
     )
     groups = firsts.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(firsts.join(groups, "root").select("print", "component_id"), "print").select(
-        F.col("id").alias(doc_id), F.col("print").alias("fingerprint"), "component_id"
+    return marked.join(firsts.join(groups, "root").select("print", "component_id", "root"), "print").select(
+        F.col("id").alias(doc_id),
+        F.col("print").alias("fingerprint"),
+        "component_id",
+        F.col("root").alias("component_print"),
     )
 
 
-def keep_one_of_each_group(docs: DataFrame, *, doc_id: str = "doc_id", **options) -> DataFrame:
+def keep_one_of_each_group(
+    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, max_bits: int = 4
+) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, with all its columns.
 
-    Of repeated rows with that id one stays.  A group without any id keeps one
-    of its rows, too.
+    Of several rows with that id in the group one stays, and so does one row of
+    a group without any id.  Rows of different groups stay even if they share
+    an id or have none.
     """
-    groups = near_duplicates(docs, doc_id=doc_id, **options)
-    kept = groups.where(F.col(doc_id).eqNullSafe(F.col("component_id")))
-    kept = kept.groupBy(F.col(doc_id).alias("__id")).agg(F.count("*").alias("__rows"))
-    chosen = docs.join(kept, F.col(doc_id).eqNullSafe(F.col("__id")), "left_semi")
-    if kept.where((F.col("__rows") > 1) | F.col("__id").isNull()).isEmpty():
+    groups = near_duplicates(docs, doc_id=doc_id, text=text, shingle=shingle, max_bits=max_bits)
+    groups = groups.withColumnRenamed(doc_id, "__id").checkpoint()
+    first = F.col("__id").eqNullSafe(F.col("component_id"))
+    ids = groups.groupBy("__id").agg(F.count("*").alias("rows"), F.max(first).alias("first")).where("first")
+    alone = (F.col("rows") == 1) & F.col("__id").isNotNull()
+    chosen = docs.join(ids.where(alone), F.col(doc_id) == F.col("__id"), "left_semi")
+    if ids.where(~alone).isEmpty():
         return chosen
-    return chosen.dropDuplicates([doc_id])
+    # these ids don't tell rows apart, so their fingerprints have to
+    shared = docs.join(ids.where(~alone), F.col(doc_id) == F.col("__id"), "left_semi")
+    shared = shared.unionByName(docs.where(F.col(doc_id).isNull())).withColumn("__print", _fingerprints(text, shingle))
+    kept = groups.where(first).groupBy("component_print", "__id").agg(F.min("fingerprint").alias("__least"))
+    same = F.col(doc_id).eqNullSafe(F.col("__id")) & (F.col("__print") == F.col("__least"))
+    picked = shared.join(kept, same, "left_semi").dropDuplicates([doc_id, "__print"]).drop("__print")
+    return chosen.unionByName(picked)
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,17 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_one_of_each_group(docs.limit(0)).isEmpty()
 
 
+def test_documents_of_different_groups_stay_whatever_their_ids(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in ("river", "stone", "cloud"))
+    rows = [(None, one), (None, two), (None, two), (4, one + " too"), (5, two + " x"), (5, three), (5, three), (6, three)]
+    rows += [(None, "quite another text"), (None, "quite another text"), (None, None), (4, "a short note")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = simhash.near_duplicates(docs, max_bits=12).select("component_print").distinct().count()
+    kept = [tuple(r) for r in simhash.keep_one_of_each_group(docs, max_bits=12).collect()]
+    assert len(kept) == groups == 6
+    assert {(4, one + " too"), (5, two + " x"), (5, three), (None, "quite another text"), (None, None), (4, "a short note")} == set(kept)
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(search, "RANGE", 60)
     monkeypatch.setattr(search, "QUERIES", 7)
