@@ -1,85 +1,90 @@
 """Interleaving sources so that every stretch of the corpus has their target weights.
 
-The documents of a source form blocks.  With weight ``w``, its ``j``-th block
-may run from slot ``(j - 1) / w`` and must have run by slot ``j / w``.  Taking
-the open block with the earliest deadline for each slot keeps every source
-within one block of its share at all times (Pfair scheduling).
-
-Weights are multiples of one part in a period, so the schedule repeats after
-each period, and only one period has to be worked out.  When a source runs out,
-the others go on with their weights scaled up.
+The documents of a source form blocks, and one block runs in each slot.  If all
+sources ran at once, each at a speed in proportion to its weight until it runs
+out, a block would take some stretch of time.  It may run from the slot in
+which that stretch begins and has to by the one in which it ends.  Taking the
+open block with the earliest end for each slot keeps every source within one
+block of its share at all times (Pfair scheduling).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.sources import tables
+from patronage.sources import files, tables
 
 #: Sources with a share of their own.  All smaller ones together count as one more.
 SOURCES = 200
-#: Slots in which weights are expressed, at least; ten for each source.
-PERIOD = 1_000
 #: Rows of a source that one task puts in order.
 _CELL_ROWS = 1_000
+#: Slots planned at a time.
+_STEP = 65_536
 
 
-def whole_shares(weights: np.ndarray, period: int) -> np.ndarray:
-    """Slots of a period for each weight: at least one each, all of them together."""
-    spare = period - len(weights)
-    exact = weights / weights.sum() * spare
-    shares = np.floor(exact).astype(np.int64)
-    shares[np.argsort(shares - exact, kind="stable")[: spare - shares.sum()]] += 1
-    return shares + 1
-
-
-def one_period(shares: np.ndarray) -> list[list[int]]:
-    """Slots of each source's blocks in a period, by earliest deadline among the open blocks."""
-    period = int(shares.sum())
-    slots: list[list[int]] = [[] for _ in shares]
-    opening = [[] for _ in range(period)]
-    opening[0] = list(range(len(shares)))
-    waiting: list[tuple[int, int]] = []
-    for slot in range(period):
-        for source in opening[slot]:
-            done = len(slots[source])
-            heappush(waiting, (-(-(done + 1) * period // int(shares[source])), source))
-        _, source = heappop(waiting)
-        slots[source].append(slot)
-        if len(slots[source]) < shares[source]:
-            opens = len(slots[source]) * period // int(shares[source])
-            if opens > slot:
-                opening[opens].append(source)
-            else:
-                opening[slot + 1].append(source)
-    return slots
-
-
-def schedule(blocks: np.ndarray, weights: np.ndarray, period: int = PERIOD) -> list[tuple[int, int, int, int, int, list[int]]]:
-    """When each source's blocks run.
+def schedule(blocks: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The source and the number of the block that runs in each slot, some slots at a time.
 
-    Each entry is (source, first block, end block, first slot, period, slots in
-    a period); one follows for each source whenever another has run out.
+    ``blocks`` has at least one block for each source, and weights are above 0.
+    Time is counted so that a source of weight ``w`` needs ``1 / w`` for a block.
     """
-    done, start, entries = np.zeros(len(blocks), dtype=np.int64), 0, []
-    while (active := np.flatnonzero(done < blocks)).size:
-        shares = whole_shares(weights[active], max(period, 10 * len(active)))
-        length = int(shares.sum())
-        slots = one_period(shares)
-        left = blocks[active] - done[active]
-        ends = [int((n - 1) // k) * length + s[int((n - 1) % k)] + 1 for n, k, s in zip(left, shares, slots)]
-        end = min(ends)
-        for source, k, own in zip(active, shares, slots):
-            ran = int(end // length * k + np.searchsorted(own, end % length))
-            if ran:
-                entries.append((int(source), int(done[source]), int(done[source]) + ran, start, length, own))
-            done[source] += ran
-        start += end
-    return entries
+    runs_out = blocks / weights
+    order = np.argsort(runs_out, kind="stable")
+    still = np.append(np.cumsum(weights[order][::-1])[::-1][1:], 0.0)
+    # slots filled by the time at which each source runs out; in between they grow evenly
+    times = np.concatenate(([0.0], runs_out[order]))
+    filled = np.concatenate(([0.0], np.cumsum(blocks[order]) + runs_out[order] * still))
+    fresh = np.argsort(1 / weights, kind="stable")  # sources that haven't run yet, all open from the start
+    next_fresh, total = 0, int(blocks.sum())
+    opening: list[tuple[float, int, int]] = []
+    waiting: list[tuple[float, int, int]] = []
+    for start in range(0, total, _STEP):
+        slots = np.arange(start, min(start + _STEP, total))
+        sources, numbers = np.empty(len(slots), dtype=np.int64), np.empty(len(slots), dtype=np.int64)
+        for i, now in enumerate(np.interp(slots + 1, filled, times).tolist()):
+            while opening and opening[0][0] < now:
+                _, source, number = heappop(opening)
+                heappush(waiting, ((number + 1) / weights[source], source, number))
+            unused = next_fresh < len(fresh)
+            if unused and (not waiting or 1 / weights[fresh[next_fresh]] <= waiting[0][0]):
+                source, number = int(fresh[next_fresh]), 0
+                next_fresh += 1
+            else:
+                _, source, number = heappop(waiting or opening)
+            sources[i], numbers[i] = source, number
+            if number + 1 < blocks[source]:
+                heappush(opening, ((number + 1) / weights[source], source, number + 1))
+        yield sources, numbers
+
+
+def _planner(block_docs: int, temperature: float):
+    """Plans the blocks of all sources, given as rows of name, documents and weight or null."""
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
+            return
+        sizes = pa.Table.from_batches(parts).sort_by("name")
+        names, rows = sizes["name"].combine_chunks(), sizes["rows"].to_numpy()
+        given = sizes["weight"].to_numpy().astype(float)  # nan where there is none
+        weights = rows.astype(float) ** temperature
+        own = ~np.isnan(given)
+        if own.any():
+            weights = np.where(own, given, weights * (given[own].mean() / weights.mean()))
+        slot = 0
+        for sources, numbers in schedule(-(-rows // block_docs), weights):
+            slots = np.arange(slot, slot + len(sources))
+            slot += len(sources)
+            columns = [names.take(pa.array(sources)), pa.array(numbers), pa.array(slots)]
+            yield pa.RecordBatch.from_arrays(columns, names=["name", "block", "slot"])
+
+    return plan
 
 
 def mix_sources(
@@ -96,62 +101,43 @@ def mix_sources(
 
     It has ``block``, the number of the document's block in its source,
     ``slot``, when that block runs, and ``position``, by which the whole corpus
-    is to be sorted.  ``weights`` gives sources their target weights; others,
-    and all without it, get their number of documents to the power
-    ``temperature``, scaled to the mean of the weights given.  No row is dropped
+    is to be sorted.  ``weights`` gives sources their target weights, above 0;
+    others, and all without it, get their number of documents to the power
+    ``temperature``, scaled to the mean of the weights given.  When a source
+    runs out, the others go on with their weights scaled up.  No row is dropped
     or repeated.  Documents without a source are a source of their own.
     Within a source, documents are in no particular order.
     """
+    if any(not 0 < w < float("inf") for w in (weights or {}).values()):
+        raise ValueError("weights have to be above 0 and finite")
     spark = docs.sparkSession
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
-    sizes = docs.groupBy(name.alias("name")).agg(F.count("*").alias("rows"))
-    largest = sizes.orderBy(F.desc("rows"), "name").limit(SOURCES).collect()
-    lanes = {r.name: i for i, r in enumerate(largest)}
-    total = docs.count()
-    rows = np.array([r.rows for r in largest] + [total - sum(r.rows for r in largest)], dtype=np.int64)
-    scale = np.maximum(rows, 1).astype(float) ** temperature
-    if weights:
-        given = {lanes["=" + k]: w for k, w in weights.items() if "=" + k in lanes}
-        scale *= np.mean(list(given.values()) or [1.0]) / scale.mean()
-        for lane, weight in given.items():
-            scale[lane] = weight
-    entries = schedule(-(-rows // block_docs), scale)
-    plan = spark.createDataFrame(
-        entries or [(0, 0, 0, 0, 1, [0])], "lane int, first long, end long, start long, length int, slots array<int>"
-    )
-    lane = spark.createDataFrame(list(lanes.items()) or [("", 0)], "__own string, __lane int")
+    largest = docs.groupBy(name.alias("name")).count().orderBy(F.desc("count"), "name").limit(SOURCES)
+    name = F.when(name.isin([r.name for r in largest.collect()]), name).otherwise("others")
+    sizes = docs.groupBy(name.alias("name")).agg(F.count("*").alias("rows")).checkpoint()
+    total = sizes.agg(F.sum("rows")).first()[0] or 0
+    given = spark.createDataFrame([("=" + k, float(w)) for k, w in (weights or {}).items()], "name string, weight double")
+    planned = sizes.join(given, "name", "left").select("name", "rows", "weight").coalesce(1)
+    path = files.scratch_path(spark, "mix")
+    planned.mapInArrow(_planner(block_docs, temperature), "name string, block long, slot long").write.parquet(path)
+    plan = spark.read.parquet(path).select(F.col("name").alias("__name"), F.col("block").alias("__block"), F.col("slot").alias("__slot"))
 
     cell = F.pmod(F.xxhash64(doc_id, name), F.lit(max(1, total // _CELL_ROWS)))
-    # both tables have at most SOURCES times PERIOD numbers for each source that runs out
-    own = docs.withColumn("__name", name).join(F.broadcast(lane), F.col("__name") == F.col("__own"), "left")
-    own = own.withColumn("__lane", F.coalesce("__lane", F.lit(len(lanes)))).withColumn("__cell", cell)
-    own = own.drop("__name", "__own")
-    counts = own.groupBy("__lane", "__cell").agg(F.count("*").alias("rows"))
-    earlier = Window.partitionBy("__lane").orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("__lane", "__cell", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("__before"))
-    within = Window.partitionBy("__lane", "__cell").orderBy(F.xxhash64(doc_id), doc_id)
-    ranked = own.withColumn("__rank", F.row_number().over(within) - 1).join(before, ["__lane", "__cell"])
+    own = docs.withColumn("__name", name).withColumn("__cell", cell)
+    counts = own.groupBy("__name", "__cell").agg(F.count("*").alias("rows"))
+    earlier = Window.partitionBy("__name").orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("__name", "__cell", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("__before"))
+    within = Window.partitionBy("__name", "__cell").orderBy(F.xxhash64(doc_id), doc_id)
+    ranked = own.withColumn("__rank", F.row_number().over(within) - 1).join(before, ["__name", "__cell"])
     ranked = ranked.withColumn("__rank", F.col("__rank") + F.col("__before"))
-    block = F.floor(F.col("__rank") / block_docs)
-    return _placed(ranked, plan, block, block_docs, output, docs.columns)
-
-
-def _placed(ranked: DataFrame, plan: DataFrame, block: Column, block_docs: int, output: str, columns: list[str]) -> DataFrame:
-    """Look up each block's slot in the schedule."""
-    plan = F.broadcast(plan.select(F.struct("*").alias("__plan")))
-    p = F.col("__plan")
-    runs = (F.col("__lane") == p["lane"]) & (block >= p["first"]) & (block < p["end"])
-    turn, share = block - p["first"], F.size(p["slots"])
-    slot = p["start"] + F.floor(turn / share) * p["length"] + F.get(p["slots"], (turn % share).cast("int"))
-    mixed = ranked.join(plan, runs).withColumn(
-        output,
-        F.struct(
-            block.alias("block"),
-            slot.alias("slot"),
-            (slot * block_docs + F.col("__rank") % block_docs).alias("position"),
-        ),
+    ranked = ranked.withColumn("__block", F.floor(F.col("__rank") / block_docs))
+    place = F.struct(
+        F.col("__block").alias("block"),
+        F.col("__slot").alias("slot"),
+        (F.col("__slot") * block_docs + F.col("__rank") % block_docs).alias("position"),
     )
-    return mixed.select(*[c for c in columns if c.lower() != output.lower()], output)
+    mixed = ranked.join(plan, ["__name", "__block"]).withColumn(output, place)
+    return mixed.select(*[c for c in docs.columns if c.lower() != output.lower()], output)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -150,18 +150,27 @@ def test_a_group_larger_than_a_shard_is_split(spark):
     check_shards(rows, [5] * len(rows), 0.02)
 
 
-@pytest.mark.parametrize("sources", [1, 3, 12])
+@pytest.mark.parametrize("sources", [1, 3, 20, 201])
 def test_every_prefix_of_the_schedule_keeps_the_weights(sources):
     rng = np.random.default_rng(sources)
-    weights, blocks = rng.random(sources) + 0.02, rng.integers(1, 900, sources)
-    shares = mixing.whole_shares(weights, 1000)
-    for share, slots in zip(shares, mixing.one_period(shares)):
-        ran = np.searchsorted(slots, np.arange(1001))
-        assert np.abs(ran - np.arange(1001) * share / 1000).max() < 1
-    taken = []
-    for _, first, end, start, length, slots in mixing.schedule(blocks, weights):
-        taken += [start + (i // len(slots)) * length + slots[i % len(slots)] for i in range(end - first)]
-    assert sorted(taken) == list(range(blocks.sum()))
+    weights = rng.random(sources) + 0.02
+    weights[0] = max(weights[1:].sum() / 2, 1)
+    blocks = np.ceil(weights / weights.sum() * 12_000 * (1 + rng.random(sources))).astype(np.int64)
+    ran, numbers = (np.concatenate(part) for part in zip(*mixing.schedule(blocks, weights)))
+    whole = int((blocks / weights).min() * weights.sum())
+    for source in range(sources):
+        own = ran == source
+        assert numbers[own].tolist() == list(range(blocks[source]))
+        due = np.arange(1, whole + 1) * weights[source] / weights.sum()
+        assert np.abs(np.cumsum(own[:whole]) - due).max() < 1 + 1e-6
+
+
+def test_sources_that_run_out_leave_their_share_to_the_others():
+    blocks, weights = np.array([100, 400, 800]), np.array([2.0, 1.0, 1.0])
+    ran = np.concatenate([sources for sources, _ in mixing.schedule(blocks, weights)])
+    assert np.abs(np.bincount(ran[:200]) - [100, 50, 50]).max() <= 1
+    assert np.abs(np.bincount(ran[200:900]) - [0, 350, 350]).max() <= 1
+    assert set(ran[901:]) == {2} and len(ran) == 1300
 
 
 def test_mixed_documents_follow_the_weights(spark):
