@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from patronage.sources import files, tables
 
-#: Sources with a share of their own.  All smaller ones together count as one more.
-SOURCES = 200
 #: Rows of a source that one task puts in order.
 _CELL_ROWS = 1_000
 #: Slots planned at a time.
@@ -112,8 +110,6 @@ def mix_sources(
         raise ValueError("weights have to be above 0 and finite")
     spark = docs.sparkSession
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
-    largest = docs.groupBy(name.alias("name")).count().orderBy(F.desc("count"), "name").limit(SOURCES)
-    name = F.when(name.isin([r.name for r in largest.collect()]), name).otherwise("others")
     sizes = docs.groupBy(name.alias("name")).agg(F.count("*").alias("rows")).checkpoint()
     total = sizes.agg(F.sum("rows")).first()[0] or 0
     given = spark.createDataFrame([("=" + k, float(w)) for k, w in (weights or {}).items()], "name string, weight double")

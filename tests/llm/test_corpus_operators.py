@@ -185,6 +185,20 @@ def test_mixed_documents_follow_the_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).isEmpty()
 
 
+def test_every_source_has_a_weight_of_its_own(spark):
+    names = [f"site{i}" for i in range(210)]
+    rows = [(i, name) for name in names for i in range(10)] + [(i, "tiny") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    mixed = mixing.mix_sources(docs, weights=dict.fromkeys(names, 1.0) | {"tiny": 100.0}, block_docs=1).collect()
+    assert sorted(r.mix.slot for r in mixed) == list(range(len(rows)))
+    for r in mixed:
+        if r.source == "tiny":
+            assert r.mix.slot < 25
+        else:
+            block = r.mix.block
+            assert 210 * block + 8 * (block > 0) <= r.mix.slot < 210 * (block + 1) + 8
+
+
 def test_pipeline_stages(spark, odd):
     docs = tables.read_table(spark, odd, "documents")
     columns = docs.columns
