@@ -19,8 +19,8 @@ from patronage.sources import tables
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Levels of the tree; what lies deeper belongs to the template of its beginning.
 LEVELS = 3
-#: A segment keeps its name if it has this share of its parent's urls, and so many.
-MIN_SHARE, MIN_URLS = 0.05, 5
+#: Urls that a segment needs to keep its name.
+MIN_URLS = 5
 #: Standard errors within which a branch counts as blocked as often as its parent.
 SIMILAR = 2.0
 #: Labelled urls of average purity that each template has besides its own, and the purity that rejects.
@@ -76,7 +76,6 @@ def path_templates(urls: DataFrame) -> DataFrame:
         similar = F.abs(F.col("bad") / F.col("labelled") - rate) <= SIMILAR * error
         own_name = (
             (F.col("urls") >= MIN_URLS)
-            & (F.col("urls") >= MIN_SHARE * F.col("all_urls"))
             & ~F.coalesce(F.when(F.col("labelled") > 0, similar), F.lit(False))
         )
         named = branches.join(parents, ["host", "template"]).where(own_name)

@@ -123,6 +123,16 @@ def test_templates_of_blocked_urls_are_rejected(spark):
     assert urls.judge_urls(pages, rules).where("page_id = 99").first().verdict == "block"
 
 
+def test_small_sections_of_a_large_host_are_judged_by_their_own_labels(spark):
+    rules = {"net/es/": "block", "net/fr/": "block", "org/ads/a": "block", "org/news/": "allow"}
+    paths = [f"a.net/{part}/{i}" for part in ("es", "fr") for i in range(1000)]
+    paths += [f"a.net/part{part}/{i}" for part in range(30) for i in range(100)]
+    paths += [f"b.org/news/{i}" for i in range(3000)] + [f"b.org/ads/a{i}" for i in range(60)] + ["b.org/ads/other"]
+    pages = spark.createDataFrame([(i, f"http://{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    blocked = {r.host + r.path for r in urls.judge_urls(pages, rules).where("verdict = 'block'").collect()}
+    assert blocked == {p for p in paths if p.startswith(("a.net/es/", "a.net/fr/", "b.org/ads/"))}
+
+
 def check_shards(rows, sizes, tolerance):
     total, counts = [0] * 8, [[] for _ in range(8)]
     for row, size in zip(rows, sizes):
