@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from patronage.sources import tables
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Levels of the tree; what lies deeper belongs to the template of its beginning.
-LEVELS = 3
 #: Urls that a segment needs to keep its name.
 MIN_URLS = 5
 #: Standard errors within which a branch counts as blocked as often as its parent.
@@ -63,28 +61,36 @@ def path_templates(urls: DataFrame) -> DataFrame:
         F.count("blocked").alias("labelled"),
         F.coalesce(F.sum(F.col("blocked").cast("int")), F.lit(0)).alias("bad"),
     ]
-    urls = urls.withColumn("template", F.lit("")).withColumn("segments", F.split("path", "/"))
-    for level in range(1, LEVELS + 1):
-        urls = urls.withColumn("segment", F.get("segments", F.lit(level)))
-        branches = urls.where(F.col("segment").isNotNull()).groupBy("host", "template", "segment").agg(*counts)
-        branches = branches.checkpoint()
+    columns, done, level = [c for c in urls.columns if c != "template"], [], 0
+    urls = urls.withColumn("template", F.lit("")).withColumn("segments", F.split("path", "/")).checkpoint()
+    while True:
+        level += 1
+        deeper = F.size("segments") > level
+        done.append(urls.where(~deeper).select(*columns, "template"))
+        urls = urls.where(deeper).withColumn("segment", F.get("segments", F.lit(level)))
+        if urls.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        branches = urls.groupBy("host", "template", "segment").agg(*counts).checkpoint()
         parents = branches.groupBy("host", "template").agg(
             *(F.sum(c).alias(f"all_{c}") for c in ("urls", "labelled", "bad"))
         )
         rate = F.col("all_bad") / F.col("all_labelled")
         error = F.sqrt(rate * (1 - rate) / F.col("labelled"))
         similar = F.abs(F.col("bad") / F.col("labelled") - rate) <= SIMILAR * error
-        own_name = (
-            (F.col("urls") >= MIN_URLS)
-            & ~F.coalesce(F.when(F.col("labelled") > 0, similar), F.lit(False))
+        own_name = (F.col("urls") >= MIN_URLS) & ~F.coalesce(F.when(F.col("labelled") > 0, similar), F.lit(False))
+        # no segment below a parent with so few urls can have a name, so their templates end here
+        last = F.col("all_urls") < MIN_URLS
+        named = branches.join(parents, ["host", "template"]).where(own_name | last)
+        named = named.select("host", "template", "segment", F.when(own_name, F.col("segment")).alias("name"), last.alias("last"))
+        rest = F.repeat(F.lit("/*"), F.size("segments") - level)
+        step = F.when(F.col("last"), rest).otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
+        urls = (
+            urls.join(named, ["host", "template", "segment"], "left")
+            .withColumn("template", F.concat("template", step))
+            .withColumn("segments", F.when(F.col("last"), F.array().cast("array<string>")).otherwise(F.col("segments")))
+            .select(*columns, "template", "segments")
+            .checkpoint()
         )
-        named = branches.join(parents, ["host", "template"]).where(own_name)
-        named = named.select("host", "template", "segment", F.col("segment").alias("name"))
-        step = F.when(F.col("segment").isNotNull(), F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
-        urls = urls.join(named, ["host", "template", "segment"], "left")
-        urls = urls.withColumn("template", F.concat("template", F.coalesce(step, F.lit("")))).drop("name")
-        urls = urls.checkpoint()
-    return urls.drop("segments", "segment")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], *, page_id: str = "page_id", url: str = "url") -> DataFrame:

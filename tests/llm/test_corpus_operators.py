@@ -133,6 +133,17 @@ def test_small_sections_of_a_large_host_are_judged_by_their_own_labels(spark):
     assert blocked == {p for p in paths if p.startswith(("a.net/es/", "a.net/fr/", "b.org/ads/"))}
 
 
+def test_templates_reach_to_the_end_of_deep_paths(spark):
+    rows = [("a.org", f"/a/b/c/{part}/{i}", part == "ads") for part in ("ads", "news") for i in range(40)]
+    rows += [("a.org", "/a/b/c/ads/x/y", None), ("b.org", "/1/2/3/4/5/", None), ("b.org", "", None), ("b.org", "/", None)]
+    docs = spark.createDataFrame(rows, "host string, path string, blocked boolean")
+    found = {(r.host, r.path): r.template for r in urls.path_templates(docs).collect()}
+    assert len(found) == len(rows)
+    assert found["a.org", "/a/b/c/ads/1"].endswith("/ads/*") and found["a.org", "/a/b/c/news/1"].endswith("/news/*")
+    assert found["a.org", "/a/b/c/ads/x/y"].endswith("/ads/*/*")
+    assert [found["b.org", p] for p in ("/1/2/3/4/5/", "", "/")] == ["/*/*/*/*/*/*", "", "/*"]
+
+
 def check_shards(rows, sizes, tolerance):
     total, counts = [0] * 8, [[] for _ in range(8)]
     for row, size in zip(rows, sizes):
