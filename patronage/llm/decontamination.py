@@ -208,19 +208,22 @@ def cut_words(body: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(body[a:b] for a, b in zip(ends[::2], ends[1::2]))
 
 
-def _cleaner(shared: Broadcast[ItemAutomaton], max_share: float):
+def _cleaner(parts: list[Broadcast[ItemAutomaton]], max_share: float):
+    def search(body: bytes | None) -> tuple[int, list[tuple[int, int]]]:
+        words = alphanumeric_words(body)
+        return len(words), _union([span for part in parts for span in part.value.search(words)[0]])
+
     @F.arrow_udf("struct<cut:string,drop:boolean>")
     def clean(texts: pa.Array) -> pa.Array:
         cuts, drops = [], []
         for body in texts.to_pylist():
             cut, drop = None, False
-            words = alphanumeric_words(body)
-            spans, _ = shared.value.search(words)
-            if sum(end - first for first, end in spans) > max_share * len(words):
+            n_words, spans = search(body)
+            if sum(end - first for first, end in spans) > max_share * n_words:
                 spans, drop = [], True
             while spans:
                 body = cut = cut_words(body, spans)
-                spans, _ = shared.value.search(alphanumeric_words(body))
+                _, spans = search(body)
             cuts.append(None if cut is None else cut.decode())
             drops.append(drop)
         return pa.StructArray.from_arrays([pa.array(cuts, pa.string()), pa.array(drops)], ["cut", "drop"])
@@ -245,17 +248,11 @@ def remove_contamination(
     document of whose words more than ``max_share`` are contaminated is dropped
     whole.  Other documents, null and empty texts among them, stay unchanged.
     """
-    spark = docs.sparkSession
-    order = docs.columns
-    for automaton in _automata(items, item_id, item_text, window):
-        clean = _cleaner(spark.sparkContext.broadcast(automaton), max_share)
-        result = F.col("__cleaned")
-        docs = (
-            docs.withColumn("__cleaned", clean(utf8(text)))
-            .where(~result["drop"])
-            .withColumn(text, F.coalesce(result["cut"], F.col(text)))
-        )
-    return docs.select(*order)
+    context = docs.sparkSession.sparkContext
+    parts = [context.broadcast(automaton) for automaton in _automata(items, item_id, item_text, window)]
+    result = F.col("__cleaned")
+    cleaned = docs.withColumn("__cleaned", _cleaner(parts, max_share)(utf8(text))).where(~result["drop"])
+    return cleaned.withColumn(text, F.coalesce(result["cut"], F.col(text))).select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -85,6 +85,22 @@ def test_removal_leaves_no_passage_and_no_clean_text_changes(spark):
     assert decontamination.remove_contamination(docs, none).count() == len(texts)
 
 
+def test_removal_is_the_same_with_several_automata(spark, monkeypatch):
+    passages = [[f"{name}{i}" for i in range(12)] for name in ("red", "blue", "green", "grey", "pink", "gold")]
+    tests = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string")
+    own = [f"own{i}" for i in range(60)]
+    texts = [" ".join(own[:48] + sum(passages, []))]  # three fifths of it are known, but no half to one part
+    for outer in passages:
+        for inner in passages:
+            texts.append(" ".join(own + outer[:6] + inner + outer[6:]))
+    docs = numbered(spark, texts)
+    whole = decontamination.remove_contamination(docs, tests).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontamination, "ITEM_BYTES", 60)
+    assert decontamination.remove_contamination(docs, tests).orderBy("doc_id").collect() == whole
+    assert [r.doc_id for r in whole] == list(range(1, 37))
+    assert {tuple(r.text.split()) for r in whole} == {tuple(own)}
+
+
 def test_fingerprint_bits_are_majorities():
     text = "The quick brown Fox\tjumps over the quick brown fox\njumps over é"
     words = text.lower().encode().split()
