@@ -24,6 +24,8 @@ from patronage.sources import tables
 
 #: Test-item text held by one automaton.  A larger item set is dealt over several automata.
 ITEM_BYTES = 2_000_000
+#: Words from which an item shorter than a window counts towards what is known of a document, when passages are removed.
+SHORT_ITEM = 5
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _FOUND = "struct<n_words:bigint,n_hit:bigint,items:array<string>,spans:array<struct<first:int,end:int>>>"
@@ -54,7 +56,6 @@ class ItemAutomaton:
             state = 0
             for word in words:
                 state = self._extend(state, word)
-        self.shortest = min((min(len(words), window) for _, words in items), default=0)
         #: (state, number of words) of each window -> names of the items that have it
         self.owners: dict[tuple[int, int], set[str]] = {}
         for name, words in items:
@@ -100,16 +101,20 @@ class ItemAutomaton:
             state = self.link[state]
         return state
 
-    def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
-        """Word ranges covered by windows, in order and not overlapping, and the items they belong to."""
+    def search(self, words: list[bytes], least: int = 1) -> tuple[list[tuple[int, int]], set[str]]:
+        """Word ranges covered by windows, in order and not overlapping, and the items they belong to.
+
+        Windows of fewer than ``least`` words are passed over.
+        """
         spans: list[tuple[int, int]] = []
         found: set[str] = set()
-        if not self.shortest or len(words) < self.shortest:
+        sizes = [size for size in self.sizes if size >= least]
+        if not sizes or len(words) < sizes[0]:
             return spans, found
         known = np.zeros(len(words) + 2, dtype=np.int8)
         known[1:-1] = np.fromiter(map(self.step[0].__contains__, words), dtype=np.int8, count=len(words))
         edges = np.flatnonzero(np.diff(known)).reshape(-1, 2)
-        for first, end in edges[edges[:, 1] - edges[:, 0] >= self.shortest].tolist():
+        for first, end in edges[edges[:, 1] - edges[:, 0] >= sizes[0]].tolist():
             state = run = 0
             for i in range(first, end):
                 word = words[i]
@@ -117,9 +122,7 @@ class ItemAutomaton:
                     state = self.link[state]
                     run = self.length[state]
                 state, run = self.step[state][word], run + 1
-                if run < self.shortest:
-                    continue
-                for size in self.sizes:
+                for size in sizes:
                     if size > run:
                         break
                     owners = self.owners.get((self._holder(state, size), size))
@@ -208,22 +211,24 @@ def cut_words(body: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(body[a:b] for a, b in zip(ends[::2], ends[1::2]))
 
 
-def _cleaner(parts: list[Broadcast[ItemAutomaton]], max_share: float):
-    def search(body: bytes | None) -> tuple[int, list[tuple[int, int]]]:
+def _cleaner(parts: list[Broadcast[ItemAutomaton]], window: int, max_share: float):
+    def search(body: bytes | None, least: int) -> tuple[int, list[tuple[int, int]]]:
         words = alphanumeric_words(body)
-        return len(words), _union([span for part in parts for span in part.value.search(words)[0]])
+        return len(words), _union([span for part in parts for span in part.value.search(words, least)[0]])
 
     @F.arrow_udf("struct<cut:string,drop:boolean>")
     def clean(texts: pa.Array) -> pa.Array:
         cuts, drops = [], []
         for body in texts.to_pylist():
             cut, drop = None, False
-            n_words, spans = search(body)
+            n_words, spans = search(body, min(SHORT_ITEM, window))
             if sum(end - first for first, end in spans) > max_share * n_words:
                 spans, drop = [], True
+            elif spans:
+                _, spans = search(body, window)
             while spans:
                 body = cut = cut_words(body, spans)
-                _, spans = search(body)
+                _, spans = search(body, window)
             cuts.append(None if cut is None else cut.decode())
             drops.append(drop)
         return pa.StructArray.from_arrays([pa.array(cuts, pa.string()), pa.array(drops)], ["cut", "drop"])
@@ -246,12 +251,14 @@ def remove_contamination(
     Every span of ``window`` or more words that stands in an item is removed,
     again until none is left, as a cut can bring two halves together.  A
     document of whose words more than ``max_share`` are contaminated is dropped
-    whole.  Other documents, null and empty texts among them, stay unchanged.
+    whole.  Whole items of fewer words count for that from ``SHORT_ITEM`` words
+    on, but are never cut out, as they are common phrases in other texts.
+    Other documents, null and empty texts among them, stay unchanged.
     """
     context = docs.sparkSession.sparkContext
     parts = [context.broadcast(automaton) for automaton in _automata(items, item_id, item_text, window)]
     result = F.col("__cleaned")
-    cleaned = docs.withColumn("__cleaned", _cleaner(parts, max_share)(utf8(text))).where(~result["drop"])
+    cleaned = docs.withColumn("__cleaned", _cleaner(parts, window, max_share)(utf8(text))).where(~result["drop"])
     return cleaned.withColumn(text, F.coalesce(result["cut"], F.col(text))).select(*docs.columns)
 
 

@@ -78,13 +78,21 @@ def test_removal_leaves_no_passage_and_no_clean_text_changes(spark):
     assert cleaned.columns == docs.columns
     left = {r.doc_id: r.text for r in cleaned.collect()}
     assert set(range(len(texts))) - set(left) == {5, 6}, "mostly contaminated documents go"
-    assert [left[i] for i in (0, 1, 2, 4)] == [texts[i] for i in (0, 1, 2, 4)]
-    again = decontamination.find_contamination(cleaned, items(spark))
+    assert all(left[i] == texts[i] for i in left), "short items aren't cut out"
+    again = decontamination.find_contamination(cleaned, items(spark).where("item_id in (1, 5)"))
     assert again.where("contamination.n_hit > 0").isEmpty()
     none = items(spark).limit(0)
     assert decontamination.remove_contamination(docs, none).count() == len(texts)
 
 
+def test_short_items_only_count_where_they_make_up_a_document(spark):
+    tests = [(1, "Yes"), (2, "New York"), (3, "who wrote the first book"), (4, ITEMS[0][1])]
+    clean = ["Yes", "New York, yes", "Yes, a clean text about New York and who wrote the first book of its kind", "one " * 20]
+    texts = clean + ["Who wrote the first book? Yes", "yes " * 20 + ITEMS[0][1]]
+    left = decontamination.remove_contamination(numbered(spark, texts), spark.createDataFrame(tests, "item_id long, text string"))
+    assert [r.text for r in left.orderBy("doc_id").collect()] == clean + ["yes " * 20]
+
+
 def test_removal_is_the_same_with_several_automata(spark, monkeypatch):
     passages = [[f"{name}{i}" for i in range(12)] for name in ("red", "blue", "green", "grey", "pink", "gold")]
     tests = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string")
