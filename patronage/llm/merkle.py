@@ -98,21 +98,17 @@ def _open(blocks: DataFrame) -> DataFrame:
     return blocks
 
 
-def _paths(tops: DataFrame) -> DataFrame:
-    """For each of the nodes (tree, place, size, digest) the top of its tree and the path to it."""
-    if (tops.agg(F.max("size")).first()[0] or 1) == 1:
-        return tops.select("tree", "place", F.col("digest").alias("top"), F.array().cast(_PATH).alias("path"))
-    return _open(_with_paths(tops.withColumn("row", F.col("place")))).select(
-        "tree", F.col("inner").alias("place"), "top", "path"
-    )
-
-
-def _with_paths(nodes: DataFrame) -> DataFrame:
-    """The blocks of the nodes, with the top of their tree and their path to it."""
+def _blocks_and_paths(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The blocks of the nodes, and for each block the top of its tree and the path to it."""
     blocks = _roll_up(nodes).checkpoint()
     left = F.ceil(F.col("size") / FAN_OUT**LEVELS)
-    paths = _paths(blocks.select("tree", F.col("block").alias("place"), left.alias("size"), "digest"))
-    return blocks.join(paths.withColumnRenamed("place", "block"), ["tree", "block"])
+    tops = blocks.select("tree", F.col("block").alias("place"), left.alias("size"), "digest")
+    if (tops.agg(F.max("size")).first()[0] or 1) == 1:
+        paths = tops.select("tree", F.col("place").alias("block"), F.col("digest").alias("top"), F.array().cast(_PATH).alias("path"))
+    else:
+        above, paths = _blocks_and_paths(tops.withColumn("row", F.col("place")))
+        paths = _open(above.join(paths, ["tree", "block"])).select("tree", F.col("inner").alias("block"), "top", "path").checkpoint()
+    return blocks, paths
 
 
 def with_proofs(
@@ -129,11 +125,14 @@ def with_proofs(
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     kept = F.struct(*(c for c in rows.columns if c != output)).alias("row")
     leaves = _in_order(rows.select(tree.alias("tree"), F.col(order).alias("order"), F.col(digest).alias("digest"), kept), "order")
-    blocks = _with_paths(leaves)
-    subroots = blocks.where("block = 0").select(F.lit("").alias("tree"), F.col("tree").alias("row"), F.col("top").alias("digest"))
-    groups = _open(_with_paths(_in_order(subroots.withColumn("order", F.col("row")), "order")))
-    groups = groups.select(F.col("inner").alias("tree"), F.col("top").alias("root"), F.col("path").alias("above"))
-    joined = blocks.join(groups, "tree").withColumn("path", F.concat("path", "above")).drop("above")
+    blocks, paths = _blocks_and_paths(leaves)
+    subroots = paths.where("block = 0").select(F.lit("").alias("tree"), F.col("tree").alias("row"), F.col("top").alias("digest"))
+    groups, above = _blocks_and_paths(_in_order(subroots.withColumn("order", F.col("row")), "order"))
+    roots = _open(groups.join(above, ["tree", "block"]))
+    roots = roots.select(F.col("inner").alias("tree"), F.col("top").alias("root"), F.col("path").alias("above")).checkpoint()
+    # the paths of whole blocks are few, so they meet the roots before they meet the rows
+    paths = paths.join(roots, "tree").withColumn("path", F.concat("path", "above")).drop("above")
+    joined = blocks.join(paths, ["tree", "block"])
     proof = F.struct(F.col("top").alias("subroot"), "root", "path").alias(output)
     return _open(joined).select("inner.*", proof)
 
