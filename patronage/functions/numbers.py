@@ -32,9 +32,9 @@ SIGNED_DECIMAL = "^[+-]?([0-9]+([.][0-9]+)?|[.][0-9]+)\\z"
 # A customer number: digits, optionally followed by a point and zeros.
 CUSTOMER_NUMBER = "^([0-9]+)([.]0+)?\\z"
 
-# Exact prices are held with six decimal places; exact quantities are whole.
-PRICE_TYPE = "decimal(24,6)"
-QUANTITY_TYPE = "decimal(20,0)"
+# Exact prices and amounts are held with ten decimal places.
+PRICE_TYPE = "decimal(28,10)"
+AMOUNT_TYPE = "decimal(38,10)"
 
 
 def _col(c: Column | str) -> Column:
@@ -85,15 +85,26 @@ def exact_decimal(text: Column | str, type_: str = PRICE_TYPE) -> Column:
     return F.when(t.rlike(SIGNED_DECIMAL), t.try_cast(type_))
 
 
+def exact_product(quantity: Column | str, price: Column | str) -> Column:
+    """A long times a price of ``PRICE_TYPE``, exact in all decimals; null from 10^27 on.
+
+    Whole and fractional part are multiplied apart, as the type of the product
+    of two long decimals would have too few decimals.
+    """
+    price, quantity = _col(price), _col(quantity).cast("decimal(19,0)")
+    whole = F.floor(price)
+    parts = quantity * whole, quantity * (price - whole).cast("decimal(10,10)")
+    return F.try_add(parts[0].try_cast("decimal(37,10)"), parts[1]).cast(AMOUNT_TYPE)
+
+
 def exact_amount(quantity: Column | str, price: Column | str) -> Column:
     """Signed integer quantity times exact decimal price; null if either is malformed."""
-    qty = signed_integer(quantity).cast(QUANTITY_TYPE)
-    return qty * exact_decimal(price)
+    return exact_product(signed_integer(quantity), exact_decimal(price))
 
 
-def money(total: Column) -> Column:
-    """Round an exact sum half up to cents."""
-    return F.round(total, 2).cast("decimal(38,2)")
+def money(amount: Column | str) -> Column:
+    """Sum of exact amounts, rounded half up to cents; null without amounts, and if the sum reaches 10^28."""
+    return F.round(F.try_sum(_col(amount)), 2).cast("decimal(38,2)")
 
 
 def customer_number(text: Column | str) -> Column:

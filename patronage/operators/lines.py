@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import parse_invoice_time
-from patronage.functions.numbers import customer_number, exact_decimal, signed_integer
-
-QTY_EXACT = "decimal(20,0)"
+from patronage.functions.numbers import customer_number, exact_decimal, exact_product, signed_integer
 
 
 def product_code(stock_code: Column | str = "StockCode") -> Column:
@@ -49,7 +47,7 @@ def exact_lines(purchases: DataFrame) -> DataFrame:
     )
     # A separate projection, so the parsed quantity and price are reused rather
     # than parsed again for the amount.
-    return parsed.withColumn("amount", F.col("qty").cast(QTY_EXACT) * F.col("price"))
+    return parsed.withColumn("amount", exact_product("qty", "price"))
 
 
 # The same derivation in DuckDB SQL, used as the first step of the reports'
@@ -60,7 +58,7 @@ exact AS (
     CASE WHEN regexp_full_match(trim(Quantity), '[+-]?[0-9]+')
          THEN TRY_CAST(trim(Quantity) AS BIGINT) END AS qty,
     CASE WHEN regexp_full_match(trim(UnitPrice), '[+-]?([0-9]+([.][0-9]+)?|[.][0-9]+)')
-         THEN TRY_CAST(trim(UnitPrice) AS DECIMAL(24,6)) END AS price,
+         THEN TRY_CAST(trim(UnitPrice) AS DECIMAL(28,10)) END AS price,
     CASE WHEN regexp_full_match(trim(CustomerID), '[0-9]+([.]0+)?')
          THEN TRY_CAST(regexp_extract(trim(CustomerID), '^([0-9]+)', 1) AS BIGINT) END AS customer_id,
     CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')

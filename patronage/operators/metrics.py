@@ -33,10 +33,11 @@ def customer_spend(purchases: DataFrame, key: str = "CustomerID") -> DataFrame:
     """Whole-number spend per raw customer key text.
 
     Null keys form one group; the spend is null when no line of the key has an
-    amount.
+    amount.  Amounts that don't fit a long don't count, and a sum that doesn't
+    fit one is null, so no delivered value can stop the job.
     """
     amount = F.try_multiply(quantity_whole("Quantity"), price_whole("UnitPrice"))
-    return purchases.groupBy(key).agg(F.sum(amount).alias("amount_spent"))
+    return purchases.groupBy(key).agg(F.try_sum(amount).alias("amount_spent"))
 
 
 def classify(reviews: DataFrame, text: str = "review_str", keyword: str = "good") -> DataFrame:

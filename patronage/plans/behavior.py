@@ -130,7 +130,7 @@ def user_behavior_metric_normalized(spark: SparkSession, root: str) -> DataFrame
         exact_lines(tables.purchases(spark, root))
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(money(F.sum("amount")).alias("spend"), F.count(F.lit(1)).alias("lines"))
+        .agg(money("amount").alias("spend"), F.count(F.lit(1)).alias("lines"))
     )
     stats = (
         tables.reviews(spark, root)

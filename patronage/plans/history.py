@@ -37,14 +37,14 @@ def metric_as_of(purchases: DataFrame, reviews: DataFrame, run_dates: list[date]
     rows = lines.unionByName(scored, allowMissingColumns=True)
     rows = rows.where(F.col("key").isNotNull() & (F.col("run") < len(run_dates)))
     sums = rows.groupBy("key", "run").agg(
-        F.sum("amount").alias("amount_spent"),
+        F.try_sum("amount").alias("amount_spent"),
         F.count("line").alias("lines"),
         F.count("flag").alias("review_count"),
         F.coalesce(F.sum("flag"), F.lit(0)).alias("review_score"),
     )
     seen = sums.withColumn("run", F.explode(F.sequence("run", F.lit(len(run_dates) - 1))))
     total = seen.groupBy("key", "run").agg(
-        *(F.sum(c).alias(c) for c in ("amount_spent", "lines", "review_count", "review_score"))
+        *(F.try_sum(c).alias(c) for c in ("amount_spent", "lines", "review_count", "review_score"))
     )
     return total.where((F.col("lines") > 0) & (F.col("review_count") > 0)).select(
         to_long_truncating("key").alias("customer_id"),

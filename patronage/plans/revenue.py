@@ -34,7 +34,7 @@ def customer_spend_exact(spark: SparkSession, root: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count("amount").alias("priced_lines"),
-            money(F.sum("amount")).alias("spend"),
+            money("amount").alias("spend"),
         )
     )
 
@@ -59,7 +59,7 @@ def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
             F.min("customer_id").alias("customer_id"),
             F.min("invoice_time").alias("invoice_time"),
             F.count(F.lit(1)).alias("lines"),
-            money(F.sum("amount")).alias("total"),
+            money("amount").alias("total"),
         )
         .withColumn("cancelled", F.coalesce(F.col("InvoiceNo").startswith("C"), F.lit(False)))
     )
@@ -87,12 +87,12 @@ def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
         _lines(spark, root)
         .where(F.col("invoice_time").isNotNull())
         .groupBy(F.to_date("invoice_time").alias("invoice_date"), "InvoiceNo", "customer_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.try_sum("amount").alias("amount"))
     )
     return invoices.groupBy("invoice_date").agg(
         F.sum("lines").alias("lines"),
         F.countDistinct("InvoiceNo").alias("invoices"),
-        money(F.sum("amount")).alias("revenue"),
+        money("amount").alias("revenue"),
         F.countDistinct("customer_id").alias("customers"),
     )
 
@@ -116,7 +116,7 @@ def monthly_customer_spend(spark: SparkSession, root: str) -> DataFrame:
         _lines(spark, root)
         .where(F.col("customer_id").isNotNull() & F.col("invoice_time").isNotNull())
         .groupBy("customer_id", F.date_format("invoice_time", "yyyy-MM").alias("month"))
-        .agg(F.count(F.lit(1)).alias("lines"), money(F.sum("amount")).alias("spend"))
+        .agg(F.count(F.lit(1)).alias("lines"), money("amount").alias("spend"))
     )
 
 
@@ -138,7 +138,7 @@ def country_revenue(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(F.col("country_key").alias("country"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            money(F.sum("amount")).alias("revenue"),
+            money("amount").alias("revenue"),
             F.countDistinct("customer_id").alias("customers"),
         )
     )
@@ -223,7 +223,7 @@ def top_stock_codes_by_quantity(spark: SparkSession, root: str, n: int = 10) ->
         _lines(spark, root)
         .where(F.col("qty").isNotNull())
         .groupBy(F.col("product").alias("stock_code"))
-        .agg(F.sum("qty").alias("net_quantity"), F.count(F.lit(1)).alias("lines"))
+        .agg(F.try_sum("qty").alias("net_quantity"), F.count(F.lit(1)).alias("lines"))
     )
     order = [F.col("net_quantity").desc(), F.col("stock_code").asc()]
     top = agg.orderBy(*order).limit(n)
@@ -255,7 +255,7 @@ def customer_returns(spark: SparkSession, root: str) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
             F.sum(F.when(cancelled, 1).otherwise(0)).cast("bigint").alias("cancel_lines"),
             F.coalesce(-F.sum(F.when(cancelled & (F.col("qty") < 0), F.col("qty"))), F.lit(0)).cast("bigint").alias("returned_units"),
-            money(-F.sum(F.when(cancelled, F.col("amount")))).alias("returned_value"),
+            money(F.when(cancelled, -F.col("amount"))).alias("returned_value"),
         )
         .withColumn("cancel_share", F.col("cancel_lines") / F.col("lines"))
     )
@@ -284,7 +284,7 @@ def rfm_scores(spark: SparkSession, root: str, reference_date: str = RECENCY_REF
         .agg(
             F.datediff(F.lit(reference_date).cast("date"), F.to_date(F.max("invoice_time"))).cast("int").alias("recency_days"),
             F.countDistinct(F.when(~F.col("cancelled"), F.col("InvoiceNo"))).alias("frequency"),
-            money(F.sum("amount")).alias("monetary"),
+            money("amount").alias("monetary"),
         )
     )
 

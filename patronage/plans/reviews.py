@@ -202,7 +202,7 @@ def customer_key_variants(spark: SparkSession, root: str) -> DataFrame:
     r = tables.reviews(spark, root).where(F.col("cid").isNotNull()).groupBy(F.col("cid").alias("raw")).agg(F.count(F.lit(1)).alias("nr"))
     spellings = p.join(r, "raw", "full_outer").withColumn("norm", customer_key_normal_form("raw"))
     return (
-        spellings.where(F.col("norm").rlike("^[0-9]+$"))
+        spellings.where(F.col("norm").rlike("^[0-9]+\\z"))
         .groupBy("norm")
         .agg(
             F.array_sort(F.collect_list("raw")).alias("spellings"),

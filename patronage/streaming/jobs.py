@@ -141,8 +141,8 @@ SPEND_SCHEMA = T.StructType(
 
 
 def _spend_totals(stream: DataFrame) -> DataFrame:
-    amount = quantity_whole("Quantity") * price_whole("UnitPrice")
-    return stream.groupBy("CustomerID").agg(F.sum(amount).alias("amount_spent"), F.count(F.lit(1)).alias("lines"))
+    amount = F.try_multiply(quantity_whole("Quantity"), price_whole("UnitPrice"))
+    return stream.groupBy("CustomerID").agg(F.try_sum(amount).alias("amount_spent"), F.count(F.lit(1)).alias("lines"))
 
 
 def start_customer_spend(
@@ -189,7 +189,7 @@ DAY_LINE_SCHEMA = T.StructType(
     [
         T.StructField("invoice_date", T.DateType()),
         T.StructField("InvoiceNo", T.StringType()),
-        T.StructField("amount", T.DecimalType(38, 6)),
+        T.StructField("amount", T.DecimalType(38, 10)),
         T.StructField("landed_at", T.TimestampNTZType()),
     ]
 )
@@ -238,7 +238,7 @@ def start_daily_revenue(
                 on_time_lines.select(
                     "invoice_date",
                     "InvoiceNo",
-                    exact_amount("Quantity", "UnitPrice").cast("decimal(38,6)").alias("amount"),
+                    exact_amount("Quantity", "UnitPrice").alias("amount"),
                     "landed_at",
                 ).sortWithinPartitions("invoice_date"),
                 on_time,
@@ -283,7 +283,7 @@ def _day_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("invoice_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("InvoiceNo").alias("invoices"),
-        money(F.sum("amount")).alias("revenue"),
+        money("amount").alias("revenue"),
     )
 
 

@@ -174,7 +174,7 @@ def test_log_fields(spark):
 
 def test_finished_days_survive_a_repeated_batch(spark, tmp_path):
     finished, on_time = str(tmp_path / "finished"), str(tmp_path / "lines")
-    lines = "select date'2021-01-01' invoice_date, '1' InvoiceNo, cast(2 as decimal(38,6)) amount, timestamp_ntz'{}' landed_at"
+    lines = "select date'2021-01-01' invoice_date, '1' InvoiceNo, cast(2 as decimal(38,10)) amount, timestamp_ntz'{}' landed_at"
     for batch, landed in enumerate(("2021-01-01 10:00:00", "2021-02-01 10:00:00")):
         rows = spark.sql(lines.format(landed))
         write_batch(rows.select(*(F.col(f.name).cast(f.dataType) for f in jobs.DAY_LINE_SCHEMA)), on_time, batch)
@@ -190,7 +190,7 @@ def test_finished_days_survive_a_repeated_batch(spark, tmp_path):
 def test_closing_a_day_reads_only_batches_with_its_lines(spark, tmp_path):
     finished, on_time = str(tmp_path / "finished"), tmp_path / "lines"
     for batch, day in enumerate(("2021-01-01", "2021-02-01", "2021-03-01")):
-        line = f"select date'{day}' invoice_date, '1' InvoiceNo, cast(2 as decimal(38,6)) amount, timestamp_ntz'{day} 10:00:00' landed_at"
+        line = f"select date'{day}' invoice_date, '1' InvoiceNo, cast(2 as decimal(38,10)) amount, timestamp_ntz'{day} 10:00:00' landed_at"
         write_batch(spark.sql(line), str(on_time), batch)
         write_batch(spark.sql(line).select("invoice_date", "landed_at"), jobs._progress(finished), batch)
         jobs._finish_days(spark, str(on_time), finished, 72, batch)
