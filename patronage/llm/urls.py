@@ -2,9 +2,10 @@
 
 Rules name a host and the beginning of a path.  For urls without a rule, the
 paths of each host form a tree.  Segments that vary, such as article numbers,
-become a wildcard, and so do branches whose labelled urls are blocked about as
-often as those of the whole parent.  A template is rejected if the smoothed
-share of blocked urls among its labelled ones is high.
+become the wildcard ``*``.  Large branches whose labelled urls are blocked about
+as often as those of the whole parent are merged as ``+``, apart from it.  A
+template is rejected if the smoothed share of blocked urls among its own
+labelled ones is high; without any it is never rejected.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 from patronage.sources import tables
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Urls that a segment needs to keep its name.
+#: Urls that a segment needs to keep its name, and labelled segments that are taken for values of one that varies.
 MIN_URLS = 5
 #: Standard errors within which a branch counts as blocked as often as its parent.
 SIMILAR = 2.0
-#: Labelled urls of average purity that each template has besides its own, and the purity that rejects.
-PRIOR_URLS, REJECT = 5, 0.8
+#: Urls of either label that each template has besides its own, and the share of blocked ones that rejects.
+PRIOR_URLS, REJECT = 1, 0.8
 
 #: Verdict for each host and path beginning; a rule holds for all subdomains, and the longest one wins.
 LANGUAGE_SECTION_RULES = {
@@ -51,44 +52,74 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*(F.when(fits(r), F.lit(r)) for r in ordered), F.lit(None).cast("string"))
 
 
+def _shared(first: Column, last: Column) -> Column:
+    """How many segments the first and the last of sorted paths, and so all between them, have in common."""
+    differs = F.array_position(F.zip_with(first, last, lambda a, b: a.eqNullSafe(b)), False)
+    return F.when(differs > 0, differs - 1).otherwise(F.size(first)).cast("int")
+
+
+def _literal(segments: Column) -> Column:
+    return F.array_join(F.transform(segments, lambda s: F.concat(F.lit("/"), s)), "")
+
+
 def path_templates(urls: DataFrame) -> DataFrame:
     """Add ``template`` to rows with ``host``, ``path`` and ``blocked`` (true, false or unlabelled null).
 
-    A template has a literal segment or ``*`` for each level that the path has.
+    A template has a literal segment, ``*`` or ``+`` for each level that the
+    path has.  Each round decides on one branching of every host's tree;
+    segments that all urls of a branch share are passed at once, so long paths
+    take no more rounds than short ones unless they branch at every level.
+    Segments with few labelled urls keep their names, too, unless their parent
+    has many such segments: labels of one section say nothing about the next.
     """
-    counts = [
-        F.count("*").alias("urls"),
-        F.count("blocked").alias("labelled"),
-        F.coalesce(F.sum(F.col("blocked").cast("int")), F.lit(0)).alias("bad"),
-    ]
-    columns, done, level = [c for c in urls.columns if c != "template"], [], 0
-    urls = urls.withColumn("template", F.lit("")).withColumn("segments", F.split("path", "/")).checkpoint()
+    columns, done = [c for c in urls.columns if c != "template"], []
+    # a path starts with a slash or is empty
+    segments = F.when(F.col("path") == "", F.array().cast("array<string>")).otherwise(F.split(F.substring("path", 2, 2**31 - 1), "/"))
+    urls = urls.withColumn("template", F.lit("")).withColumn("segments", segments).checkpoint()
+    small, marked = F.col("urls") < MIN_URLS, F.col("labelled") > 0
     while True:
-        level += 1
-        deeper = F.size("segments") > level
+        deeper = F.size("segments") > 0
         done.append(urls.where(~deeper).select(*columns, "template"))
-        urls = urls.where(deeper).withColumn("segment", F.get("segments", F.lit(level)))
+        urls = urls.where(deeper)
         if urls.isEmpty():
             return reduce(DataFrame.unionByName, done)
-        branches = urls.groupBy("host", "template", "segment").agg(*counts).checkpoint()
+        urls = urls.withColumn("segment", F.col("segments")[0]).withColumn("rest", F.slice("segments", 2, 2**31 - 1))
+        branches = urls.groupBy("host", "template", "segment").agg(
+            F.count("*").alias("urls"),
+            F.count("blocked").alias("labelled"),
+            F.count_if("blocked").alias("bad"),
+            _shared(F.min("rest"), F.max("rest")).alias("shared"),
+        )
+        branches = branches.checkpoint()
         parents = branches.groupBy("host", "template").agg(
-            *(F.sum(c).alias(f"all_{c}") for c in ("urls", "labelled", "bad"))
+            *(F.sum(c).alias(f"all_{c}") for c in ("urls", "labelled", "bad")), F.count_if(small & marked).alias("marked_segments")
+        )
+        rate = F.col("all_bad") / F.nullif("all_labelled", F.lit(0))
+        error = F.sqrt(rate * (1 - rate) / F.nullif("labelled", F.lit(0)))
+        similar = F.abs(F.col("bad") / F.nullif("labelled", F.lit(0)) - rate) <= SIMILAR * error
+        alone = F.col("all_urls") == F.col("urls")
+        name = (
+            F.when(~small & marked & similar & ~alone, "+")
+            .when(~small, F.col("segment"))
+            .when(marked & (F.col("marked_segments") < MIN_URLS), F.col("segment"))
         )
-        rate = F.col("all_bad") / F.col("all_labelled")
-        error = F.sqrt(rate * (1 - rate) / F.col("labelled"))
-        similar = F.abs(F.col("bad") / F.col("labelled") - rate) <= SIMILAR * error
-        own_name = (F.col("urls") >= MIN_URLS) & ~F.coalesce(F.when(F.col("labelled") > 0, similar), F.lit(False))
-        # no segment below a parent with so few urls can have a name, so their templates end here
+        # below a parent with so few urls there is nothing to tell apart, so their templates end here
         last = F.col("all_urls") < MIN_URLS
-        named = branches.join(parents, ["host", "template"]).where(own_name | last)
-        named = named.select("host", "template", "segment", F.when(own_name, F.col("segment")).alias("name"), last.alias("last"))
-        rest = F.repeat(F.lit("/*"), F.size("segments") - level)
-        step = F.when(F.col("last"), rest).otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
+        # small branches without labels can't have names, so they needn't meet their parent
+        named = branches.where(~small | marked).join(parents.where(~last), ["host", "template"])
+        ends = branches.join(parents.where(last), ["host", "template"])
+        named = named.unionByName(ends).select(
+            "host", "template", "segment", name.alias("name"), last.alias("last"), F.when(name == F.col("segment"), F.col("shared")).alias("shared")
+        )
+        jump = F.coalesce(F.when(~F.col("last"), F.col("shared")), F.lit(0))
+        step = F.concat(F.lit("/"), F.coalesce("name", F.lit("*")))
+        step = F.when(F.col("last"), F.concat(step, F.repeat(F.lit("/*"), F.size("rest")))).otherwise(
+            F.concat(step, _literal(F.slice("rest", F.lit(1), jump)))
+        )
+        left = F.when(F.col("last"), F.array().cast("array<string>")).otherwise(F.slice("rest", jump + 1, F.lit(2**31 - 1)))
         urls = (
             urls.join(named, ["host", "template", "segment"], "left")
-            .withColumn("template", F.concat("template", step))
-            .withColumn("segments", F.when(F.col("last"), F.array().cast("array<string>")).otherwise(F.col("segments")))
-            .select(*columns, "template", "segments")
+            .select(*columns, F.concat("template", F.coalesce(step, F.lit("/*"))).alias("template"), left.alias("segments"))
             .checkpoint()
         )
 
@@ -105,9 +136,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], *, page_id: str = "page_
     urls = urls.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     given = reduce(lambda c, r: c.when(F.col("rule") == r, rules[r]), rules, F.when(F.lit(False), "allow"))
     urls = path_templates(urls.withColumn("given", given).withColumn("blocked", F.col("given") == "block"))
-    bad = F.sum(F.col("blocked").cast("int"))
-    usual = urls.agg(F.avg(F.col("blocked").cast("int"))).first()[0] or 0.0
-    purity = (F.coalesce(bad, F.lit(0)) + PRIOR_URLS * usual) / (F.count("blocked") + PRIOR_URLS)
+    purity = (F.count_if("blocked") + PRIOR_URLS) / (F.count("blocked") + 2 * PRIOR_URLS)
     rejected = urls.groupBy("host", "template").agg(purity.alias("purity")).where(F.col("purity") >= REJECT)
     judged = urls.join(rejected, ["host", "template"], "left")
     learned = F.when(F.col("purity").isNotNull(), "block").otherwise("allow")

@@ -144,6 +144,23 @@ def test_templates_reach_to_the_end_of_deep_paths(spark):
     assert [found["b.org", p] for p in ("/1/2/3/4/5/", "", "/")] == ["/*/*/*/*/*/*", "", "/*"]
 
 
+def test_blocked_urls_of_one_host_say_nothing_about_others(spark):
+    paths = [f"bad.org/p{i}" for i in range(10)] + [f"site{i % 20}.org/page{i}/x{i}" for i in range(400)]
+    paths += [f"a.net/{part}/{i}" for part in ("es", "fr", "de", "en") for i in range(4)] + ["b.net/es/1", "b.net/es/2", "b.net/es/3", "b.net/de/1"]
+    pages = spark.createDataFrame([(i, f"http://{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    found = urls.judge_urls(pages, {"bad.org/": "block", "net/es/": "block", "net/fr/": "block"})
+    blocked = {r.host + r.path for r in found.where("verdict = 'block'").collect()}
+    assert blocked == {p for p in paths if p.startswith("bad.org") or "/es/" in p or "/fr/" in p}
+
+
+def test_long_paths_are_passed_at_once(spark):
+    trap = "/again" * 500
+    rows = [("a.org", trap, None)] * 6 + [("a.org", trap + f"/{i}", True) for i in range(9)] + [("b.org", trap, None)]
+    docs = spark.createDataFrame(rows, "host string, path string, blocked boolean")
+    found = {(r.host, r.path): r.template for r in urls.path_templates(docs).collect()}
+    assert found["a.org", trap] == trap and found["a.org", trap + "/3"] == trap + "/*" and found["b.org", trap] == "/*" * 500
+
+
 def check_shards(rows, sizes, tolerance):
     total, counts = [0] * 8, [[] for _ in range(8)]
     for row, size in zip(rows, sizes):
