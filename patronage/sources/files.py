@@ -51,6 +51,7 @@ def read_csv(
     multiline: bool = False,
     fail_fast: bool = False,
     null_value: str | None = None,
+    broken: str | None = None,
 ) -> DataFrame:
     """Read delivered CSV files.
 
@@ -63,6 +64,9 @@ def read_csv(
     * ``multiline`` must be set when quoted fields may contain line breaks; such
       files cannot be split, so each file is read by one task.
 
+    * ``broken`` names a further text column for records with too many or too
+      few fields: it holds the whole record, and is null for all others.
+
     Empty fields, quoted or not, read as null.  A path that matches nothing
     raises ``PATH_NOT_FOUND``.
     """
@@ -72,12 +76,15 @@ def read_csv(
         reader = reader.option("nullValue", null_value)
     if fail_fast:
         reader = reader.option("mode", "FAILFAST")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    text = reader.csv(path)
-    if not infer:
-        return text
-    return reader.schema(_inferred(text)).csv(path)
+    if schema is None:
+        text = reader.csv(path)
+        schema = _inferred(text) if infer else text.schema
+    elif isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    if broken is not None:
+        schema = T.StructType([*schema.fields, T.StructField(broken, T.StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", broken)
+    return reader.schema(schema).csv(path)
 
 
 def _inferred(text: DataFrame) -> T.StructType:
@@ -137,7 +144,9 @@ _SEQUENCE = (
 )
 
 
-def read_csv_lenient_utf8(spark: SparkSession, path: str, *, sep: str = ",", fail_fast: bool = False) -> DataFrame:
+def read_csv_lenient_utf8(
+    spark: SparkSession, path: str, *, sep: str = ",", fail_fast: bool = False, broken: str | None = None
+) -> DataFrame:
     """Read header CSV files as UTF-8, dropping invalid byte sequences.
 
     A UTF-8 decoder turns invalid bytes into U+FFFD, which cannot then be told
@@ -145,13 +154,17 @@ def read_csv_lenient_utf8(spark: SparkSession, path: str, *, sep: str = ",", fai
     each byte, bytes outside valid sequences are removed, and the rest is
     decoded.  Every column is text; empty fields read as null.  Records with
     more fields than the header lose the rest and shorter ones are filled with
-    nulls, unless ``fail_fast`` makes either fail the read.
+    nulls, unless ``fail_fast`` makes either fail the read; ``broken`` names a
+    further column that holds such records whole.
     """
     reader = spark.read.options(**_DIALECT, encoding="ISO-8859-1", header=True, multiLine=True, sep=sep)
     found = reader.csv(path)
     if fail_fast:
         # without column pruning, as it would hide fields that the query doesn't use
         found = reader.options(mode="FAILFAST").schema(found.schema).csv(path)
+    elif broken is not None:
+        fields = [*found.schema.fields, T.StructField(broken, T.StringType())]
+        found = reader.options(columnNameOfCorruptRecord=broken).schema(T.StructType(fields)).csv(path)
     columns = []
     for name in found.columns:
         valid = F.regexp_replace(F.col(f"`{name}`"), f"({_SEQUENCE})|[\\x80-\\xFF]", "$1")
