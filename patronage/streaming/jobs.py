@@ -29,10 +29,10 @@ from patronage.streaming.landing import (
     BATCH_ID,
     PURCHASE_SCHEMA,
     REVIEW_SCHEMA,
-    compact_changes,
     landed_stream,
     latest_per_key,
     read_batches,
+    trigger,
     write_batch,
 )
 
@@ -41,10 +41,6 @@ from patronage.streaming.landing import (
 ON_TIME_HOURS = 72
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-
-
 # --- strict purchase ingest -------------------------------------------------
 
 INGEST_SCHEMA = T.StructType(
@@ -85,7 +81,7 @@ def start_purchase_ingest(
             both.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
@@ -121,7 +117,7 @@ def start_review_classify(
     stream = landed_stream(spark, source, REVIEW_SCHEMA, max_files_per_trigger)
     flagged = stream.select("cid", "review_id", "landed_at", positive_flag("review_str").alias("positive_review"))
     writer = flagged.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-    return _trigger(writer.outputMode("append"), available_now).start()
+    return trigger(writer.outputMode("append"), available_now).start()
 
 
 def read_classified(spark: SparkSession, target: str) -> DataFrame:
@@ -165,22 +161,12 @@ def start_customer_spend(
         .foreachBatch(lambda df, batch_id: write_batch(df, changes, batch_id))
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
-def read_customer_spend(spark: SparkSession, changes: str, snapshots: str | None = None) -> DataFrame:
+def read_customer_spend(spark: SparkSession, changes: str) -> DataFrame:
     """Current spend per raw customer key; the null key is one row."""
-    return latest_per_key(spark, changes, SPEND_SCHEMA, ["CustomerID"], snapshots)
-
-
-def compact_customer_spend(spark: SparkSession, changes: str, snapshots: str) -> int | None:
-    """Snapshot the running spend so later reads skip the batches it covers."""
-    return compact_changes(spark, changes, SPEND_SCHEMA, ["CustomerID"], snapshots)
-
-
-def compact_review_stats(spark: SparkSession, changes: str, snapshots: str) -> int | None:
-    """Snapshot the running review stats so later reads skip the batches it covers."""
-    return compact_changes(spark, changes, STATS_SCHEMA, ["cid"], snapshots)
+    return latest_per_key(spark, changes, SPEND_SCHEMA, ["CustomerID"])
 
 
 # --- daily revenue with late lines set aside ----------------------------------
@@ -257,7 +243,7 @@ def start_daily_revenue(
             _finish_days(spark, on_time, finished, on_time_hours, batch_id)
 
     writer = tagged.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 # Per batch: the invoice days it brought on-time lines for, and (with a null
@@ -382,7 +368,7 @@ def start_user_behavior_metric(
         .foreachBatch(lambda df, batch_id: write_batch(df, stats_changes, batch_id))
         .option("checkpointLocation", checkpoint.rstrip("/") + "/stats")
     )
-    return [spend_q, _trigger(writer, available_now).start()]
+    return [spend_q, trigger(writer, available_now).start()]
 
 
 def read_user_behavior_metric(
@@ -390,13 +376,10 @@ def read_user_behavior_metric(
     spend_changes: str,
     stats_changes: str,
     run_date: str,
-    *,
-    spend_snapshots: str | None = None,
-    stats_snapshots: str | None = None,
 ) -> DataFrame:
     """The dated metric from the current running totals: keys present in both, exact text match."""
-    spend = read_customer_spend(spark, spend_changes, spend_snapshots).drop("lines")
-    stats = latest_per_key(spark, stats_changes, STATS_SCHEMA, ["cid"], stats_snapshots)
+    spend = read_customer_spend(spark, spend_changes).drop("lines")
+    stats = latest_per_key(spark, stats_changes, STATS_SCHEMA, ["cid"])
     return with_run_date(join_metrics(spend, stats).select(*METRIC_COLUMNS), run_date)
 
 
@@ -408,8 +391,6 @@ __all__ = [
     "read_classified",
     "start_customer_spend",
     "read_customer_spend",
-    "compact_customer_spend",
-    "compact_review_stats",
     "start_daily_revenue",
     "read_daily_revenue",
     "read_finished_days",

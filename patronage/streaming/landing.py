@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 PURCHASE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in (
@@ -82,82 +82,21 @@ def read_batches(
     return df.select(*[f.name for f in schema.fields])
 
 
-def _read_changes(spark: SparkSession, changes: str, schema: T.StructType, after: int | None) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(changes.rstrip("/"))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], full)
-        raise
-    return df if after is None else df.where(F.col("batch_id") > after)
-
-
-def _newest_snapshot(spark: SparkSession, snapshots: str | None) -> int | None:
-    """The highest batch id covered by a completed snapshot, if any."""
-    if not snapshots:
-        return None
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(snapshots)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    covered = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            covered.append(int(name[len("upto="):]))
-    return max(covered) if covered else None
-
-
-def _current_rows(
-    spark: SparkSession, changes: str, schema: T.StructType, snapshots: str | None, upto: int | None = None
-) -> DataFrame:
-    """Changelog rows still relevant: the newest snapshot plus the batches after it."""
-    covered = _newest_snapshot(spark, snapshots)
-    rows = _read_changes(spark, changes, schema, covered)
-    if upto is not None:
-        rows = rows.where(F.col("batch_id") <= upto)
-    if covered is not None:
-        base = spark.read.schema(schema).parquet(f"{snapshots.rstrip('/')}/upto={covered}")
-        rows = base.withColumn("batch_id", F.lit(covered).cast("long")).unionByName(rows)
-    return rows
-
-
-def _latest(rows: DataFrame, schema: T.StructType, keys: list[str]) -> DataFrame:
-    value_cols = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max(F.struct("batch_id", *value_cols)).alias("v")
-    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
-
-
-def latest_per_key(
-    spark: SparkSession, changes: str, schema: T.StructType, keys: list[str], snapshots: str | None = None
-) -> DataFrame:
+def latest_per_key(spark: SparkSession, changes: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The current value of every key from a changelog written batch by batch.
 
     The row of the highest batch id wins; the choice is a ``max`` over a struct,
-    so it is made during partial aggregation.  With ``snapshots`` (written by
-    :func:`compact_changes`) only the newest snapshot and the batches after it
-    are read; older batch folders are skipped by partition pruning.
+    so it is made during partial aggregation.
     """
-    return _latest(_current_rows(spark, changes, schema, snapshots), schema, keys)
-
+    rows = read_batches(spark, changes, T.StructType([*schema.fields, BATCH_ID]))
+    value_cols = [f.name for f in schema.fields if f.name not in keys]
+    latest = F.max(F.struct("batch_id", *value_cols)).alias("v")
+    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
 
-def compact_changes(
-    spark: SparkSession, changes: str, schema: T.StructType, keys: list[str], snapshots: str
-) -> int | None:
-    """Write the value of every key as of the last committed batch as a new snapshot.
 
-    Returns the batch id the snapshot covers (None when there are no batches).
-    Batches committed while it runs are left for the next snapshot; batch
-    folders are left in place and are skipped by later reads.
-    """
-    covered = _read_changes(spark, changes, schema, None).agg(F.max("batch_id")).first()[0]
-    if covered is None:
-        return None
-    current = _latest(_current_rows(spark, changes, schema, snapshots, upto=covered), schema, keys)
-    current.write.mode("overwrite").parquet(f"{snapshots.rstrip('/')}/upto={covered}")
-    return covered
+def trigger(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+    """Process what has landed and stop, or look for new files every 30 seconds."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -18,6 +18,8 @@ TABLES = [
     "review_ratings",
     "product_prices",
     "metric_snapshots",
+    "review_logs",
+    "events",
     "stop_words",
 ]
 

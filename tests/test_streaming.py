@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patronage.operators.metrics import classify
 from patronage.plans import behavior, purchases
 from patronage.sources import tables
-from patronage.streaming import jobs
+from patronage.streaming import jobs, matching
 from patronage.streaming.landing import run_until_caught_up
 from tests.conftest import assert_same_rows, duck
 
@@ -106,12 +106,6 @@ def test_streamed_metric_equals_batch_metric(spark, small, tmp_path):
             run_until_caught_up(q)
     got = jobs.read_user_behavior_metric(spark, spend, stats, "2021-11-00")
     assert_same_rows(got.collect(), duck(behavior.USER_BEHAVIOR_METRIC_DATED_SQL, small))
-    jobs.compact_customer_spend(spark, spend, str(tmp_path / "ss"))
-    jobs.compact_review_stats(spark, stats, str(tmp_path / "rs"))
-    compacted = jobs.read_user_behavior_metric(
-        spark, spend, stats, "2021-11-00", spend_snapshots=str(tmp_path / "ss"), stats_snapshots=str(tmp_path / "rs")
-    )
-    assert_same_rows(compacted.collect(), duck(behavior.USER_BEHAVIOR_METRIC_DATED_SQL, small))
     db = "s_" + uuid.uuid4().hex[:10]
     spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path / db}'")
     once = jobs.publish_streamed_metric(spark, spend, stats, f"{db}.metric", "2021-11-00").collect()
@@ -133,19 +127,25 @@ def test_restart_without_new_files_adds_nothing(spark, small, tmp_path):
     assert total == tables.purchases(spark, small).count()
 
 
-def test_compacted_changes_read_the_same(spark, odd, tmp_path):
-    landing, changes, ckpt, snaps = (str(tmp_path / x) for x in ("in", "ch", "c", "snap"))
-    drops = _drops(_land(tables.purchases(spark, odd)))
-    for i, drop in enumerate(drops):
-        drop.repartition(2).write.mode("append").parquet(landing)
-        run_until_caught_up(jobs.start_customer_spend(spark, landing, changes, ckpt, max_files_per_trigger=1))
-        if i == 1:
-            assert jobs.compact_customer_spend(spark, changes, snaps) is not None
-    full = jobs.read_customer_spend(spark, changes)
-    compacted = jobs.read_customer_spend(spark, changes, snaps)
-    assert full.exceptAll(compacted).count() == 0 and compacted.exceptAll(full).count() == 0
-    expected = duck(
-        "WITH " + purchases.WHOLE_LINES_SQL + " SELECT CustomerID, CAST(sum(qty * price) AS BIGINT), count(*) FROM whole GROUP BY 1",
-        odd,
-    )
-    assert_same_rows(compacted.collect(), expected)
+def test_matched_logs_equal_the_batch(spark, odd, tmp_path):
+    logs, reviews = tables.read_table(spark, odd, "review_logs"), tables.reviews(spark, odd)
+    latest = logs.agg(F.lit("not reviewed").alias("review_id"), F.lit(None).cast("string").alias("log"), F.max("landed_at").alias("landed_at"))
+    logs = logs.unionByName(latest)
+    whole = [tuple(r) for r in matching.match_reviews_to_logs(logs, reviews).collect()]
+    for ahead in (0, 1):
+        l_land, r_land, target, ckpt = (str(tmp_path / f"{x}{ahead}") for x in "lrtc")
+        drops = list(zip(_drops(_land(logs)), _drops(_land(reviews))))
+        for i in range(len(drops) + ahead):  # with ahead, the reviews come one drop later
+            if i < len(drops):
+                drops[i][0].repartition(2).write.mode("append").parquet(l_land)
+            if i >= ahead:
+                drops[i - ahead][1].repartition(2).write.mode("append").parquet(r_land)
+            else:
+                drops[0][1].limit(0).write.parquet(r_land)
+            run_until_caught_up(matching.start_matching(spark, l_land, r_land, target, ckpt))
+        waiting = len(whole) - matching.read_matched(spark, target).count()
+        assert waiting > 0, "the last entries can still be matched"
+        matching.end_streams(spark, l_land, r_land)
+        run_until_caught_up(matching.start_matching(spark, l_land, r_land, target, ckpt))
+        run_until_caught_up(matching.start_matching(spark, l_land, r_land, target, ckpt))
+        assert_same_rows(matching.read_matched(spark, target).collect(), whole)
