@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import parse_invoice_time
 from patronage.functions.numbers import format_amount, parse_amount, signed_integer
-from patronage.operators import cleaning, metrics, profiling
+from patronage.operators import cleaning, metrics, profiling, spelling
 from patronage.operators.lines import product_code
 from patronage.sources import tables
 from patronage.sources.tables import PURCHASE_COLUMNS, PURCHASE_CSV_COLUMNS
@@ -360,3 +360,26 @@ SELECT stock_code, max(Description) FILTER (WHERE place = 1) AS name, count(Desc
        CAST(sum(n) AS BIGINT) AS lines
 FROM r GROUP BY stock_code
 """
+
+
+def similar_product_names(spark: SparkSession, root: str) -> DataFrame:
+    """Product names that may differ only by typing errors, with the purchase lines that have each."""
+    name = F.upper(F.trim(F.regexp_replace("Description", "\\s+", " ")))
+    counts = tables.purchases(spark, root).groupBy(name.alias("name")).agg(F.count("*").alias("lines")).where("name <> ''")
+    counts = counts.checkpoint()
+    pairs = spelling.similar_pairs(counts, "name")
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.select(F.col("name").alias(side), F.col("lines").alias(f"lines_{side}")), side)
+    return pairs.select(F.col("a").alias("name_a"), F.col("b").alias("name_b"), "distance", "lines_a", "lines_b")
+
+
+SIMILAR_PRODUCT_NAMES_SQL = r"""
+WITH names AS (
+  SELECT upper(trim(regexp_replace(Description, '\s+', ' ', 'g'))) AS name, count(*) AS lines
+  FROM purchase_lines GROUP BY 1 HAVING name <> ''
+)
+SELECT a.name AS name_a, b.name AS name_b, CAST(levenshtein(a.name, b.name) AS INT) AS distance,
+       a.lines AS lines_a, b.lines AS lines_b
+FROM names a JOIN names b ON a.name < b.name AND abs(length(a.name) - length(b.name)) <= 2
+WHERE levenshtein(a.name, b.name) <= 2
+"""

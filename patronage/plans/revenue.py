@@ -371,3 +371,39 @@ def approx_heavy_stock_codes(spark: SparkSession, root: str, fraction: float = 0
     """Products making up at least ``fraction`` of all purchase lines, found in one pass."""
     found = heavy_hitters(tables.purchases(spark, root), product_code("StockCode"), fraction, error)
     return found.select(F.col("key").alias("stock_code"), F.col("estimate").cast("double").alias("lines_estimate"))
+
+
+def revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, customers and revenue for every subset of country, month and product, from one scan.
+
+    Lines are added up by customer first, so the eight groupings start from
+    fewer rows and no grouping depends on how many lines a customer has.
+    """
+    levels = {"country": F.col("country_key"), "month": F.date_format("invoice_time", "yyyy-MM"), "stock_code": F.col("product")}
+    keys = [column.alias(name) for name, column in levels.items()]
+    sums = _lines(spark, root).groupBy(*keys, "customer_id").agg(F.count("*").alias("lines"), F.try_sum("amount").alias("amount"))
+    totals = sums.cube(*levels).agg(
+        F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in levels)).alias("grouped_by"),
+        F.sum("lines").alias("lines"),
+        F.countDistinct("customer_id").alias("customers"),
+        money("amount").alias("revenue"),
+    )
+    grouped_by = F.when(F.col("grouped_by") == "", "total").otherwise(F.col("grouped_by")).alias("grouped_by")
+    return totals.select(grouped_by, *levels, "lines", "customers", "revenue")
+
+
+REVENUE_SUBTOTALS_SQL = (
+    "WITH "
+    + EXACT_LINES_SQL
+    + """, keyed AS (
+  SELECT country_key AS country, strftime(invoice_time, '%Y-%m') AS month, product AS stock_code, customer_id, amount
+  FROM exact_lines
+)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(country) = 0 THEN 'country' END,
+         CASE WHEN grouping(month) = 0 THEN 'month' END,
+         CASE WHEN grouping(stock_code) = 0 THEN 'stock_code' END), ''), 'total') AS grouped_by,
+       country, month, stock_code, count(*) AS lines, count(DISTINCT customer_id) AS customers,
+       CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS revenue
+FROM keyed GROUP BY CUBE (country, month, stock_code)
+"""
+)

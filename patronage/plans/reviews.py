@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import parse_iso_time
-from patronage.functions.numbers import customer_key_normal_form
+from patronage.functions.numbers import customer_key_normal_form, customer_number
 from patronage.functions.text import positive_flag, remove_stop_words, tokenize
 from patronage.operators import metrics
+from patronage.operators.lines import EXACT_LINES_SQL, exact_lines
 from patronage.plans.behavior import USER_BEHAVIOR_METRIC_SQL
 from patronage.sources import tables
 
@@ -334,3 +335,52 @@ def classify_logged_reviews(spark: SparkSession, root: str, run_date: str = "202
         "entry.ip",
         F.lit(run_date).alias("insert_date"),
     )
+
+
+def purchases_before_reviews(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """What each review's customer bought in the ``days`` before the review landed.
+
+    Purchases are dealt into stretches of that length, so a review meets only
+    those of its own stretch and of the one before.
+    """
+    span = days * 86_400
+    stretch = lambda time: F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time)) / span)
+    reviews = tables.reviews(spark, root).groupBy("review_id").agg(F.min(F.struct("landed_at", "cid")).alias("review"))
+    reviews = reviews.select("review_id", customer_number("review.cid").alias("customer_id"), F.col("review.landed_at").alias("landed_at"))
+    reviews = reviews.checkpoint()
+    bought = exact_lines(tables.purchases(spark, root)).where("customer_id IS NOT NULL AND invoice_time IS NOT NULL AND NOT cancelled")
+    bought = bought.select("customer_id", "invoice_time", "InvoiceNo", "product").distinct()
+    bought = bought.withColumn("stretch", stretch("invoice_time"))
+    looking = reviews.withColumn("stretch", F.explode(F.array(stretch("landed_at") - 1, stretch("landed_at"))))
+    ago = F.timestamp_diff("MICROSECOND", F.col("invoice_time"), F.col("landed_at"))
+    near = looking.join(bought, ["customer_id", "stretch"]).where(ago.between(0, span * 1_000_000))
+    found = near.groupBy("review_id").agg(
+        F.countDistinct("InvoiceNo").alias("invoices"),
+        F.countDistinct("product").alias("products"),
+        F.max(F.struct("invoice_time", "InvoiceNo")).alias("last"),
+    )
+    return reviews.join(found, "review_id", "left").select(
+        "review_id",
+        "customer_id",
+        F.coalesce("invoices", F.lit(0)).alias("invoices"),
+        F.coalesce("products", F.lit(0)).alias("products"),
+        F.col("last.InvoiceNo").alias("last_invoice"),
+        F.col("last.invoice_time").alias("last_purchased_at"),
+    )
+
+
+PURCHASES_BEFORE_REVIEWS_SQL = (
+    "WITH "
+    + EXACT_LINES_SQL
+    + """, written AS (
+  SELECT DISTINCT review_id, landed_at, CASE WHEN regexp_full_match(trim(cid), '[0-9]+([.]0+)?')
+         THEN TRY_CAST(regexp_extract(trim(cid), '^([0-9]+)', 1) AS BIGINT) END AS customer_id
+  FROM movie_reviews
+)
+SELECT w.review_id, w.customer_id, count(DISTINCT InvoiceNo) AS invoices, count(DISTINCT product) AS products,
+       (max(struct_pack(t := invoice_time, i := InvoiceNo))).i AS last_invoice, max(invoice_time) AS last_purchased_at
+FROM written w LEFT JOIN exact_lines p ON p.customer_id = w.customer_id AND NOT cancelled
+ AND invoice_time BETWEEN w.landed_at - INTERVAL 7 DAYS AND w.landed_at
+GROUP BY w.review_id, w.customer_id
+"""
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from patronage.plans import behavior, history, prices, purchases, returns, revenue, reviews, snapshots
+from patronage.plans import behavior, history, neighbourhood, prices, purchases, returns, revenue, reviews, snapshots
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -36,6 +36,11 @@ CASES = {
     "metric_backfill": (history.metric_backfill, history.METRIC_BACKFILL_SQL),
     "rfm_scores": (revenue.rfm_scores, revenue.RFM_SCORES_SQL),
     "customer_cohort_retention": (revenue.customer_cohort_retention, revenue.CUSTOMER_COHORT_RETENTION_SQL),
+    "revenue_subtotals": (revenue.revenue_subtotals, revenue.REVENUE_SUBTOTALS_SQL),
+    "similar_product_names": (purchases.similar_product_names, purchases.SIMILAR_PRODUCT_NAMES_SQL),
+    "purchases_before_reviews": (reviews.purchases_before_reviews, reviews.PURCHASES_BEFORE_REVIEWS_SQL),
+    "monthly_price_index": (prices.monthly_price_index, prices.MONTHLY_PRICE_INDEX_SQL),
+    "nearest_store_prices": (neighbourhood.nearest_store_prices, neighbourhood.NEAREST_STORE_PRICES_SQL),
     "review_stats": (reviews.review_stats, reviews.REVIEW_STATS_SQL),
     "tokenize_reviews": (reviews.tokenize_reviews, reviews.TOKENIZE_REVIEWS_SQL),
     "review_content_words": (reviews.review_content_words, reviews.REVIEW_CONTENT_WORDS_SQL),
