@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from heapq import heapify, heappop, heappush
+from sys import getsizeof
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from patronage.sources import tables
 
 SPACE = "▁"
-#: Different words whose counts a task remembers.
-_REMEMBERED = 1_000_000
+#: Bytes of memory that a task's remembered words may take, about, and the longest word remembered.
+_REMEMBERED, _LONGEST = 150_000_000, 40
 
 
 def load_ranks(model_file: str) -> dict[str, float]:
@@ -88,11 +89,16 @@ class WordCounts(dict):
     def __init__(self, ranks: dict[str, float]):
         super().__init__()
         self.ranks = ranks
+        self.size = 0
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        self[word] = count = count_tokens(word.replace(" ", SPACE), self.ranks)
+        count = count_tokens(word.replace(" ", SPACE), self.ranks)
+        if len(word) <= _LONGEST:  # longer ones, such as lines of languages without spaces, hardly come back
+            self.size += getsizeof(word) + 100
+            if self.size > _REMEMBERED:
+                self.clear()
+                self.size = 0
+            self[word] = count
         return count
 
     def of(self, text: str | None) -> int:
@@ -101,15 +107,21 @@ class WordCounts(dict):
         return sum(map(self.__getitem__, self._word.findall(" " + text.replace(SPACE, " "))))
 
 
-_counts: dict[int, WordCounts] = {}
+_latest = WordCounts({})
+
+
+def _known_words(ranks: dict[str, float]) -> WordCounts:
+    """The word counts of this worker process, which later tasks go on with; only those of the latest model are kept."""
+    global _latest
+    if _latest.ranks is not ranks:
+        _latest = WordCounts(ranks)
+    return _latest
 
 
 def _counter(ranks: Broadcast[dict[str, float]]):
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        # kept by the worker process, so later tasks go on with the words it knows
-        known = _counts.setdefault(id(ranks.value), WordCounts(ranks.value))
-        return pa.array(map(known.of, texts.to_pylist()), pa.int64())
+        return pa.array(map(_known_words(ranks.value).of, texts.to_pylist()), pa.int64())
 
     return count
 

@@ -133,6 +133,19 @@ def test_token_counts_equal_the_library(spark, model_file, small):
     assert found == [0, 0, *map(len, library.encode(texts))]
 
 
+def test_remembered_words_are_bounded(monkeypatch):
+    # texts made up for the test: lines without spaces, and many different short words
+    monkeypatch.setattr(tokens, "_REMEMBERED", 50_000)
+    words = tokens.WordCounts({"ab": 1.0, "▁a": 2.0})
+    fresh = lambda text: tokens.WordCounts(words.ranks).of(text)
+    for i in range(300):
+        text = "\n".join(f"{i}中文" * 30 + "ab" * j for j in range(3)) + f" ab{i} x{i} ab"
+        assert words.of(text) == fresh(text)
+        assert sum(map(len, words)) < 50_000 and max(map(len, words)) <= tokens._LONGEST
+    assert tokens._known_words(words.ranks) is tokens._known_words(words.ranks)
+    assert tokens._known_words({}) is not tokens._known_words(words.ranks)
+
+
 def expected_lines(rows, min_chars, min_docs):
     low = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     key = lambda line: line.strip(" \t\n\r\x0b\x0c").translate(low)
