@@ -11,18 +11,21 @@ from __future__ import annotations
 
 import math
 import re
-from itertools import chain
+from array import array
+from bisect import bisect_left, bisect_right
+from dataclasses import dataclass
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.words import alphanumeric_words, utf8
 from patronage.sources import tables
 
-#: Test-item text held by one automaton.  A larger item set is dealt over several automata.
+#: Test-item text held by one automaton while it is built.  A larger item set is dealt over several automata.
 ITEM_BYTES = 2_000_000
 #: Words from which an item shorter than a window counts towards what is known of a document, when passages are removed.
 SHORT_ITEM = 5
@@ -40,60 +43,83 @@ _FOUND_ARROW = pa.struct(
 
 
 class ItemAutomaton:
-    """Generalised suffix automaton over the words of test items.
+    """Generalised suffix automaton over the words of test items, kept in flat sorted arrays.
 
     A window is ``window`` consecutive words of an item, or a whole item that
-    has fewer.  Items without words have no window.
+    has fewer.  Items without words have no window.  Words are numbered by
+    ``numbers``, which may number words of other automata, too.
     """
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
-        self.window = window
-        self.step: list[dict[bytes, int]] = [{}]
-        self.link = [-1]
-        self.length = [0]
-        items = [(name, words) for name, words in items if words]
-        for _, words in items:
+    def __init__(self, items: list[tuple[str, list[bytes]]], window: int, numbers: dict[bytes, int]):
+        step: list[dict[int, int]] = [{}]
+        link, length = [-1], [0]
+
+        def add(longest: int, steps: dict[int, int], shorter: int) -> int:
+            length.append(longest)
+            step.append(steps)
+            link.append(shorter)
+            return len(length) - 1
+
+        def exact(at: int, word: int) -> int:
+            """The state whose longest run is that of ``at`` plus ``word``, split off if need be."""
+            to = step[at][word]
+            if length[to] == length[at] + 1:
+                return to
+            part = add(length[at] + 1, dict(step[to]), link[to])
+            link[to] = part
+            while at >= 0 and step[at].get(word) == to:
+                step[at][word] = part
+                at = link[at]
+            return part
+
+        def extend(last: int, word: int) -> int:
+            if word in step[last]:
+                return exact(last, word)
+            new, at = add(length[last] + 1, {}, 0), last
+            while at >= 0 and word not in step[at]:
+                step[at][word] = new
+                at = link[at]
+            if at >= 0:
+                link[new] = exact(at, word)
+            return new
+
+        numbered = [(name, [numbers.setdefault(w, len(numbers)) for w in words]) for name, words in items if words]
+        for _, words in numbered:
             state = 0
             for word in words:
-                state = self._extend(state, word)
-        #: (state, number of words) of each window -> names of the items that have it
-        self.owners: dict[tuple[int, int], set[str]] = {}
-        for name, words in items:
+                state = extend(state, word)
+        self.link, self.length = array("i", link), array("i", length)
+        counts = np.fromiter(map(len, step), np.int64, len(step))
+        keys = np.repeat(np.arange(len(step)) << 32, counts)
+        keys += np.fromiter(chain.from_iterable(step), np.int64, keys.size)
+        targets = np.fromiter(chain.from_iterable(s.values() for s in step), np.int32, keys.size)
+        del step
+        order = np.argsort(keys)
+        #: state and word of each step, in order, and the states that the steps lead to
+        self.steps, self.targets = array("q", keys[order].tobytes()), array("i", targets[order].tobytes())
+        #: whether each word is in an item
+        self.known = np.zeros(len(numbers) + 1, dtype=bool)
+        self.known[np.fromiter((w for _, words in numbered for w in words), np.int64)] = True
+        self.names = [name for name, _ in numbered]
+        windows, owners = array("q"), array("i")
+        for owner, (_, words) in enumerate(numbered):
             size, state = min(len(words), window), 0
             for i, word in enumerate(words, 1):
-                state = self.step[state][word]
+                state = self._next(state, word)
                 if i >= size:
-                    self.owners.setdefault((self._holder(state, size), size), set()).add(name)
-        self.sizes = sorted({size for _, size in self.owners})
-
-    def _add(self, length: int, step: dict[bytes, int], link: int) -> int:
-        self.length.append(length)
-        self.step.append(step)
-        self.link.append(link)
-        return len(self.length) - 1
-
-    def _extend(self, last: int, word: bytes) -> int:
-        if word in self.step[last]:
-            return self._exact(last, word)
-        new, at = self._add(self.length[last] + 1, {}, 0), last
-        while at >= 0 and word not in self.step[at]:
-            self.step[at][word] = new
-            at = self.link[at]
-        if at >= 0:
-            self.link[new] = self._exact(at, word)
-        return new
-
-    def _exact(self, at: int, word: bytes) -> int:
-        """The state whose longest run is that of ``at`` plus ``word``, split off if need be."""
-        to = self.step[at][word]
-        if self.length[to] == self.length[at] + 1:
-            return to
-        part = self._add(self.length[at] + 1, dict(self.step[to]), self.link[to])
-        self.link[to] = part
-        while at >= 0 and self.step[at].get(word) == to:
-            self.step[at][word] = part
-            at = self.link[at]
-        return part
+                    windows.append(self._holder(state, size) << 32 | size)
+                    owners.append(owner)
+        order = np.lexsort((owners, windows))
+        #: state and length of each window, in order, and the items that have it
+        self.windows = array("q", np.asarray(windows)[order].tobytes())
+        self.owners = array("i", np.asarray(owners)[order].tobytes())
+        self.sizes = sorted({min(len(words), window) for _, words in numbered})
+
+    def _next(self, state: int, word: int) -> int:
+        """The state after one more word, or -1."""
+        key = state << 32 | word
+        at = bisect_left(self.steps, key)
+        return self.targets[at] if at < len(self.steps) and self.steps[at] == key else -1
 
     def _holder(self, state: int, size: int) -> int:
         """The state that stands for the last ``size`` words of ``state``'s runs."""
@@ -101,10 +127,11 @@ class ItemAutomaton:
             state = self.link[state]
         return state
 
-    def search(self, words: list[bytes], least: int = 1) -> tuple[list[tuple[int, int]], set[str]]:
+    def search(self, words: np.ndarray, least: int = 1) -> tuple[list[tuple[int, int]], set[str]]:
         """Word ranges covered by windows, in order and not overlapping, and the items they belong to.
 
-        Windows of fewer than ``least`` words are passed over.
+        ``words`` has the words' numbers, -1 for those without one.  Windows of
+        fewer than ``least`` words are passed over.
         """
         spans: list[tuple[int, int]] = []
         found: set[str] = set()
@@ -112,37 +139,63 @@ class ItemAutomaton:
         if not sizes or len(words) < sizes[0]:
             return spans, found
         known = np.zeros(len(words) + 2, dtype=np.int8)
-        known[1:-1] = np.fromiter(map(self.step[0].__contains__, words), dtype=np.int8, count=len(words))
+        # the last place of self.known is no word's, so it stands for all unknown ones
+        known[1:-1] = self.known[np.where(words < len(self.known) - 1, words, -1)]
         edges = np.flatnonzero(np.diff(known)).reshape(-1, 2)
         for first, end in edges[edges[:, 1] - edges[:, 0] >= sizes[0]].tolist():
             state = run = 0
-            for i in range(first, end):
-                word = words[i]
-                while word not in self.step[state]:
+            for i, word in enumerate(words[first:end].tolist(), first + 1):
+                while (to := self._next(state, word)) < 0:
                     state = self.link[state]
                     run = self.length[state]
-                state, run = self.step[state][word], run + 1
+                state, run = to, run + 1
                 for size in sizes:
                     if size > run:
                         break
-                    owners = self.owners.get((self._holder(state, size), size))
-                    if owners:
-                        found |= owners
-                        start = i + 1 - size
-                        while spans and spans[-1][1] >= start:
-                            start = min(start, spans.pop()[0])
-                        spans.append((start, i + 1))
+                    key = self._holder(state, size) << 32 | size
+                    at = bisect_left(self.windows, key)
+                    if at == len(self.windows) or self.windows[at] != key:
+                        continue
+                    found.update(self.names[o] for o in self.owners[at : bisect_right(self.windows, key, at)])
+                    start = i - size
+                    while spans and spans[-1][1] >= start:
+                        start = min(start, spans.pop()[0])
+                    spans.append((start, i))
         return spans, found
 
 
-def _automata(items: DataFrame, item_id: str, item_text: str, window: int):
-    """One automaton for each part of the items, built and yielded one at a time."""
+@dataclass
+class ItemSearch:
+    """All test items: their words' numbers and one automaton for each part of them.
+
+    Tasks hold them whole, in about ten times the memory that the items' text takes.
+    """
+
+    numbers: Broadcast[dict[bytes, int]]
+    parts: list[Broadcast[ItemAutomaton]]
+
+    def find(self, body: bytes | None, least: int = 1) -> tuple[int, list[tuple[int, int]], set[str]]:
+        """Words of a text, and the ranges and items found by any part."""
+        known = self.numbers.value
+        words = alphanumeric_words(body)
+        numbered = np.fromiter((known.get(w, -1) for w in words), np.int64, len(words))
+        results = [part.value.search(numbered, least) for part in self.parts]
+        return len(words), _union([span for spans, _ in results for span in spans]), set().union(*(names for _, names in results))
+
+
+def _item_search(items: DataFrame, item_id: str, item_text: str, window: int) -> ItemSearch:
+    """Build the automata one at a time, so that the driver never holds more than one."""
+    context = items.sparkSession.sparkContext
     items = items.select(F.col(item_id).cast("string").alias("name"), utf8(item_text).alias("body"))
     size = items.agg(F.sum(F.length("body"))).first()[0] or 0
-    parts = max(1, math.ceil(size / ITEM_BYTES))
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("name", "body"), F.lit(parts)) == part).toLocalIterator()
-        yield ItemAutomaton([(r.name or "", alphanumeric_words(r.body)) for r in rows], window)
+    count = max(1, math.ceil(size / ITEM_BYTES))
+    items = items.withColumn("part", F.pmod(F.xxhash64("name", "body"), F.lit(count)))
+    items = items.repartitionByRange("part").sortWithinPartitions("part").checkpoint() if count > 1 else items
+    numbers: dict[bytes, int] = {}
+    parts = []
+    for _, rows in groupby(items.toLocalIterator(), key=lambda r: r.part):
+        parts.append(context.broadcast(ItemAutomaton([(r.name or "", alphanumeric_words(r.body)) for r in rows], window, numbers)))
+    return ItemSearch(context.broadcast(numbers), parts)
 
 
 def _union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -155,20 +208,15 @@ def _union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _searcher(shared: Broadcast[ItemAutomaton]):
+def _searcher(items: ItemSearch):
     @F.arrow_udf(_FOUND)
-    def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    def search(texts: pa.Array) -> pa.Array:
         out = []
-        before = earlier.to_pylist() if earlier.null_count < len(earlier) else [None] * len(earlier)
-        for body, old in zip(texts.to_pylist(), before):
-            words = alphanumeric_words(body)
-            spans, names = shared.value.search(words)
-            if old:
-                spans = _union(spans + [(s["first"], s["end"]) for s in old["spans"]])
-                names = names.union(old["items"])
+        for body in texts.to_pylist():
+            n_words, spans, names = items.find(body)
             out.append(
                 {
-                    "n_words": len(words),
+                    "n_words": n_words,
                     "n_hit": sum(end - first for first, end in spans),
                     "items": sorted(names),
                     "spans": [{"first": first, "end": end} for first, end in spans],
@@ -194,14 +242,10 @@ def find_contamination(
     ``output`` is a struct: ``n_words``, ``n_hit`` (words inside an occurrence
     of a window), ``items`` (names of the items concerned, sorted as text) and
     ``spans`` (word ranges, end excluded).  Null and empty texts have no words
-    and no hits, as has everything when there are no items.  Repeated items
-    count under each of their names.
+    and no hits, and without items there are none.  Repeated items count under
+    each of their names.
     """
-    spark = docs.sparkSession
-    found: Column = F.lit(None).cast(_FOUND)
-    for automaton in _automata(items, item_id, item_text, window):
-        found = _searcher(spark.sparkContext.broadcast(automaton))(utf8(text), found)
-    return docs.withColumn(output, found)
+    return docs.withColumn(output, _searcher(_item_search(items, item_id, item_text, window))(utf8(text)))
 
 
 def cut_words(body: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -211,24 +255,20 @@ def cut_words(body: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(body[a:b] for a, b in zip(ends[::2], ends[1::2]))
 
 
-def _cleaner(parts: list[Broadcast[ItemAutomaton]], window: int, max_share: float):
-    def search(body: bytes | None, least: int) -> tuple[int, list[tuple[int, int]]]:
-        words = alphanumeric_words(body)
-        return len(words), _union([span for part in parts for span in part.value.search(words, least)[0]])
-
+def _cleaner(items: ItemSearch, window: int, max_share: float):
     @F.arrow_udf("struct<cut:string,drop:boolean>")
     def clean(texts: pa.Array) -> pa.Array:
         cuts, drops = [], []
         for body in texts.to_pylist():
             cut, drop = None, False
-            n_words, spans = search(body, min(SHORT_ITEM, window))
+            n_words, spans, _ = items.find(body, min(SHORT_ITEM, window))
             if sum(end - first for first, end in spans) > max_share * n_words:
                 spans, drop = [], True
             elif spans:
-                _, spans = search(body, window)
+                _, spans, _ = items.find(body, window)
             while spans:
                 body = cut = cut_words(body, spans)
-                _, spans = search(body, window)
+                _, spans, _ = items.find(body, window)
             cuts.append(None if cut is None else cut.decode())
             drops.append(drop)
         return pa.StructArray.from_arrays([pa.array(cuts, pa.string()), pa.array(drops)], ["cut", "drop"])
@@ -255,10 +295,8 @@ def remove_contamination(
     on, but are never cut out, as they are common phrases in other texts.
     Other documents, null and empty texts among them, stay unchanged.
     """
-    context = docs.sparkSession.sparkContext
-    parts = [context.broadcast(automaton) for automaton in _automata(items, item_id, item_text, window)]
     result = F.col("__cleaned")
-    cleaned = docs.withColumn("__cleaned", _cleaner(parts, window, max_share)(utf8(text))).where(~result["drop"])
+    cleaned = docs.withColumn("__cleaned", _cleaner(_item_search(items, item_id, item_text, window), window, max_share)(utf8(text))).where(~result["drop"])
     return cleaned.withColumn(text, F.coalesce(result["cut"], F.col(text))).select(*docs.columns)
 
 
