@@ -29,6 +29,8 @@ BITS = 64
 SEED = 42
 #: Hashes whose bits are counted at once, which bounds the memory for long texts.
 _CHUNK = 65_536
+#: Distinct fingerprints from which on keys are made of two segments.
+_MANY = 50_000_000
 #: Fingerprints under one key up to which all pairs are compared side by side.
 _SHORT_RUN = 32
 
@@ -58,14 +60,26 @@ def simhash(text: bytes | None, shingle: int) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def _segment_variants(max_bits: int) -> list[int]:
-    """Bit masks, as signed numbers, of the segments with one bit left out."""
-    segments = max_bits // 2 + 1
-    cuts = [BITS * i // segments for i in range(segments + 1)]
-    masks = []
-    for first, end in zip(cuts, cuts[1:]):
-        segment = (1 << end) - (1 << first)
-        masks += [segment & ~(1 << bit) for bit in range(first, end)]
+def _segments(count: int) -> list[tuple[int, list[int]]]:
+    """Bit masks of ``count`` nearly equal segments, each with those that leave out one of its bits."""
+    cuts = [BITS * i // count for i in range(count + 1)]
+    whole = [(1 << end) - (1 << first) for first, end in zip(cuts, cuts[1:])]
+    return [(mask, [mask & ~(1 << bit) for bit in range(first, end)]) for mask, first, end in zip(whole, cuts, cuts[1:])]
+
+
+def _segment_variants(max_bits: int, many: bool) -> list[int]:
+    """Bit masks, as signed numbers, one of which covers only equal bits of any two near fingerprints.
+
+    Of ``max_bits // 2 + 1`` segments one differs by a bit at most, so those
+    with one bit left out suffice.  Of ``max_bits + 1`` segments one is equal
+    and another differs by a bit at most.  Both together make more keys, but
+    far fewer fingerprints share one, which pays if there are ``many``.
+    """
+    if many:
+        segments = _segments(max_bits + 1)
+        masks = [equal | m for equal, _ in segments for other, variants in segments if other != equal for m in variants]
+    else:
+        masks = [m for _, variants in _segments(max_bits // 2 + 1) for m in variants]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
@@ -109,7 +123,8 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     of the result connect all fingerprints that reach each other through such
     links; pairs that are connected anyway may be left out.
     """
-    variants = F.array(*map(F.lit, _segment_variants(max_bits)))
+    many = max_bits > 0 and prints.count() > _MANY
+    variants = F.array(*map(F.lit, _segment_variants(max_bits, many)))
     keys = F.transform(variants, lambda mask: F.xxhash64(mask, mask.bitwiseAND(F.col("print"))))
     keyed = prints.select("print", F.explode(keys).alias("key"))
     by_key = keyed.repartition("key").sortWithinPartitions("key")
