@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patronage.sources import files, tables
 
@@ -118,7 +119,10 @@ def mix_sources(
     planned.mapInArrow(_planner(block_docs, temperature), "name string, block long, slot long").write.parquet(path)
     plan = spark.read.parquet(path).select(F.col("name").alias("__name"), F.col("block").alias("__block"), F.col("slot").alias("__slot"))
 
-    cell = F.pmod(F.xxhash64(doc_id, name), F.lit(max(1, total // _CELL_ROWS)))
+    # rows without an id are told apart by the rest of them
+    others = [f.name for f in docs.schema.fields if not isinstance(f.dataType, T.MapType)]
+    key = F.xxhash64(F.when(F.col(doc_id).isNull(), F.xxhash64(*others)), doc_id, name)
+    cell = F.pmod(key, F.lit(max(1, total // _CELL_ROWS)))
     own = docs.withColumn("__name", name).withColumn("__cell", cell)
     counts = own.groupBy("__name", "__cell").agg(F.count("*").alias("rows"))
     earlier = Window.partitionBy("__name").orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)
