@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from patronage.sources import tables
 
-#: Documents in one block, in one task's range of blocks, and queries that visit a range together.
-BLOCK, RANGE, QUERIES = 64, 16_384, 4_096
+#: Documents in one block, and queries that visit blocks together.
+BLOCK, QUERIES = 64, 4_096
+#: Vector elements that a task takes of either side, about.
+ELEMENTS = 8_000_000
 #: Sums up to this size are exact in floating point.
 _EXACT = 2.0**53
 
@@ -92,9 +94,12 @@ def _search_range(k: int):
         wanted, vectors = _matrix(queries["vector"]), _matrix(docs["vector"])
         if wanted.dtype != vectors.dtype:
             wanted, vectors = wanted.astype(np.int64), vectors.astype(np.int64)
-        ids = queries["id"].to_numpy()
-        row, found, score = BlockIndex(docs["id"].to_numpy(), vectors).search(ids, wanted, k)
-        return pa.table({"query_id": ids[row], "doc_id": found, "score": score})
+        ids, index = queries["id"].to_numpy(), BlockIndex(docs["id"].to_numpy(), vectors)
+        results = []
+        for at in range(0, len(ids), QUERIES):
+            row, found, score = index.search(ids[at : at + QUERIES], wanted[at : at + QUERIES], k)
+            results.append(pa.table({"query_id": ids[at + row], "doc_id": found, "score": score}))
+        return pa.concat_tables(results)
 
     return search
 
@@ -110,7 +115,10 @@ def top_k(queries: DataFrame, docs: DataFrame, k: int) -> DataFrame:
     """
     whole = F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
     queries, docs = (side.select("id", "vector").where(whole).checkpoint() for side in (queries, docs))
-    ranges, chunks = (max(1, math.ceil(side.count() / size)) for side, size in ((docs, RANGE), (queries, QUERIES)))
+    elements = (side.agg(F.sum(F.size("vector") + 1)).first()[0] or 0 for side in (docs, queries))
+    ranges, chunks = (max(1, math.ceil(n / ELEMENTS)) for n in elements)
+    # small sides are still dealt over several tasks
+    ranges = max(ranges, min(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(docs.count() / (64 * BLOCK))))
     part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     size = F.size("vector").alias("size")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

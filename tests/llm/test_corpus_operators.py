@@ -34,9 +34,10 @@ def test_component_roots(spark):
     assert components.component_roots(spark.createDataFrame([], "a long, b long")).isEmpty()
 
 
-@pytest.mark.parametrize("short_run", [32, 2])
-def test_near_fingerprints_join_all_within_reach(spark, monkeypatch, short_run):
+@pytest.mark.parametrize("short_run, many", [(32, 10**9), (2, 10**9), (32, 10), (2, 10)])
+def test_near_fingerprints_join_all_within_reach(spark, monkeypatch, short_run, many):
     monkeypatch.setattr(simhash, "_SHORT_RUN", short_run)
+    monkeypatch.setattr(simhash, "_MANY", many)
     rng = np.random.default_rng(3)
     prints = set(rng.integers(-(2**63), 2**63 - 1, 40).tolist()) | {0}
     for start in list(prints)[:20]:
@@ -72,8 +73,21 @@ def test_documents_of_different_groups_stay_whatever_their_ids(spark):
     assert {(4, one + " too"), (5, two + " x"), (5, three), (None, "quite another text"), (None, None), (4, "a short note")} == set(kept)
 
 
+def test_search_leaves_out_blocks_that_cannot_matter():
+    rng = np.random.default_rng(2)
+    groups = np.repeat(np.eye(8, dtype=np.int64) * 100, search.BLOCK * 4, axis=0)
+    vectors = groups + rng.integers(0, 5, groups.shape)
+    index = search.BlockIndex(np.arange(len(vectors)), vectors)
+    query = np.array([[90, 0, 0, 0, 0, 0, 0, 1]])
+    expected = index.search(np.array([-1]), query, 3)
+    far = index.bounds(query)[0] < expected[2].min()
+    assert far.mean() > 0.7
+    index.vectors[far] = 10**6  # would win if it were looked at
+    assert all(np.array_equal(a, b) for a, b in zip(index.search(np.array([-1]), query, 3), expected))
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(search, "RANGE", 60)
+    monkeypatch.setattr(search, "ELEMENTS", 400)
     monkeypatch.setattr(search, "QUERIES", 7)
     rng = np.random.default_rng(5)
     vectors = rng.integers(-9, 9, (200, 6))
