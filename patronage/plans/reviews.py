@@ -148,32 +148,28 @@ FROM r GROUP BY 1
 
 
 def metric_join_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Customer keys matched by the exact-text join, and by a normalised-key join."""
-    p_raw = tables.purchases(spark, root).select(F.col("CustomerID").alias("raw"))
-    r_raw = tables.reviews(spark, root).select(F.col("cid").alias("raw"))
-    results = []
-    for mode, key in (("raw", F.col("raw")), ("normalized", customer_key_normal_form("raw"))):
-        p = p_raw.where(F.col("raw").isNotNull()).select(key.alias("k")).distinct().withColumn("in_p", F.lit(True))
-        r = r_raw.where(F.col("raw").isNotNull()).select(key.alias("k")).distinct().withColumn("in_r", F.lit(True))
-        both = p.join(r, "k", "full_outer")
-        in_p = F.coalesce(F.col("in_p"), F.lit(False))
-        in_r = F.coalesce(F.col("in_r"), F.lit(False))
-        counts = both.agg(
-            F.count(F.when(in_p & ~in_r, 1)).alias("purchases_only"),
-            F.count(F.when(~in_p & in_r, 1)).alias("reviews_only"),
-            F.count(F.when(in_p & in_r, 1)).alias("both"),
-        )
-        results.append(
-            counts.select(
-                F.lit(mode).alias("match_mode"),
-                F.inline(
-                    F.array(
-                        *[F.struct(F.lit(s).alias("side"), F.col(s).alias("keys")) for s in ("purchases_only", "reviews_only", "both")]
-                    )
-                ),
-            )
-        )
-    return results[0].unionByName(results[1])
+    """Customer keys matched by the exact-text join, and by a normalised-key join.
+
+    Each table is read once, for its distinct keys; both ways of matching start from these.
+    """
+    bought = tables.purchases(spark, root).select(F.col("CustomerID").alias("raw"), F.lit(True).alias("bought"))
+    wrote = tables.reviews(spark, root).select(F.col("cid").alias("raw"), F.lit(True).alias("wrote"))
+    sides = [F.coalesce(F.bool_or(side), F.lit(False)).alias(side) for side in ("bought", "wrote")]
+    raw = bought.unionByName(wrote, allowMissingColumns=True).where("raw IS NOT NULL").groupBy("raw").agg(*sides)
+    modes = {"raw": F.col("raw"), "normalized": customer_key_normal_form("raw")}
+    named = F.explode(F.array(*(F.struct(F.lit(mode).alias("mode"), key.alias("key")) for mode, key in modes.items())))
+    keys = raw.select(named.alias("k"), "bought", "wrote").groupBy("k.mode", "k.key").agg(*sides)
+    found = {
+        "purchases_only": F.col("bought") & ~F.col("wrote"),
+        "reviews_only": ~F.col("bought") & F.col("wrote"),
+        "both": F.col("bought") & F.col("wrote"),
+    }
+    counts = [
+        F.struct(F.lit(mode).alias("match_mode"), F.lit(side).alias("side"), F.count_if((F.col("mode") == mode) & which).alias("keys"))
+        for mode in modes
+        for side, which in found.items()
+    ]
+    return keys.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 METRIC_JOIN_COVERAGE_SQL = r"""
