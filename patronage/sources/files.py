@@ -215,3 +215,28 @@ def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
         .select("path", "length")
         .where(~F.regexp_extract("path", "([^/]*)$", 1).rlike("^[_.]"))
     )
+
+
+def audit_part_files(spark: SparkSession, folders: list[str], times: int = 4) -> DataFrame:
+    """Header CSV part files that are empty, or have over ``times`` as many rows as is typical in their folder.
+
+    ``typical_rows`` is the lower median over the folder's part files that have
+    rows, null if none has.  Files whose names start with ``_`` or ``.`` are no
+    part files.  Line breaks in quoted fields don't end a row.
+    """
+    path = F.col("_metadata.file_path").alias("path")
+    listed = spark.read.format("binaryFile").load(folders).select(path, "length")
+    counts = read_csv(spark, folders, multiline=True).select(path).groupBy("path").agg(F.count("*").alias("rows"))
+    parts = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
+    found = listed.join(counts, "path", "left").select(
+        F.element_at(parts, -2).alias("folder"),
+        F.element_at(parts, -1).alias("file"),
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+        "length",
+    )
+    found = found.where(~F.col("file").rlike("^[_.]")).checkpoint()
+    typical = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY CASE WHEN rows > 0 THEN rows END)").cast("long")
+    usual = found.groupBy("folder").agg(typical.alias("typical_rows"), F.count("*").alias("files"))
+    issue = F.when(F.col("rows") == 0, "empty").when(F.col("rows") > times * F.col("typical_rows"), "large")
+    audited = found.join(usual, "folder").withColumn("issue", issue).where("issue IS NOT NULL")
+    return audited.select("folder", "file", "issue", "rows", "typical_rows", "files", "length")

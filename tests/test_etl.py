@@ -258,3 +258,18 @@ def test_bucketed_landing_removes_every_shuffle_from_the_metric(spark, small, tm
     assert "SortMergeJoin" in plan
     expected = behavior.run_metric_job(spark, p, r, str(tmp_path / "o"), "2021-11-30").collect()
     assert norm_rows(rows) == norm_rows(expected)
+
+
+def test_part_files_that_are_empty_or_large(spark, tmp_path):
+    # files made up for the test: rows by file and folder
+    sizes = {"a b+c": {"p1": 2, "p2": 3, "p3": 13, "p4": 0, "p5": 12, "p6": 3}, "none": {"p1": 0}, "even": {"p1": 5, "p2": 5}}
+    for folder, files_ in sizes.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "_SUCCESS").write_text("")
+        for name, rows in files_.items():
+            (tmp_path / folder / f"{name}.csv").write_text("a,b\n" + '1,"two\nlines"\n' * rows)
+    found = files.audit_part_files(spark, [str(tmp_path / folder) for folder in sizes]).collect()
+    assert sorted(tuple(r)[:6] for r in found) == [
+        ("a b+c", "p3.csv", "large", 13, 3, 6), ("a b+c", "p4.csv", "empty", 0, 3, 6), ("none", "p1.csv", "empty", 0, None, 1)
+    ]
+    assert all(r.length == 4 + 14 * r.rows for r in found)
