@@ -50,15 +50,18 @@ def with_nearest(offers: DataFrame) -> DataFrame:
     cell's edge are done; only the rest goes on with larger cells.  As there is
     no other offer near the rest, few of them ever look into the same cell, and
     no item's stores are all compared with each other.
+
+    Offers are merged with each other and never broadcast: each search would
+    leave another copy of them in the memory of Spark's driver.
     """
     several = offers.groupBy("item").agg(F.min("store.name").alias("a"), F.max("store.name").alias("b")).where("a <> b")
-    offers = offers.join(several.select("item"), "item", "left_semi").checkpoint()
+    offers = offers.join(several.select("item").hint("merge"), "item", "left_semi").checkpoint()
     found, left, cell_km = [], offers, FIRST_CELL_KM
     while not left.isEmpty():
         around = left.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(26))))
         around = around.select("item", "store", _cell(cell_km, F.col("shift")).alias("cell"))
         others = offers.select("item", _cell(cell_km).alias("cell"), F.col("store").alias("other"))
-        pairs = around.join(others, ["item", "cell"]).where(F.col("store.name") != F.col("other.name"))
+        pairs = around.join(others.hint("merge"), ["item", "cell"]).where(F.col("store.name") != F.col("other.name"))
         nearest = F.min(F.struct(distance_km("store", "other").alias("distance_km"), F.col("other").alias("nearest"))).alias("best")
         best = pairs.groupBy("item", "store").agg(nearest)
         # what lies outside the cells is farther away than their edge, as the crow flies and so along the ground
@@ -66,7 +69,7 @@ def with_nearest(offers: DataFrame) -> DataFrame:
         whole = cell_km >= 2 * EARTH_KM
         best = (best if whole else best.where(chord <= cell_km)).select("item", "store", "best.*").checkpoint()
         found.append(best)
-        left = left.join(best.select("item", "store"), ["item", "store"], "left_anti").checkpoint()
+        left = left.join(best.select("item", "store").hint("merge"), ["item", "store"], "left_anti").checkpoint()
         if whole:
             break
         cell_km *= GROWTH

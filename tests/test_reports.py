@@ -98,3 +98,17 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd, name):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert_same_rows(rows, duck(sql, odd))
+
+
+def test_nearest_offers_are_found_without_broadcasts(spark):
+    store = "named_struct('name', concat('store ', id), 'lat', 20 + id / 10D, 'lon', -100D)"
+    offers = spark.range(6).selectExpr("'soap' AS item", f"{store} AS store")
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")
+    try:
+        found = neighbourhood.with_nearest(offers).select("store.name", "nearest.name").collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert len(found) == 6
+    assert all(abs(int(a[6:]) - int(b[6:])) == 1 for a, b in found)
