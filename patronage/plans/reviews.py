@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import parse_iso_time
@@ -336,26 +336,59 @@ def classify_logged_reviews(spark: SparkSession, root: str, run_date: str = "202
 def purchases_before_reviews(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """What each review's customer bought in the ``days`` before the review landed.
 
-    Purchases are dealt into stretches of that length, so a review meets only
-    those of its own stretch and of the one before.
+    No review is paired with purchases, as a customer may have very many of
+    both.  An invoice or product counts from each of its purchases on for
+    ``days``, so the counts at a time are running sums of those that begin less
+    those that end.  Time is dealt into stretches of ``days``, each summed up on
+    its own: what is bought in one counts until its end, and on into the next.
+    Purchase times are whole minutes.  Times are therefore numbered two a
+    minute: even numbers are whole minutes, odd ones all between two of them.
     """
-    span = days * 86_400
-    stretch = lambda time: F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time)) / span)
+    span = days * 2_880
+    micros = lambda time: F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time))
+    rest = lambda time: F.pmod(micros(time), F.lit(60_000_000))
+    number = lambda time: F.floor((micros(time) - rest(time)) / 30_000_000) + F.when(rest(time) > 0, 1).otherwise(0)
     reviews = tables.reviews(spark, root).groupBy("review_id").agg(F.min(F.struct("landed_at", "cid")).alias("review"))
     reviews = reviews.select("review_id", customer_number("review.cid").alias("customer_id"), F.col("review.landed_at").alias("landed_at"))
-    reviews = reviews.checkpoint()
+    reviews = reviews.withColumn("at", number("landed_at")).checkpoint()
+
     bought = exact_lines(tables.purchases(spark, root)).where("customer_id IS NOT NULL AND invoice_time IS NOT NULL AND NOT cancelled")
-    bought = bought.select("customer_id", "invoice_time", "InvoiceNo", "product").distinct()
-    bought = bought.withColumn("stretch", stretch("invoice_time"))
-    looking = reviews.withColumn("stretch", F.explode(F.array(stretch("landed_at") - 1, stretch("landed_at"))))
-    ago = F.timestamp_diff("MICROSECOND", F.col("invoice_time"), F.col("landed_at"))
-    near = looking.join(bought, ["customer_id", "stretch"]).where(ago.between(0, span * 1_000_000))
-    found = near.groupBy("review_id").agg(
-        F.countDistinct("InvoiceNo").alias("invoices"),
-        F.countDistinct("product").alias("products"),
-        F.max(F.struct("invoice_time", "InvoiceNo")).alias("last"),
+    bought = bought.select("customer_id", "invoice_time", "InvoiceNo", "product", number("invoice_time").alias("at"))
+    bought = bought.withColumn("stretch", F.floor(F.col("at") / span))
+    record = lambda **fields: F.named_struct(*(c for name, value in fields.items() for c in (F.lit(name), value)))
+    stretch, at, none = F.col("stretch"), F.col("at"), F.lit(None).cast("long")
+    # the arrays are never empty; a plain explode would check that by working out all times once more
+    kinds = F.array(record(kind=F.lit(0), key=F.col("InvoiceNo")), record(kind=F.lit(1), key=F.col("product")))
+    parts = F.array(record(stretch=stretch, first=at, until=none), record(stretch=stretch + 1, first=none, until=at + span))
+    counted = bought.select("customer_id", F.explode_outer(kinds).alias("of"), parts.alias("parts")).where("of.key IS NOT NULL")
+    counted = counted.select("customer_id", "of", F.explode_outer("parts").alias("part")).groupBy("customer_id", "part.stretch", "of")
+    counted = counted.agg(F.min("part.first").alias("first"), F.max("part.until").alias("until"))
+    # counts up to ``until`` if bought in the stretch before, and from ``first`` on if bought in this one
+    step = lambda at, change: record(at=at, change=F.lit(change))
+    begin, end, again = step(stretch * span, 1), step(F.col("until") + 1, -1), step(F.col("first"), 1)
+    steps = F.when(F.col("until").isNull(), F.array(again)).when(F.col("first").isNull(), F.array(begin, end))
+    steps = steps.when(F.col("first") <= F.col("until"), F.array(begin)).otherwise(F.array(begin, end, again))
+    change = lambda kind: F.when(F.col("of.kind") == kind, F.col("step.change")).otherwise(0)
+    steps = counted.select("customer_id", "stretch", "of", F.explode_outer(steps).alias("step")).select(
+        "customer_id", "stretch", "step.at", change(0).alias("invoices"), change(1).alias("products")
+    )
+    seen = F.array(record(stretch=stretch, at=at), record(stretch=stretch + 1, at=(stretch + 1) * span))
+    latest = bought.select("customer_id", F.explode_outer(seen).alias("seen"), F.struct("invoice_time", "InvoiceNo").alias("last"))
+    latest = latest.groupBy("customer_id", "seen.stretch", "seen.at").agg(F.max("last").alias("last"))
+    asked = reviews.where("customer_id IS NOT NULL AND at IS NOT NULL")
+    asked = asked.select("customer_id", F.floor(at / span).alias("stretch"), "at").distinct()
+    points = steps.unionByName(latest, True).unionByName(asked, True).groupBy("customer_id", "stretch", "at")
+    points = points.agg(F.sum("invoices").alias("invoices"), F.sum("products").alias("products"), F.max("last").alias("last"))
+    so_far = Window.partitionBy("customer_id", "stretch").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    found = points.select(
+        "customer_id",
+        "at",
+        F.sum("invoices").over(so_far).alias("invoices"),
+        F.sum("products").over(so_far).alias("products"),
+        F.max("last").over(so_far).alias("last"),
     )
-    return reviews.join(found, "review_id", "left").select(
+    recent = F.when(number("last.invoice_time") + span >= F.col("at"), F.col("last"))
+    return reviews.join(found, ["customer_id", "at"], "left").withColumn("last", recent).select(
         "review_id",
         "customer_id",
         F.coalesce("invoices", F.lit(0)).alias("invoices"),
