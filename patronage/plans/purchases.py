@@ -226,8 +226,13 @@ FROM t GROUP BY 1
 
 
 def purchase_exact_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """One row per distinct purchase row (nulls equal), with how often it was delivered."""
-    return tables.purchases(spark, root).groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct purchase row (nulls equal), with how often it was delivered.
+
+    Most rows differ, so they are dealt out before they are counted: counting
+    them where they are read would hold nearly all rows of a task in memory.
+    """
+    rows = tables.purchases(spark, root).repartition(*PURCHASE_COLUMNS)
+    return rows.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 PURCHASE_EXACT_DEDUP_SQL = """

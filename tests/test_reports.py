@@ -126,3 +126,13 @@ def test_reviews_of_a_customer_with_very_many_purchases(spark, tmp_path):
     # every pair of a review and a purchase would be billions of rows
     found = reviews.purchases_before_reviews(spark, str(tmp_path)).groupBy("invoices", "products", "last_invoice").count()
     assert sorted(map(tuple, found.collect())) == [(29_000, 7, "I9959", n // 2), (30_000, 7, "I9959", n // 2)]
+
+
+def _plan(report) -> str:
+    return report._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["purchase_exact_dedup"])
+def test_purchase_rows_are_dealt_out_before_they_are_compared(spark, small, name):
+    where_rows_are_read = _plan(CASES[name][0](spark, small)).split("Exchange")[-1]
+    assert "FileScan" in where_rows_are_read and "Aggregate" not in where_rows_are_read
