@@ -243,10 +243,14 @@ FROM purchase_lines GROUP BY ALL
 
 
 def purchase_redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """One row per purchase line (the eight delivered columns) with its earliest delivery."""
+    """One row per purchase line (the eight delivered columns) with its earliest delivery.
+
+    Rows are dealt out before they are compared, as in :func:`purchase_exact_dedup`.
+    """
     first = F.min(F.struct("landed_at", "source_file"))
     return (
         tables.purchases(spark, root)
+        .repartition(*PURCHASE_CSV_COLUMNS)
         .groupBy(*PURCHASE_CSV_COLUMNS)
         .agg(first.alias("first"), F.count(F.lit(1)).alias("deliveries"))
         .select(*PURCHASE_CSV_COLUMNS, "first.source_file", "first.landed_at", "deliveries")

@@ -132,7 +132,7 @@ def _plan(report) -> str:
     return report._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["purchase_exact_dedup"])
+@pytest.mark.parametrize("name", ["purchase_exact_dedup", "purchase_redelivery_dedup"])
 def test_purchase_rows_are_dealt_out_before_they_are_compared(spark, small, name):
     where_rows_are_read = _plan(CASES[name][0](spark, small)).split("Exchange")[-1]
     assert "FileScan" in where_rows_are_read and "Aggregate" not in where_rows_are_read
