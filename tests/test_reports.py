@@ -136,3 +136,8 @@ def _plan(report) -> str:
 def test_purchase_rows_are_dealt_out_before_they_are_compared(spark, small, name):
     where_rows_are_read = _plan(CASES[name][0](spark, small)).split("Exchange")[-1]
     assert "FileScan" in where_rows_are_read and "Aggregate" not in where_rows_are_read
+
+
+def test_revenue_subtotals_are_shared_by_all_tasks(spark, small):
+    # without a number of its own this exchange may be merged into few large parts
+    assert "REPARTITION_BY_NUM" in _plan(revenue.revenue_subtotals(spark, small))
