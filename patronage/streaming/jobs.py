@@ -62,12 +62,19 @@ def start_purchase_ingest(
 ) -> StreamingQuery:
     """Conform landed purchase rows to the strict types; valid rows to ``target``, refused to ``quarantine``.
 
-    Each batch is conformed once and cached for its two writes.
+    Each batch is conformed once and cached for its two writes; the text as
+    delivered is kept of refused rows only.
     """
     stream = landed_stream(spark, source, PURCHASE_SCHEMA, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        both = cleaning.conform_strict(batch, keep=batch.columns).persist()
+        conformed = cleaning.conform_strict(batch, keep=batch.columns)
+        refused_text = {
+            f"raw_{c}": F.when(F.col("reject_reason").isNotNull(), F.col(f"raw_{c}"))
+            for c in batch.columns
+            if c not in ("source_file", "landed_at")
+        }
+        both = conformed.withColumns(refused_text).persist()
         try:
             valid = both.where(F.col("reject_reason").isNull()).select(
                 *PURCHASES_STRICT.names, F.col("raw_source_file").alias("source_file"), F.col("raw_landed_at").alias("landed_at")
