@@ -222,31 +222,29 @@ def start_daily_revenue(
     tagged = stream.select("*", reason.alias("reason"), F.to_date(invoice_time).alias("invoice_date"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            on_time_lines = batch.where(F.col("reason").isNull())
-            # Sorted by day inside each file, so the Parquet statistics let a
-            # read of a few days skip the row groups of all other days.
-            write_batch(
-                on_time_lines.select(
-                    "invoice_date",
-                    "InvoiceNo",
-                    exact_amount("Quantity", "UnitPrice").alias("amount"),
-                    "landed_at",
-                ).sortWithinPartitions("invoice_date"),
-                on_time,
-                batch_id,
+        # Sorted by day inside each file, so the Parquet statistics let a
+        # read of a few days skip the row groups of all other days.
+        write_batch(
+            batch.where(F.col("reason").isNull())
+            .select(
+                "invoice_date",
+                "InvoiceNo",
+                exact_amount("Quantity", "UnitPrice").alias("amount"),
+                "landed_at",
             )
-            write_batch(batch.where(F.col("reason").isNotNull()).drop("invoice_date"), late, batch_id)
-            if finished:
-                progress = on_time_lines.groupBy("invoice_date").agg(F.max("landed_at").alias("landed_at"))
-                horizon = batch.agg(F.max("landed_at").alias("landed_at")).select(
-                    F.lit(None).cast("date").alias("invoice_date"), "landed_at"
-                )
-                write_batch(progress.unionByName(horizon), _progress(finished), batch_id)
-        finally:
-            batch.unpersist()
+            .sortWithinPartitions("invoice_date"),
+            on_time,
+            batch_id,
+        )
+        write_batch(batch.where(F.col("reason").isNotNull()).drop("invoice_date"), late, batch_id)
         if finished:
+            # taken from the two stored outputs, of which only these columns are read
+            latest = F.max("landed_at").alias("landed_at")
+            progress = read_batches(spark, on_time, DAY_LINE_SCHEMA, batches=[batch_id]).groupBy("invoice_date").agg(latest)
+            late_lines = read_batches(spark, late, LATE_SCHEMA, batches=[batch_id])
+            horizon = progress.select("landed_at").union(late_lines.select("landed_at")).agg(latest)
+            horizon = horizon.select(F.lit(None).cast("date").alias("invoice_date"), "landed_at")
+            write_batch(progress.unionByName(horizon), _progress(finished), batch_id)
             _finish_days(spark, on_time, finished, on_time_hours, batch_id)
 
     writer = tagged.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -126,6 +126,11 @@ def test_invoice_time_parsing(spark):
     assert [r[0] for r in df.select(parse_invoice_time("t")).collect()] == [v for _, v in cases]
 
 
+def test_an_invoice_time_is_taken_apart_once(spark):
+    work = str(parse_invoice_time("t"))
+    assert sum(work.count(f"{name}(") for name in ("split", "regexp_replace", "regexp_extract")) == 1
+
+
 @pytest.mark.parametrize(
     "text,ok", [("2021-11-30", True), ("2021-11-00", False), ("11/30/2021", False), ("2021-02-29", False), ("2020-02-29", True), ("2021-12-15 08:00", False)]
 )
